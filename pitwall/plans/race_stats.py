@@ -30,9 +30,9 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
 
 
 FASTEST_LAPS_SQL = "WITH " + CURRENT_LAPS_CTE + """
-SELECT raceId, arg_min(driverId, (milliseconds, lap, driverId)) AS driverId,
-       arg_min(lap, (milliseconds, lap, driverId)) AS lap, min(milliseconds) AS milliseconds,
-       arg_min(time, (milliseconds, lap, driverId)) AS time
+SELECT raceId, arg_min({'v': driverId}, (milliseconds, lap, driverId)).v AS driverId,
+       arg_min({'v': lap}, (milliseconds, lap, driverId)).v AS lap, min(milliseconds) AS milliseconds,
+       arg_min({'v': time}, (milliseconds, lap, driverId)).v AS time
 FROM laps GROUP BY raceId"""
 
 
@@ -87,8 +87,8 @@ FASTEST_PIT_STOPS_BY_TEAM_SQL = "WITH " + CURRENT_STOPS_CTE + "," + CURRENT_RESU
   JOIN races ra ON s.raceId = ra.raceId WHERE cur.constructorId IS NOT NULL
 )
 SELECT year, constructorId, min(milliseconds) AS fastest_ms,
-       arg_min(raceId, (milliseconds, raceId, driverId, stop)) AS raceId,
-       arg_min(driverId, (milliseconds, raceId, driverId, stop)) AS driverId
+       arg_min({'v': raceId}, (milliseconds, raceId, driverId, stop)).v AS raceId,
+       arg_min({'v': driverId}, (milliseconds, raceId, driverId, stop)).v AS driverId
 FROM j GROUP BY year, constructorId"""
 
 
@@ -229,17 +229,18 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     laps = with_race(laps, races, ["circuitId", "year", "date"])
     best = laps.groupBy("circuitId").agg(F.min_by(
         F.struct("raceId", "year", "driverId", "lap", "milliseconds"),
-        F.struct("milliseconds", "date", "raceId", "driverId", "lap")).alias("b"))
+        F.struct("milliseconds", F.col("date").isNull().alias("_undated"), "date", "raceId",
+                 "driverId", "lap")).alias("b"))
     return best.select("circuitId", "b.raceId", "b.year", "b.driverId", "b.lap", "b.milliseconds")
 
 
 CIRCUIT_LAP_RECORDS_SQL = "WITH " + CURRENT_LAPS_CTE + """
 , j AS (SELECT l.*, ra.circuitId, ra.year, ra.date FROM laps l JOIN races ra ON l.raceId = ra.raceId)
 SELECT circuitId,
-       arg_min(raceId, (milliseconds, date, raceId, driverId, lap)) AS raceId,
-       arg_min(year, (milliseconds, date, raceId, driverId, lap)) AS year,
-       arg_min(driverId, (milliseconds, date, raceId, driverId, lap)) AS driverId,
-       arg_min(lap, (milliseconds, date, raceId, driverId, lap)) AS lap,
+       arg_min({'v': raceId}, (milliseconds, date IS NULL, date, raceId, driverId, lap)).v AS raceId,
+       arg_min({'v': year}, (milliseconds, date IS NULL, date, raceId, driverId, lap)).v AS year,
+       arg_min({'v': driverId}, (milliseconds, date IS NULL, date, raceId, driverId, lap)).v AS driverId,
+       arg_min({'v': lap}, (milliseconds, date IS NULL, date, raceId, driverId, lap)).v AS lap,
        min(milliseconds) AS milliseconds
 FROM j GROUP BY circuitId"""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import scale_points
@@ -28,16 +28,27 @@ def raced_results(results: DataFrame, races: DataFrame, columns: Sequence[str])
     return with_race(cur, races, ["year", "date", "circuitId"])
 
 
+# Races are ordered by date, then raceId; a race with no date sorts last.
+def race_order() -> list[Column]:
+    return [F.col("date").asc_nulls_last(), F.col("raceId").asc()]
+
+
+def race_key() -> Column:
+    """The race order as one comparable struct (undated races last)."""
+    return F.struct(F.col("date").isNull().alias("_undated"), F.col("date"), F.col("raceId"))
+
+
 def _season_chunk(df: DataFrame) -> DataFrame:
-    # Calendar year of the race date: monotone with the (date, raceId) order.
-    return df.withColumn("_chunk", F.coalesce(F.year("date"), F.lit(-1)))
+    # Calendar year of the race date, monotone with the race order; undated
+    # races form the last chunk.
+    return df.withColumn("_chunk", F.coalesce(F.year("date"), F.lit(1 << 30)))
 
 
 def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's running points total through every season."""
     cur = raced_results(results, races, ["raceId", "driverId", "points"])
     cur = cur.withColumn("round_points", F.coalesce(F.col("points").cast("double"), F.lit(0.0)))
-    w = (Window.partitionBy("year", "driverId").orderBy("date", "raceId")
+    w = (Window.partitionBy("year", "driverId").orderBy(*race_order())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return cur.select("year", "raceId", "driverId", "round_points",
                       F.sum("round_points").over(w).alias("cumulative_points"))
@@ -56,7 +67,7 @@ def constructor_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     per_race = (cur.where(F.col("constructorId").isNotNull())
                 .groupBy("year", "date", "raceId", "constructorId")
                 .agg(F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("race_points")))
-    w = (Window.partitionBy("year", "constructorId").orderBy("date", "raceId")
+    w = (Window.partitionBy("year", "constructorId").orderBy(*race_order())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per_race.select("year", "raceId", "constructorId", "race_points",
                            F.sum("race_points").over(w).alias("cumulative_points"))
@@ -93,7 +104,7 @@ def circuit_winners(results: DataFrame, races: DataFrame) -> DataFrame:
 CIRCUIT_WINNERS_SQL = "WITH " + CURRENT_RACED_CTE + """
 , held AS (SELECT circuitId, count(*) AS races FROM races GROUP BY circuitId),
 w AS (SELECT circuitId, driverId, count(*) AS n FROM raced WHERE position = 1 GROUP BY circuitId, driverId),
-t AS (SELECT circuitId, count(*) AS winners, arg_max(driverId, (n, -driverId)) AS top_driver,
+t AS (SELECT circuitId, count(*) AS winners, arg_max({'d': driverId}, (n, -driverId)).d AS top_driver,
              max(n) AS top_wins FROM w GROUP BY circuitId)
 SELECT h.circuitId, h.races, CAST(coalesce(t.winners, 0) AS BIGINT) AS winners, t.top_driver,
        CAST(coalesce(t.top_wins, 0) AS BIGINT) AS top_wins
@@ -217,7 +228,7 @@ def season_summary(results: DataFrame, races: DataFrame) -> DataFrame:
 SEASON_SUMMARY_SQL = "WITH " + CURRENT_RACED_CTE + """
 , pd AS (SELECT year, driverId, coalesce(sum(points::DOUBLE), 0) AS pts,
                 count(*) FILTER (WHERE position = 1) AS wins FROM raced GROUP BY year, driverId),
-c AS (SELECT year, arg_max(driverId, (pts, wins, -driverId)) AS champion, max(pts) AS champion_points,
+c AS (SELECT year, arg_max({'d': driverId}, (pts, wins, -driverId)).d AS champion, max(pts) AS champion_points,
              count(*) FILTER (WHERE wins > 0) AS winners, count(*) AS drivers FROM pd GROUP BY year),
 s AS (SELECT year, count(DISTINCT raceId) AS races FROM raced GROUP BY year)
 SELECT s.year, s.races, c.drivers, c.winners, c.champion, c.champion_points
@@ -227,7 +238,7 @@ FROM s JOIN c ON s.year = c.year"""
 def _driver_sequence(results: DataFrame, races: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Current results with ``seq``: 1-based position in the driver's career."""
     cur = _season_chunk(raced_results(results, races, ["raceId", "driverId", *columns]))
-    return sequence_number(cur, ["driverId"], "_chunk", ["date", "raceId"], "seq")
+    return sequence_number(cur, ["driverId"], "_chunk", race_order(), "seq")
 
 
 def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -237,12 +248,12 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
     running sum gives without comparing neighbours."""
     seq = _season_chunk(raced_results(results, races, ["raceId", "driverId", "position"]))
     seq = seq.withColumn("_win", F.coalesce(F.col("position") == 1, F.lit(False)))
-    seq = running_sum(seq, ["driverId"], "_chunk", ["date", "raceId"],
+    seq = running_sum(seq, ["driverId"], "_chunk", race_order(),
                       F.when(F.col("_win"), 0).otherwise(1).cast("bigint"), "_losses")
     streaks = (seq.where("_win").groupBy("driverId", "_losses").agg(
         F.count(F.lit(1)).alias("_len"),
-        F.min_by("raceId", F.struct("date", "raceId")).alias("_first"),
-        F.max_by("raceId", F.struct("date", "raceId")).alias("_last")))
+        F.min_by("raceId", race_key()).alias("_first"),
+        F.max_by("raceId", race_key()).alias("_last")))
     best = streaks.groupBy("driverId").agg(F.max_by(
         F.struct("_len", "_first", "_last"),
         F.struct(F.col("_len"), (-F.col("_losses")).alias("_early"))).alias("b"))
@@ -258,12 +269,12 @@ WIN_STREAKS_SQL = "WITH " + CURRENT_RACED_CTE + """
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS losses
   FROM raced
 ), k AS (
-  SELECT driverId, losses, count(*) AS len, arg_min(raceId, (date, raceId)) AS f,
-         arg_max(raceId, (date, raceId)) AS l
+  SELECT driverId, losses, count(*) AS len, arg_min({'r': raceId}, (date IS NULL, date, raceId)).r AS f,
+         arg_max({'r': raceId}, (date IS NULL, date, raceId)).r AS l
   FROM s WHERE win GROUP BY driverId, losses
 )
-SELECT driverId, max(len) AS longest, arg_max(f, (len, -losses)) AS first_raceId,
-       arg_max(l, (len, -losses)) AS last_raceId
+SELECT driverId, max(len) AS longest, arg_max({'f': f}, (len, -losses)).f AS first_raceId,
+       arg_max({'l': l}, (len, -losses)).l AS last_raceId
 FROM k GROUP BY driverId"""
 
 
@@ -296,8 +307,8 @@ DRIVER_TEAM_STINTS_SQL = "WITH " + CURRENT_RACED_CTE + """
   FROM o
 )
 SELECT driverId, any_value(constructorId) AS constructorId,
-       arg_min(raceId, (date, raceId)) AS first_raceId,
-       arg_max(raceId, (date, raceId)) AS last_raceId, count(*) AS starts
+       arg_min({'r': raceId}, (date IS NULL, date, raceId)).r AS first_raceId,
+       arg_max({'r': raceId}, (date IS NULL, date, raceId)).r AS last_raceId, count(*) AS starts
 FROM s GROUP BY driverId, stint"""
 
 
