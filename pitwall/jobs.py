@@ -401,3 +401,138 @@ def top_teams_by_year(spark, archive_dir):
 
 def scored_row_count(spark, archive_dir):
     return dominance.scored_row_count(scored_table(spark, archive_dir))
+
+
+# -- validation, staging, raw tables, partition replacement -------------------------------
+
+def _latest_drop(arch: RawArchive) -> str:
+    return arch.list_drop_dates()[-1]
+
+
+def validate_and_clean(spark, archive_dir):
+    """Checks of the latest results drop; rejected rows go to quarantine."""
+    arch, wh = _setup(spark, archive_dir, "validate")
+    _, tagged = ingest.validate_and_clean(arch, wh, _latest_drop(arch))
+    return tagged
+
+
+VALIDATE_AND_CLEAN_SQL = """
+WITH d AS (SELECT max(file_date) AS fd FROM (
+  SELECT file_date FROM results UNION ALL SELECT file_date FROM pit_stops
+  UNION ALL SELECT file_date FROM lap_times UNION ALL SELECT file_date FROM qualifying))
+SELECT resultId, raceId, driverId, constructorId, file_date,
+  CASE WHEN resultId IS NULL OR raceId IS NULL OR driverId IS NULL OR constructorId IS NULL
+         THEN 'missing_key'
+       WHEN raceId NOT IN (SELECT raceId FROM races) THEN 'unknown_race'
+       WHEN driverId NOT IN (SELECT driverId FROM drivers) THEN 'unknown_driver'
+       WHEN constructorId NOT IN (SELECT constructorId FROM constructors) THEN 'unknown_constructor'
+  END AS reason
+FROM results WHERE file_date = (SELECT fd FROM d)"""
+
+
+def stage_raw_batch(spark, archive_dir):
+    """Typed copy of the latest drop of every dataset into a staging zone."""
+    arch, wh = _setup(spark, archive_dir, "stage")
+    rows = ingest.stage_raw_batch(arch, f"{wh.root}/staging", _latest_drop(arch))
+    return spark.createDataFrame(rows, "dataset STRING, rows BIGINT")
+
+
+STAGE_RAW_BATCH_SQL = """
+WITH d AS (SELECT max(file_date) AS fd FROM (
+  SELECT file_date FROM results UNION ALL SELECT file_date FROM pit_stops
+  UNION ALL SELECT file_date FROM lap_times UNION ALL SELECT file_date FROM qualifying))
+SELECT 'circuits' AS dataset, count(*) AS rows FROM circuits
+UNION ALL SELECT 'races', count(*) FROM races
+UNION ALL SELECT 'constructors', count(*) FROM constructors
+UNION ALL SELECT 'drivers', count(*) FROM drivers
+UNION ALL SELECT 'results', count(*) FROM results WHERE file_date = (SELECT fd FROM d)
+UNION ALL SELECT 'pit_stops', count(*) FROM pit_stops WHERE file_date = (SELECT fd FROM d)
+UNION ALL SELECT 'lap_times', count(*) FROM lap_times WHERE file_date = (SELECT fd FROM d)
+UNION ALL SELECT 'qualifying', count(*) FROM qualifying WHERE file_date = (SELECT fd FROM d)"""
+
+
+def raw_external_tables(spark, archive_dir):
+    """Register every raw dataset as an external table in a raw database and
+    report declared columns and readable rows per table."""
+    from pitwall.sources.files import register_external_table
+    from pitwall.sources.schemas import DATASETS, archive_schema
+    arch, wh = _setup(spark, archive_dir, "raw-tables")
+    db = "pitwall_raw_" + wh.root.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root}/raw_db'")
+    counts = []
+    for t in DATASETS:
+        schema = archive_schema(t)
+        register_external_table(spark, f"{db}.{t}", arch.path(t), "parquet", schema)
+        counts.append(spark.table(f"{db}.{t}").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(t).alias("table_name"),
+                              F.lit(len(schema.fields)).alias("columns"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def _raw_tables_sql():
+    from pitwall.sources.schemas import DATASETS, archive_schema
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, {len(archive_schema(t).fields)} AS columns, count(*) AS rows "
+        f"FROM {t}" for t in DATASETS)
+
+
+RAW_EXTERNAL_TABLES_SQL = _raw_tables_sql()
+
+
+def replace_lap_partitions(spark, archive_dir):
+    """Lap times after replacing, drop by drop, the partitions of the races
+    each drop carries (earlier drops applied in one catch-up)."""
+    arch, wh = _setup(spark, archive_dir, "lap-partitions")
+    earlier, last = _upto_last(arch, "lap_times")
+    if earlier:
+        ingest.replace_lap_partitions(arch, wh, DATA_SOURCE, earlier)
+    ingest.replace_lap_partitions(arch, wh, DATA_SOURCE, [last])
+    return wh.read(ingest.lap_partition_spec())
+
+
+# -- streaming ---------------------------------------------------------------------------------
+
+def _fact_drops(arch: RawArchive, dataset: str) -> list[str]:
+    return sorted(r.file_date for r in arch.table(dataset).select("file_date")
+                  .where(F.col("file_date").isNotNull()).distinct().collect())
+
+
+def stream_pit_stop_counts(spark, archive_dir):
+    """Pit stops per race from a checkpointed stream over the landed drops."""
+    from pitwall.streaming import jobs as sj
+    arch, wh = _setup(spark, archive_dir, "stream-pit-stops")
+    q = sj.start_pit_stop_ledger(spark, f"{wh.root}/landing", f"{wh.root}/ledger",
+                                 f"{wh.root}/checkpoint")
+    try:
+        sj.run_feed(q, arch, "pit_stops", f"{wh.root}/landing", _fact_drops(arch, "pit_stops"))
+    finally:
+        q.stop()
+    return sj.pit_stop_counts(spark.read.parquet(f"{wh.root}/ledger"))
+
+
+def live_race_positions(spark, archive_dir):
+    """Latest lap and running position per race and driver, kept by a stream."""
+    from pitwall.streaming import jobs as sj
+    arch, wh = _setup(spark, archive_dir, "stream-live")
+    q = sj.start_live_positions(spark, f"{wh.root}/landing", wh, f"{wh.root}/checkpoint")
+    try:
+        sj.run_feed(q, arch, "lap_times", f"{wh.root}/landing", _fact_drops(arch, "lap_times"))
+    finally:
+        q.stop()
+    return wh.read(sj.LIVE_POSITIONS)
+
+
+def stream_standings_refresh(spark, archive_dir):
+    """Driver standings kept current by a stream of results drops."""
+    from pitwall.streaming import jobs as sj
+    arch, wh = _setup(spark, archive_dir, "stream-standings")
+    q = sj.start_standings_refresh(spark, arch, f"{wh.root}/landing", wh, DATA_SOURCE,
+                                   f"{wh.root}/checkpoint")
+    try:
+        sj.run_feed(q, arch, "results", f"{wh.root}/landing", _fact_drops(arch, "results"))
+    finally:
+        q.stop()
+    return sj.standings_table(wh)

@@ -132,7 +132,7 @@ class Warehouse:
         return [r[0] for r in df.select(expr.alias("_p")).distinct().collect()]
 
     def upsert(self, spec: TableSpec, source: DataFrame, null_safe: bool = False,
-               duplicates: str = "fail") -> None:
+               duplicates: str = "fail", parts: list | None = None) -> None:
         """Merge ``source`` into the table by ``spec.keys``.
 
         A matched target row takes every source column, unmatched source rows
@@ -142,7 +142,8 @@ class Warehouse:
         ``"fail_if_existing"`` inserts them all when the key is new and
         rejects them when it already exists in the target; ``"checked"``
         trusts a caller that validated the source already.  Rejection happens
-        before anything is written."""
+        before anything is written.  ``parts`` may name the partitions the
+        source touches when the caller already knows them."""
         keys = list(spec.keys)
         source = source.select(*spec.columns)
         if not self.exists(spec):
@@ -151,7 +152,8 @@ class Warehouse:
             self.overwrite(spec, source)
             return
         if spec.partition_by:
-            parts = self.touched_partitions(spec, source)
+            if parts is None:
+                parts = self.touched_partitions(spec, source)
             if not parts:
                 return
             target = self._read_partitions(spec, parts)
@@ -168,12 +170,15 @@ class Warehouse:
             self._overwrite_via_stage(spec, merged)
 
     def merge_selected(self, spec: TableSpec, source: DataFrame, update_cols: Sequence[str],
-                       insert_values: dict[str, Column], update_values: dict[str, Column]) -> None:
+                       insert_values: dict[str, Column], update_values: dict[str, Column],
+                       checked: bool = False) -> None:
         """Merge that updates only ``update_cols`` (plus ``update_values``) of
         matched rows and inserts the rest with ``insert_values``; see
-        :func:`merge_selected_columns`."""
+        :func:`merge_selected_columns`.  ``checked`` skips the key check for a
+        source unique by construction."""
         keys = list(spec.keys)
-        check_unique_keys(source, keys, null_safe=False)
+        if not checked:
+            check_unique_keys(source, keys, null_safe=False)
         if not self.exists(spec):
             self.overwrite(spec, source.withColumns(insert_values).select(*spec.columns))
             return

@@ -12,6 +12,7 @@ instead of one per drop.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -187,3 +188,62 @@ def catch_up_batch(source, wh: Warehouse, data_source: str, drops: Sequence[str]
 
 
 INGEST_REPORT_SCHEMA = "dataset STRING, rows_read BIGINT, rows_in_table BIGINT"
+
+
+# -- validation, staging, partition replacement --------------------------------------
+
+def validate_and_clean(source, wh: Warehouse, file_date: str) -> tuple[DataFrame, DataFrame]:
+    """Tag one drop of results with the first failing check; write the
+    rejected rows to the quarantine zone (the drop's partition is replaced,
+    so a rerun does not duplicate them) and return (clean rows, tagged rows).
+    The job never fails on bad rows."""
+    from pitwall.plans.audits import validate_results
+    from pitwall.plans.layout import QUARANTINE
+    drop = source.drop("results", file_date)
+    tagged = validate_results(drop, source.drop("races", file_date),
+                              source.drop("drivers", file_date),
+                              source.drop("constructors", file_date))
+    wh.replace_partitions(QUARANTINE, tagged.where(F.col("reason").isNotNull()))
+    clean_ids = tagged.where(F.col("reason").isNull()).select("resultId").distinct()
+    clean = drop.join(clean_ids, "resultId", "left_semi")
+    return clean, tagged
+
+
+def stage_raw_batch(source, stage_root: str, file_date: str) -> list[tuple[str, int]]:
+    """Copy one drop of every dataset, typed but otherwise unchanged, to
+    ``<stage_root>/<file_date>/<dataset>`` as Parquet.  A rerun replaces the
+    drop's folder.  Returns rows written per dataset (read back)."""
+    out = []
+    for dataset in SNAPSHOTS + FACTS:
+        path = f"{stage_root}/{file_date}/{dataset}"
+        source.drop(dataset, file_date).write.mode("overwrite").parquet(path)
+        staged = source.spark.read.parquet(path)
+        out.append((dataset, staged.count()))
+    return out
+
+
+def lap_partition_spec() -> TableSpec:
+    """Lap times laid out one directory per race, for whole-race replacement."""
+    spec = processed_specs()["lap_times"]
+    return TableSpec("lap_times_by_race", "processed", spec.schema, keys=(),
+                     partition_by="race_id")
+
+
+def replace_lap_partitions(source, wh: Warehouse, data_source: str, drops: Sequence[str],
+                           clock=None) -> None:
+    """Apply lap-time drops by replacing, for each race present, that race's
+    whole partition with the drop's rows as they are (copies kept, no key
+    check).  Several drops in one call leave each race with the rows of the
+    latest drop that contained it; other races keep their files."""
+    spec = lap_partition_spec()
+    drops = sorted(drops)
+    if hasattr(source, "table"):
+        raw = source.table("lap_times").where(F.col("file_date").isin(drops))
+    else:
+        raw = reduce(lambda a, b: a.unionByName(b), [source.drop("lap_times", d) for d in drops])
+    rows = shape("lap_times", raw, data_source, None, spec, clock)
+    if len(drops) > 1:
+        latest = rows.groupBy("race_id").agg(F.max("file_date").alias("_latest"))
+        rows = (rows.join(latest, "race_id")
+                .where(F.col("file_date") == F.col("_latest")).drop("_latest"))
+    wh.replace_partitions(spec, rows.select(*spec.columns))

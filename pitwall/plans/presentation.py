@@ -138,7 +138,8 @@ def refresh_standings(wh: Warehouse, file_date: str, which: str) -> list[int]:
         spec, table = DRIVER_STANDINGS, driver_standings_of(scope)
     else:
         spec, table = CONSTRUCTOR_STANDINGS, constructor_standings_of(scope)
-    wh.upsert(spec, table, null_safe=True, duplicates="fail")
+    # One row per group by construction; the touched partitions are the seasons.
+    wh.upsert(spec, table, null_safe=True, duplicates="checked", parts=seasons)
     return seasons
 
 
@@ -174,7 +175,9 @@ def refresh_scored(wh: Warehouse, file_date: str, clock=None) -> None:
         CALCULATED_RACE_RESULTS, src,
         update_cols=["position", "points", "calculated_points"],
         insert_values={"created_date": now, "updated_date": F.lit(None).cast("timestamp")},
-        update_values={"updated_date": now})
+        update_values={"updated_date": now},
+        # A drop's processed results hold one row per race and driver.
+        checked=True)
 
 
 def rebuild_scored(results_by_drop: DataFrame, races: DataFrame, drivers: DataFrame,
