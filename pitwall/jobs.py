@@ -536,3 +536,41 @@ def stream_standings_refresh(spark, archive_dir):
     finally:
         q.stop()
     return sj.standings_table(wh)
+
+
+# -- communities, ratings, clinches ---------------------------------------------------------
+
+def teammate_components(spark, archive_dir):
+    from pitwall.plans import ratings
+    shared_dir_for(spark)
+    return ratings.teammate_components(_tables(spark, archive_dir)["results"])
+
+
+def driver_elo_ratings(spark, archive_dir):
+    from pitwall.plans import ratings
+    t = _tables(spark, archive_dir)
+    shared_dir_for(spark)
+    return ratings.driver_elo_ratings(spark, t["results"], t["races"])
+
+
+def title_clinch_round(spark, archive_dir):
+    from pitwall.plans import ratings
+    t = _tables(spark, archive_dir)
+    return ratings.title_clinch_round(t["results"], t["races"])
+
+
+def shared_dir_for(spark):
+    from pitwall.session import shared_dir
+    return shared_dir(spark)
+
+
+def finish_position_model(spark, archive_dir):
+    from pitwall.plans import models
+    t = _tables(spark, archive_dir)
+    return models.finish_position_model(t["results"], t["qualifying"], t["races"])
+
+
+def retirement_risk_model(spark, archive_dir):
+    from pitwall.plans import models
+    t = _tables(spark, archive_dir)
+    return models.retirement_risk_model(t["results"], t["races"])

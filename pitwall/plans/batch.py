@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,16 @@ TABLE_ORDER = list(DATASETS) + ["race_results", "driver_standings", "constructor
 
 
 def table_counts(wh: Warehouse) -> list[tuple[str, int]]:
-    """Row count of every processed and presentation table (0 if never created)."""
+    """Row count of every processed and presentation table (0 if never
+    created), gathered in a single job."""
     specs = {**processed_specs(wh.race_bucket_width), **PRESENTATION}
-    return [(name, int(wh.count(specs[name]))) for name in TABLE_ORDER]
+    parts = [wh.read(specs[name]).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table_name"), "rows")
+             for name in TABLE_ORDER if wh.exists(specs[name])]
+    found = {}
+    if parts:
+        found = {r.table_name: int(r.rows) for r in reduce(DataFrame.unionByName, parts).collect()}
+    return [(name, found.get(name, 0)) for name in TABLE_ORDER]
 
 
 def ingest_if_present(source, wh: Warehouse, data_source: str, file_date: str,
@@ -51,13 +59,20 @@ def process_batch(source, wh: Warehouse, data_source: str, file_date: str,
 
 
 def replay_all_drops(source, wh: Warehouse, data_source: str, upto: str | None = None,
-                     clock=None) -> list[tuple[str, int]]:
-    """Run ``process_batch`` for every drop in ascending date order.
+                     clock=None, one_pass: bool = True) -> list[tuple[str, int]]:
+    """Rebuild every table from the drops in ascending date order.
 
     ``wh`` must be a fresh warehouse (empty zones): the caller names a new
-    generation folder rather than deleting tables in place."""
-    for file_date in source.list_drop_dates(upto):
-        process_batch(source, wh, data_source, file_date, clock)
+    generation folder rather than deleting tables in place.  With
+    ``one_pass`` the drops are applied by :func:`catch_up`, one job per
+    table; otherwise ``process_batch`` runs once per drop.  Both leave the
+    same tables apart from audit times."""
+    drops = source.list_drop_dates(upto)
+    if one_pass:
+        catch_up(source, wh, data_source, drops, clock)
+    else:
+        for file_date in drops:
+            process_batch(source, wh, data_source, file_date, clock)
     return table_counts(wh)
 
 
