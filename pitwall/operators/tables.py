@@ -79,10 +79,12 @@ class Warehouse:
         return f"{self.root}/{zone}/{table}"
 
     def exists(self, spec: TableSpec) -> bool:
-        """True once a write has committed the table (its ``_SUCCESS`` marker).
+        """True once a write has created the table's folder.
 
-        Resolving a single path is one metadata call; no data file is listed."""
-        return path_exists(self.spark, f"{self.path(spec.zone, spec.name)}/_SUCCESS")
+        Resolving a single path is one metadata call; no data file is read.
+        (A dynamic partition overwrite commits partitions without a
+        ``_SUCCESS`` marker, so the folder itself is the signal.)"""
+        return path_exists(self.spark, self.path(spec.zone, spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows in declared column order; an absent table reads empty."""
