@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.plans.sql_common import SCORED_CTE
 
 DRIVER_ERAS = ((2011, 2020), (2001, 2010))
-# The earlier team era ends in 2011 and overlaps the next, as the source report does.
+# The default team eras overlap in 2011: the earlier one ends in 2011.
 TEAM_ERAS = ((2011, 2020), (2001, 2011))
 
 

@@ -1,4 +1,4 @@
-"""SQL building blocks for the DuckDB reference queries used in tests.
+"""SQL building blocks for the DuckDB reference SQL that tests compare queries with.
 
 The reference queries run over the raw tables registered as views under
 their dataset names; these CTEs state "current version" rules once.
