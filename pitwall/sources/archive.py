@@ -13,19 +13,13 @@ from pyspark.sql import functions as F
 from pitwall.sources.schemas import FACTS, SNAPSHOTS, archive_schema
 
 
-class RawArchive:
-    """Typed access to ``<root>/<dataset>.parquet`` tables."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+class Archive:
+    """Every drop of every dataset; subclasses say where the tables live."""
 
-    def path(self, dataset: str) -> str:
-        return f"{self.root}/{dataset}.parquet"
+    spark: SparkSession
 
     def table(self, dataset: str) -> DataFrame:
-        """The whole dataset under its declared schema, copies included."""
-        return self.spark.read.schema(archive_schema(dataset)).parquet(self.path(dataset))
+        raise NotImplementedError
 
     def drop(self, dataset: str, file_date: str) -> DataFrame:
         """One drop of a dataset: fact rows stamped ``file_date``, or the whole snapshot."""
@@ -70,3 +64,34 @@ class RawArchive:
     @staticmethod
     def fact_datasets() -> tuple[str, ...]:
         return FACTS
+
+
+class RawArchive(Archive):
+    """Typed access to ``<root>/<dataset>.parquet`` tables."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, dataset: str) -> str:
+        return f"{self.root}/{dataset}.parquet"
+
+    def table(self, dataset: str) -> DataFrame:
+        """The whole dataset under its declared schema, copies included."""
+        return self.spark.read.schema(archive_schema(dataset)).parquet(self.path(dataset))
+
+
+class FrameArchive(Archive):
+    """An archive over DataFrames already at hand (for example one streaming
+    micro-batch, or rows a caller assembled); missing datasets read empty."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        self.spark = spark
+        self.frames = frames
+
+    def table(self, dataset: str) -> DataFrame:
+        schema = archive_schema(dataset)
+        df = self.frames.get(dataset)
+        if df is None:
+            return self.spark.createDataFrame([], schema)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
