@@ -48,16 +48,26 @@ def ingest_if_present(source, wh: Warehouse, data_source: str, file_date: str,
 
 
 def process_batch(source, wh: Warehouse, data_source: str, file_date: str,
-                  clock=None) -> list[tuple[str, int]]:
+                  clock=None, catalog_prefix: str | None = None) -> list[tuple[str, int]]:
     """One drop from raw rows to presentation tables.  Presentation tables are
     refreshed only after every dataset of the drop loaded; a failure stops
-    the run before any transformation."""
+    the run before any transformation.  With ``catalog_prefix`` the tables
+    are (re)registered by name afterwards for SQL users."""
     _, status, _ = ingest_if_present(source, wh, data_source, file_date, clock)
     if status == "loaded":
         presentation.refresh_presentation(wh, file_date, clock)
+        if catalog_prefix:
+            register_all(wh, catalog_prefix)
     return table_counts(wh)
 
 
+def register_all(wh: Warehouse, prefix: str) -> list[str]:
+    """Register every processed and presentation table in the session catalog."""
+    from pitwall.operators.catalog import register_warehouse
+    specs = {**processed_specs(wh.race_bucket_width), **PRESENTATION}
+    return register_warehouse(wh, [specs[n] for n in TABLE_ORDER], prefix)
+
+
 def replay_all_drops(source, wh: Warehouse, data_source: str, upto: str | None = None,
                      clock=None, one_pass: bool = True) -> list[tuple[str, int]]:
     """Rebuild every table from the drops in ascending date order.
