@@ -341,8 +341,7 @@ def results_per_race_audit(spark, archive_dir):
     spec = processed_specs()["results"]
     drops = arch.list_drop_dates()
     rows = ingest.prepare_fact_drops(arch, "results", DATA_SOURCE, drops, spec)
-    from pitwall.operators.versions import keep_max_by
-    processed = keep_max_by(rows, list(spec.keys), F.col("file_date"))
+    processed = ingest.latest_versions("results", rows, spec.keys)
     return audits.results_per_race(processed)
 
 

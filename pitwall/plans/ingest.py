@@ -12,14 +12,12 @@ instead of one per drop.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import add_audit_time, display_name, start_timestamp
-from pitwall.operators.tables import MergeKeyError, TableSpec, Warehouse
-from pitwall.operators.versions import keep_max_by
+from pitwall.operators.tables import TableSpec, Warehouse
 from pitwall.plans.layout import processed_specs
 from pitwall.sources.schemas import FACTS, SNAPSHOTS
 
@@ -61,35 +59,16 @@ def shape(dataset: str, raw: DataFrame, data_source: str, file_date: str | None,
 
 
 def dedupe_drop(dataset: str, df: DataFrame) -> DataFrame:
-    """Within each drop: results keep one row per (race, driver) with the
-    lowest result id (NULL driver counts as one value); the other facts
-    collapse identical copies."""
+    """Within each drop, results keep one row per (race, driver) with the
+    lowest result id (NULL driver counts as one value).  Identical copies of
+    the other facts are collapsed by :func:`latest_versions`."""
     if dataset == "results":
         payload = [c for c in df.columns if c not in ("race_id", "driver_id", "file_date")]
         picked = (df.groupBy("file_date", "race_id", "driver_id")
                   .agg(F.min_by(F.struct(*payload), F.col("result_id")).alias("_r")))
         return picked.select("file_date", "race_id", "driver_id",
                              *[F.col("_r")[c].alias(c) for c in payload]).select(*df.columns)
-    return df.dropDuplicates([c for c in df.columns if c != "ingestion_date"])
-
-
-def validate_fact_drops(dataset: str, df: DataFrame, keys: Sequence[str]) -> int:
-    """Fail before any write on a NULL race id, or on two different rows of
-    one drop sharing a key.  One aggregation over the pending rows; returns
-    their number."""
-    keys = list(keys)
-    stats = (df.groupBy("file_date", *keys).agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-                  F.coalesce(F.sum(F.when(F.col("race_id").isNull(), F.col("_n"))), F.lit(0)).alias("null_race"),
-                  F.coalesce(F.max("_n"), F.lit(0)).alias("max_n"))
-             .collect()[0])
-    if stats.null_race:
-        raise MergeKeyError(f"{dataset}: {stats.null_race} rows with NULL race_id")
-    if stats.max_n > 1:
-        clash = (df.groupBy("file_date", *keys).agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") > 1).limit(1).collect())
-        raise MergeKeyError(f"{dataset}: different rows share key {clash[0].asDict()}")
-    return int(stats.rows)
+    return df
 
 
 def ingest_snapshot(source, wh: Warehouse, dataset: str, data_source: str,
@@ -107,13 +86,7 @@ def ingest_snapshot(source, wh: Warehouse, dataset: str, data_source: str,
 def prepare_fact_drops(source, dataset: str, data_source: str, drops: Sequence[str],
                        spec: TableSpec, clock=None) -> DataFrame:
     """Shaped, per-drop deduplicated rows of the given drops (not yet validated)."""
-    if hasattr(source, "table") and len(drops) > 1:
-        raw = source.table(dataset).where(F.col("file_date").isin(list(drops)))
-    else:
-        parts = [source.drop(dataset, d) for d in drops]
-        raw = parts[0]
-        for p in parts[1:]:
-            raw = raw.unionByName(p)
+    raw = source.table(dataset).where(F.col("file_date").isin(list(drops)))
     shaped = shape(dataset, raw, data_source, None, spec, clock)
     return dedupe_drop(dataset, shaped)
 
@@ -126,31 +99,59 @@ def ingest_fact(source, wh: Warehouse, dataset: str, data_source: str, file_date
     return catch_up_facts(source, wh, dataset, data_source, [file_date], clock, report)
 
 
+def latest_versions(dataset: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: the version of the latest drop carrying it.
+
+    The rows are hash-partitioned once by the key; both aggregations below
+    (per drop and key, then per key) reuse that partitioning, so copies are
+    collapsed, conflicts detected and the latest version chosen in a single
+    shuffle.  Two different rows sharing a key within one drop, or a NULL
+    race id, raise an error from inside the job, so the write that consumes
+    these rows aborts and commits nothing."""
+    keys = list(keys)
+    payload = [c for c in rows.columns if c not in keys and c != "file_date"]
+    per_drop = (rows.repartition(*keys)
+                .groupBy(*keys, "file_date")
+                .agg(F.min(F.struct(*payload)).alias("_lo"), F.max(F.struct(*payload)).alias("_hi")))
+    latest = per_drop.groupBy(*keys).agg(
+        F.max_by(F.struct("file_date", "_lo"), "file_date").alias("_v"),
+        F.max((~F.col("_lo").eqNullSafe(F.col("_hi"))).cast("int")).alias("_conflict"))
+    problem = (F.when(F.col("race_id").isNull(),
+                      F.raise_error(F.lit(f"{dataset}: NULL race_id in a drop")))
+               .when(F.col("_conflict") == 1,
+                     F.raise_error(F.concat(F.lit(f"{dataset}: different rows share key "),
+                                            F.to_json(F.struct(*keys))))))
+    out = latest.select(*keys, F.col("_v.file_date").alias("file_date"),
+                        *[F.col("_v._lo")[c].alias(c) for c in payload], problem.alias("_check"))
+    # Referencing the check keeps it in the plan; it is NULL on every valid row.
+    return out.where(F.col("_check").isNull()).drop("_check").select(*rows.columns)
+
+
 def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
                    drops: Sequence[str], clock=None, report: bool = True) -> tuple[int, int]:
     """Apply the given drops of a fact dataset, in date order, in one pass.
 
-    Rows are shaped and deduplicated per drop, validated, reduced to the row
-    of the latest drop per key, then upserted once.  The table equals the one
-    left by upserting the drops one at a time."""
+    Rows are shaped and deduplicated per drop, validated and reduced to the
+    row of the latest drop per key, then upserted once.  The table equals the
+    one left by upserting the drops one at a time.  Empty drops leave the
+    table as it was."""
     spec = processed_specs(wh.race_bucket_width)[dataset]
     drops = sorted(drops)
     if not drops:
         return 0, (wh.count(spec) if report else -1)
-    read = -1
+    raw = source.table(dataset).where(F.col("file_date").isin(drops))
     if report:
-        if hasattr(source, "table"):
-            read = source.table(dataset).where(F.col("file_date").isin(drops)).count()
-        else:
-            read = sum(source.drop(dataset, d).count() for d in drops)
+        read = raw.count()
+        if read == 0:
+            return 0, wh.count(spec)
+    elif not raw.limit(1).collect():
+        return 0, -1
+    else:
+        read = -1
     rows = prepare_fact_drops(source, dataset, data_source, drops, spec, clock)
-    pending = validate_fact_drops(dataset, rows, spec.keys)
-    if pending == 0:
-        return 0, (wh.count(spec) if report else -1)
-    if len(drops) > 1:
-        rows = keep_max_by(rows, list(spec.keys), F.col("file_date"))
+    pending = latest_versions(dataset, rows, spec.keys)
     # NULL non-race key parts match each other, so replaying a drop is idempotent.
-    wh.upsert(spec, rows.select(*spec.columns), null_safe=True, duplicates="checked")
+    wh.upsert(spec, pending.select(*spec.columns), null_safe=True, duplicates="checked")
     return read, (wh.count(spec) if report else -1)
 
 
@@ -237,10 +238,7 @@ def replace_lap_partitions(source, wh: Warehouse, data_source: str, drops: Seque
     latest drop that contained it; other races keep their files."""
     spec = lap_partition_spec()
     drops = sorted(drops)
-    if hasattr(source, "table"):
-        raw = source.table("lap_times").where(F.col("file_date").isin(drops))
-    else:
-        raw = reduce(lambda a, b: a.unionByName(b), [source.drop("lap_times", d) for d in drops])
+    raw = source.table("lap_times").where(F.col("file_date").isin(drops))
     rows = shape("lap_times", raw, data_source, None, spec, clock)
     if len(drops) > 1:
         latest = rows.groupBy("race_id").agg(F.max("file_date").alias("_latest"))

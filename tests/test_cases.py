@@ -162,3 +162,22 @@ def test_ties_at_k_keep_every_tied_team(spark):
         rows += [(2001, f"team{i}", "d", score)] * 3
     top = dominance.top_by_year(_scored(spark, rows), "team_name", 1, 5, "team_rank")
     assert top.count() == 6
+
+
+def test_conflicting_rows_in_a_drop_fail_without_writing(spark, scratch):
+    from pitwall.plans import ingest
+    stops = [(10, 1, "1", 5, "14:00:00", "22.1", 22100, D1),
+             (10, 1, "1", 5, "14:00:00", "22.1", 22100, D1),   # an identical copy: fine
+             (10, 2, "1", 7, "14:01:00", "23.0", 23000, D1)]
+    arch = FrameArchive(spark, {"pit_stops": spark.createDataFrame(stops, archive_schema("pit_stops"))})
+    wh = Warehouse(spark, scratch)
+    ingest.catch_up_facts(arch, wh, "pit_stops", "test", [D1], report=False)
+    spec = processed_specs()["pit_stops"]
+    assert wh.read(spec).count() == 2
+    # Made-up second drop: two different rows for one key.
+    bad = stops + [(10, 3, "1", 9, "14:02:00", "21.0", 21000, D2),
+                   (10, 3, "1", 9, "14:02:00", "29.0", 29000, D2)]
+    arch = FrameArchive(spark, {"pit_stops": spark.createDataFrame(bad, archive_schema("pit_stops"))})
+    with pytest.raises(Exception, match="different rows share key"):
+        ingest.catch_up_facts(arch, wh, "pit_stops", "test", [D2], report=False)
+    assert sorted(r.driver_id for r in wh.read(spec).collect()) == [1, 2]
