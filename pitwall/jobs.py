@@ -109,13 +109,16 @@ def ingest_if_present(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 # -- presentation ---------------------------------------------------------------------
 
-def _through_last_drop(spark, archive_dir, label, steps):
+def _through_last_drop(spark, archive_dir, label, steps, tables):
     """Tables as left by every drop: earlier drops by catch-up, the latest by
-    the incremental steps a scheduled run performs."""
+    the incremental steps a scheduled run performs.  Only the datasets that
+    presentation tables read are loaded, and only ``tables`` are built."""
     arch, wh = _setup(spark, archive_dir, label)
     earlier, last = _upto_last(arch)
-    batch.catch_up(arch, wh, DATA_SOURCE, earlier)
-    ingest.ingest_batch(arch, wh, DATA_SOURCE, last, report=False)
+    batch.catch_up(arch, wh, DATA_SOURCE, earlier, datasets=batch.PRESENTATION_INPUTS,
+                   tables=tables)
+    ingest.ingest_batch(arch, wh, DATA_SOURCE, last, report=False,
+                        datasets=batch.PRESENTATION_INPUTS)
     for step in steps:
         step(wh, last)
     return wh, last
@@ -123,32 +126,34 @@ def _through_last_drop(spark, archive_dir, label, steps):
 
 def race_results(spark: SparkSession, archive_dir: str) -> DataFrame:
     wh, _ = _through_last_drop(spark, archive_dir, "race-results",
-                               [presentation.refresh_race_results])
+                               [presentation.refresh_race_results], ["race_results"])
     return wh.read(PRESENTATION["race_results"])
 
 
 def driver_standings(spark: SparkSession, archive_dir: str) -> DataFrame:
     wh, _ = _through_last_drop(spark, archive_dir, "driver-standings", [
         presentation.refresh_race_results,
-        lambda w, d: presentation.refresh_standings(w, d, "driver")])
+        lambda w, d: presentation.refresh_standings(w, d, "driver")], ["driver_standings"])
     return wh.read(PRESENTATION["driver_standings"])
 
 
 def constructor_standings(spark: SparkSession, archive_dir: str) -> DataFrame:
     wh, _ = _through_last_drop(spark, archive_dir, "constructor-standings", [
         presentation.refresh_race_results,
-        lambda w, d: presentation.refresh_standings(w, d, "constructor")])
+        lambda w, d: presentation.refresh_standings(w, d, "constructor")],
+        ["constructor_standings"])
     return wh.read(PRESENTATION["constructor_standings"])
 
 
 def affected_seasons(spark: SparkSession, archive_dir: str) -> DataFrame:
     wh, last = _through_last_drop(spark, archive_dir, "affected-seasons",
-                                  [presentation.refresh_race_results])
+                                  [presentation.refresh_race_results], ["race_results"])
     return presentation.affected_seasons(wh.read(PRESENTATION["race_results"]), last)
 
 
 def calculated_race_results(spark: SparkSession, archive_dir: str) -> DataFrame:
-    wh, _ = _through_last_drop(spark, archive_dir, "scored", [presentation.refresh_scored])
+    wh, _ = _through_last_drop(spark, archive_dir, "scored", [presentation.refresh_scored],
+                               ["calculated_race_results"])
     return wh.read(PRESENTATION["calculated_race_results"])
 
 

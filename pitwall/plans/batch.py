@@ -122,26 +122,41 @@ def resume_after_stop(source, wh: Warehouse, data_source: str, last_drop: str,
     return run_drops(source, wh, data_source, source.list_drop_dates(last_drop), clock)
 
 
+# The datasets presentation tables are built from.
+PRESENTATION_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
+
+
 def catch_up(source, wh: Warehouse, data_source: str, drops: Sequence[str],
-             clock=None) -> None:
-    """Bring every table of a fresh warehouse up to the last of ``drops`` in
+             clock=None, datasets: Sequence[str] = DATASETS,
+             tables: Sequence[str] = tuple(PRESENTATION)) -> None:
+    """Bring the tables of a fresh warehouse up to the last of ``drops`` in
     one pass per table instead of one run per drop.  The tables equal those of
-    running ``process_batch`` drop by drop, apart from audit times."""
+    running ``process_batch`` drop by drop, apart from audit times.
+    ``datasets`` and ``tables`` limit the work to what a caller needs."""
     drops = sorted(drops)
     if not drops:
         return
-    ingest.catch_up_batch(source, wh, data_source, drops, clock)
+    ingest.catch_up_batch(source, wh, data_source, drops, clock, datasets)
+    if not tables:
+        return
     specs = processed_specs(wh.race_bucket_width)
     by_drop = results_by_drop(source, wh, data_source, drops, clock)
     races, circuits, drivers, constructors = (wh.read(specs[n]) for n in
                                               ("races", "circuits", "drivers", "constructors"))
-    rr = presentation.rebuild_race_results(by_drop, races, circuits, drivers, constructors, clock)
-    wh.overwrite(PRESENTATION["race_results"], rr)
-    rr = wh.read(PRESENTATION["race_results"])
-    wh.overwrite(PRESENTATION["driver_standings"], presentation.driver_standings_of(rr))
-    wh.overwrite(PRESENTATION["constructor_standings"], presentation.constructor_standings_of(rr))
-    scored = presentation.rebuild_scored(by_drop, races, drivers, constructors, clock)
-    wh.overwrite(PRESENTATION["calculated_race_results"], scored)
+    standings = {"driver_standings", "constructor_standings"} & set(tables)
+    if "race_results" in tables or standings:
+        rr = presentation.rebuild_race_results(by_drop, races, circuits, drivers, constructors,
+                                               clock)
+        wh.overwrite(PRESENTATION["race_results"], rr)
+        rr = wh.read(PRESENTATION["race_results"])
+        if "driver_standings" in standings:
+            wh.overwrite(PRESENTATION["driver_standings"], presentation.driver_standings_of(rr))
+        if "constructor_standings" in standings:
+            wh.overwrite(PRESENTATION["constructor_standings"],
+                         presentation.constructor_standings_of(rr))
+    if "calculated_race_results" in tables:
+        scored = presentation.rebuild_scored(by_drop, races, drivers, constructors, clock)
+        wh.overwrite(PRESENTATION["calculated_race_results"], scored)
 
 
 def results_by_drop(source, wh: Warehouse, data_source: str, drops: Sequence[str],

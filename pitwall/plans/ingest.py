@@ -163,27 +163,28 @@ def ingest_dataset(source, wh: Warehouse, dataset: str, data_source: str, file_d
 
 
 def ingest_batch(source, wh: Warehouse, data_source: str, file_date: str, clock=None,
-                 report: bool = True) -> list[tuple]:
-    """Load all eight datasets of one drop, snapshots first; the first failing
-    dataset stops the batch.  Returns (dataset, rows_read, rows_in_table)."""
+                 report: bool = True, datasets: Sequence[str] = SNAPSHOTS + FACTS) -> list[tuple]:
+    """Load the datasets of one drop (all eight by default), snapshots first;
+    the first failing dataset stops the batch.  Returns (dataset, rows_read,
+    rows_in_table)."""
     out = []
-    for dataset in SNAPSHOTS + FACTS:
+    for dataset in [d for d in SNAPSHOTS + FACTS if d in datasets]:
         read, held = ingest_dataset(source, wh, dataset, data_source, file_date, clock, report)
         out.append((dataset, int(read), int(held)))
     return out
 
 
 def catch_up_batch(source, wh: Warehouse, data_source: str, drops: Sequence[str],
-                   clock=None) -> list[tuple]:
-    """Bring all processed tables up to the last of ``drops`` in one pass per
+                   clock=None, datasets: Sequence[str] = SNAPSHOTS + FACTS) -> list[tuple]:
+    """Bring the processed tables up to the last of ``drops`` in one pass per
     dataset (snapshots once, facts collapsed per key)."""
     out = []
     if not drops:
         return out
     last = sorted(drops)[-1]
-    for dataset in SNAPSHOTS:
+    for dataset in [d for d in SNAPSHOTS if d in datasets]:
         out.append((dataset, *ingest_snapshot(source, wh, dataset, data_source, last, clock, False)))
-    for dataset in FACTS:
+    for dataset in [d for d in FACTS if d in datasets]:
         out.append((dataset, *catch_up_facts(source, wh, dataset, data_source, drops, clock, False)))
     return out
 
