@@ -20,20 +20,26 @@ def running_sum(df: DataFrame, entity: Sequence[str], chunk: str, order: Sequenc
                 value: Column, out: str) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the entity's rows up to and
     including this one in ``order``.  Equal to a whole-entity window, but no
-    task holds more than one (entity, chunk)."""
+    task holds more than one (entity, chunk).
+
+    The input is shuffled once, by (entity, chunk): both the running sum and
+    the chunk total are windows over that partitioning, the per-chunk totals
+    are taken from it without another shuffle, and only that small table of
+    totals moves again to become offsets."""
     entity = list(entity)
-    local_w = (Window.partitionBy(*entity, chunk).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    part = Window.partitionBy(*entity, chunk)
+    local_w = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_local = (df.withColumn("_v", value)
-                  .withColumn("_local", F.sum("_v").over(local_w)))
-    totals = with_local.groupBy(*entity, chunk).agg(F.sum("_v").alias("_chunk_total"))
+                  .withColumn("_local", F.sum("_v").over(local_w))
+                  .withColumn("_chunk_total", F.sum("_v").over(part)))
+    totals = with_local.select(*entity, chunk, "_chunk_total").dropDuplicates([*entity, chunk])
     offset_w = (Window.partitionBy(*entity).orderBy(chunk)
                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (totals.withColumn("_offset", F.coalesce(F.sum("_chunk_total").over(offset_w),
-                                                       F.lit(0)))
-               .drop("_chunk_total"))
+    offsets = totals.select(*entity, chunk, F.coalesce(F.sum("_chunk_total").over(offset_w),
+                                                       F.lit(0)).alias("_offset"))
     joined = with_local.join(offsets, [*entity, chunk], "inner")
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_v", "_local", "_offset")
+    return (joined.withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop("_v", "_local", "_offset", "_chunk_total"))
 
 
 def sequence_number(df: DataFrame, entity: Sequence[str], chunk: str, order: Sequence[str],
