@@ -64,3 +64,9 @@ def test_display_name_keeps_nulls_and_text(spark):
 def test_position_score_boundaries(spark):
     df = spark.createDataFrame([(1,), (10,)], "p INT")
     assert [r[0] for r in df.select(position_score(F.col("p"))).collect()] == [10, 1]
+
+
+def test_preview_is_ordered_and_bounded(spark):
+    from pitwall.plans.audits import preview
+    df = spark.createDataFrame([(i % 3, i) for i in range(20)], "a INT, b INT")
+    assert [tuple(r) for r in preview(df, 4).collect()] == [(0, 0), (0, 3), (0, 6), (0, 9)]
