@@ -86,7 +86,7 @@ def ingest_snapshot(source, wh: Warehouse, dataset: str, data_source: str,
 def prepare_fact_drops(source, dataset: str, data_source: str, drops: Sequence[str],
                        spec: TableSpec, clock=None) -> DataFrame:
     """Shaped, per-drop deduplicated rows of the given drops (not yet validated)."""
-    raw = source.table(dataset).where(F.col("file_date").isin(list(drops)))
+    raw = source.facts(dataset, drops)
     shaped = shape(dataset, raw, data_source, None, spec, clock)
     return dedupe_drop(dataset, shaped)
 
@@ -139,7 +139,7 @@ def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
     drops = sorted(drops)
     if not drops:
         return 0, (wh.count(spec) if report else -1)
-    raw = source.table(dataset).where(F.col("file_date").isin(drops))
+    raw = source.facts(dataset, drops)
     if report:
         read = raw.count()
         if read == 0:
@@ -239,7 +239,7 @@ def replace_lap_partitions(source, wh: Warehouse, data_source: str, drops: Seque
     latest drop that contained it; other races keep their files."""
     spec = lap_partition_spec()
     drops = sorted(drops)
-    raw = source.table("lap_times").where(F.col("file_date").isin(drops))
+    raw = source.facts("lap_times", drops)
     rows = shape("lap_times", raw, data_source, None, spec, clock)
     if len(drops) > 1:
         latest = rows.groupBy("race_id").agg(F.max("file_date").alias("_latest"))

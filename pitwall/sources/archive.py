@@ -21,6 +21,10 @@ class Archive:
     def table(self, dataset: str) -> DataFrame:
         raise NotImplementedError
 
+    def facts(self, dataset: str, drops) -> DataFrame:
+        """Rows of a fact dataset from the given drops (one scan, pushed-down filter)."""
+        return self.table(dataset).where(F.col("file_date").isin(list(drops)))
+
     def drop(self, dataset: str, file_date: str) -> DataFrame:
         """One drop of a dataset: fact rows stamped ``file_date``, or the whole snapshot."""
         df = self.table(dataset)

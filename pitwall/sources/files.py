@@ -95,6 +95,11 @@ class DropFolders:
             df = df.withColumn("file_date", F.lit(file_date))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in archive_schema(dataset).fields])
 
+    def facts(self, dataset: str, drops) -> DataFrame:
+        """Rows of a fact dataset from several drop folders, each stamped with its date."""
+        from functools import reduce
+        return reduce(DataFrame.unionByName, [self.drop(dataset, d) for d in drops])
+
     def has_drop(self, file_date: str) -> bool:
         """True when the drop folder holds at least one file.
 
