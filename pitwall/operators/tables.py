@@ -49,6 +49,9 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     partition_by: str | None = None
     partition_expr: Column | None = field(default=None, compare=False)
+    # Rows are sorted by these columns inside each written file, so Parquet
+    # row-group statistics on them are tight and filters skip row groups.
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -109,6 +112,9 @@ class Warehouse:
             df = df.withColumn(spec.partition_by, spec.partition_expr)
         if spec.partition_by:
             df = df.hint("rebalance", spec.partition_by)
+        if spec.cluster_by:
+            df = df.sortWithinPartitions(*([spec.partition_by] if spec.partition_by else []),
+                                         *spec.cluster_by)
         return df
 
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:

@@ -1,4 +1,8 @@
-"""Stored tables of the processed and presentation zones."""
+"""Stored tables of the processed and presentation zones.
+
+Facts are bucketed by race-id range and sorted by drop date inside each
+file: the per-drop refreshes filter on ``file_date``, and sorted files let
+Parquet statistics skip the row groups of other drops."""
 
 from __future__ import annotations
 
@@ -38,19 +42,23 @@ def processed_specs(race_bucket_width: int = 100) -> dict[str, TableSpec]:
             "number INT, grid INT, position INT, position_text STRING, position_order INT, "
             "points FLOAT, laps INT, time STRING, milliseconds INT, fastest_lap INT, rank INT, "
             "fastest_lap_time STRING, fastest_lap_speed FLOAT, " + LINEAGE_DDL),
-            keys=("result_id", "race_id"), partition_by="race_bucket", partition_expr=bucket),
+            keys=("result_id", "race_id"), partition_by="race_bucket", partition_expr=bucket,
+            cluster_by=("file_date", "race_id")),
         "pit_stops": TableSpec("pit_stops", "processed", _ddl(
             "race_id BIGINT, driver_id BIGINT, stop STRING, lap INT, time STRING, "
             "duration STRING, milliseconds INT, " + LINEAGE_DDL),
-            keys=("race_id", "driver_id", "stop"), partition_by="race_bucket", partition_expr=bucket),
+            keys=("race_id", "driver_id", "stop"), partition_by="race_bucket", partition_expr=bucket,
+            cluster_by=("file_date", "race_id")),
         "lap_times": TableSpec("lap_times", "processed", _ddl(
             "race_id BIGINT, driver_id BIGINT, lap INT, position INT, time STRING, "
             "milliseconds INT, " + LINEAGE_DDL),
-            keys=("race_id", "driver_id", "lap"), partition_by="race_bucket", partition_expr=bucket),
+            keys=("race_id", "driver_id", "lap"), partition_by="race_bucket", partition_expr=bucket,
+            cluster_by=("file_date", "race_id")),
         "qualifying": TableSpec("qualifying", "processed", _ddl(
             "qualify_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, "
             "number INT, position INT, q1 STRING, q2 STRING, q3 STRING, " + LINEAGE_DDL),
-            keys=("qualify_id", "race_id"), partition_by="race_bucket", partition_expr=bucket),
+            keys=("qualify_id", "race_id"), partition_by="race_bucket", partition_expr=bucket,
+            cluster_by=("file_date", "race_id")),
     }
 
 
@@ -59,7 +67,7 @@ RACE_RESULTS = TableSpec("race_results", "presentation", _ddl(
     "circuit_location STRING, driver_name STRING, driver_number INT, "
     "driver_nationality STRING, team STRING, grid INT, fastest_lap INT, race_time STRING, "
     "points FLOAT, position INT, file_date STRING, created_date TIMESTAMP"),
-    keys=("race_id", "driver_name"), partition_by="race_year")
+    keys=("race_id", "driver_name"), partition_by="race_year", cluster_by=("file_date",))
 
 DRIVER_STANDINGS = TableSpec("driver_standings", "presentation", _ddl(
     "race_year INT, driver_name STRING, driver_nationality STRING, total_points DOUBLE, "

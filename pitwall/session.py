@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Larger scan splits for big Parquet inputs; AQE merges small shuffle
+    # partitions back, so shuffle.partitions can be sized for the largest stage.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
 }
 
