@@ -18,7 +18,8 @@ from pitwall.plans.layout import PRESENTATION, processed_specs
 from pitwall.session import apply_job_conf, new_run_dir
 from pitwall.sources.archive import RawArchive
 
-DATA_SOURCE = "archive"
+# Label stamped as data_source on loaded rows: the upstream results feed.
+DATA_SOURCE = "Ergast API"
 
 
 def _setup(spark: SparkSession, archive_dir: str, label: str) -> tuple[RawArchive, Warehouse]:
