@@ -19,6 +19,7 @@ from pitwall.plans.layout import (
     CALCULATED_RACE_RESULTS, CONSTRUCTOR_STANDINGS, DRIVER_STANDINGS, RACE_RESULTS,
     processed_specs,
 )
+from pitwall.plans.sql_common import RACE_RESULTS_CTE
 
 
 def _clock(clock) -> Column:
@@ -109,6 +110,34 @@ def season_standings(race_results: DataFrame, entity: Sequence[str]) -> DataFram
     return grouped.withColumn("rank", F.rank().over(w))
 
 
+DRIVER_STANDINGS_SQL = "WITH " + RACE_RESULTS_CTE + """
+, g AS (
+  SELECT race_year, driver_name, driver_nationality, sum(points::DOUBLE) AS total_points,
+         count(*) FILTER (WHERE position = 1) AS wins
+  FROM race_results_table WHERE driver_name IS NOT NULL
+  GROUP BY race_year, driver_name, driver_nationality
+)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST,
+                                                         wins DESC NULLS LAST) AS INTEGER) AS rank
+FROM g"""
+
+CONSTRUCTOR_STANDINGS_SQL = "WITH " + RACE_RESULTS_CTE + """
+, g AS (
+  SELECT race_year, team, sum(points::DOUBLE) AS total_points,
+         count(*) FILTER (WHERE position = 1) AS wins
+  FROM race_results_table WHERE team IS NOT NULL GROUP BY race_year, team
+)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST,
+                                                         wins DESC NULLS LAST) AS INTEGER) AS rank
+FROM g"""
+
+AFFECTED_SEASONS_SQL = "WITH " + RACE_RESULTS_CTE + """
+, d AS (SELECT max(file_date) AS fd FROM (
+  SELECT file_date FROM results UNION ALL SELECT file_date FROM pit_stops
+  UNION ALL SELECT file_date FROM lap_times UNION ALL SELECT file_date FROM qualifying))
+SELECT DISTINCT race_year FROM race_results_table WHERE file_date = (SELECT fd FROM d)"""
+
+
 def driver_standings_of(race_results: DataFrame) -> DataFrame:
     return season_standings(race_results, ["driver_name", "driver_nationality"]).select(
         *DRIVER_STANDINGS.columns)

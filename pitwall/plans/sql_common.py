@@ -74,3 +74,44 @@ scored_table AS (
   SELECT f.y AS race_year, f.t AS team_name, driver_id, f.n AS driver_name, race_id,
          l.p AS position, l.pts AS points, l.c AS calculated_points FROM scored
 )"""
+
+# race_results as left by every drop in date order (audit time left out):
+# each drop's results (one per race and driver) joined to race, circuit,
+# driver and team; per (race, driver name) the first drop's row count holds
+# copies of the last drop's row; NULL names are inserted by every drop.
+RACE_RESULTS_CTE = """
+drop_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) AS rn
+    FROM results) WHERE rn = 1
+),
+rr_src AS (
+  SELECT dr.raceId AS race_id, ra.year AS race_year, d.name.forename || ' ' || d.name.surname
+           AS driver_name, d.nationality AS driver_nationality, c.name AS team, dr.points,
+         dr.position, dr.file_date
+  FROM drop_rows dr
+  JOIN races ra ON dr.raceId = ra.raceId
+  JOIN circuits ci ON ra.circuitId = ci.circuitId
+  JOIN drivers d ON dr.driverId = d.driverId
+  JOIN constructors c ON dr.constructorId = c.constructorId
+),
+rr_span AS (
+  SELECT race_id, driver_name, min(file_date) AS f, max(file_date) AS l
+  FROM rr_src WHERE driver_name IS NOT NULL GROUP BY race_id, driver_name
+),
+rr_first_n AS (
+  SELECT s.race_id, s.driver_name, count(*) AS n
+  FROM rr_src s JOIN rr_span p ON s.race_id = p.race_id AND s.driver_name = p.driver_name
+  WHERE s.file_date = p.f GROUP BY s.race_id, s.driver_name
+),
+race_results_table AS (
+  SELECT s.* FROM rr_src s JOIN rr_span p ON s.race_id = p.race_id AND s.driver_name = p.driver_name
+  WHERE p.f = p.l
+  UNION ALL
+  SELECT s.* FROM rr_src s JOIN rr_span p ON s.race_id = p.race_id AND s.driver_name = p.driver_name
+  JOIN rr_first_n n ON s.race_id = n.race_id AND s.driver_name = n.driver_name
+  CROSS JOIN range(0, 1000) AS copies(i)
+  WHERE p.f < p.l AND s.file_date = p.l AND copies.i < n.n
+  UNION ALL
+  SELECT * FROM rr_src WHERE driver_name IS NULL
+)"""
