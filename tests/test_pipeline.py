@@ -167,3 +167,48 @@ def test_pit_stop_stream_restart_counts_once(spark, data_dir, scratch):
     got = sj.pit_stop_counts(spark.read.parquet(ledger))
     want = _duck(f"{data_dir}/sf0.001", sj.STREAM_PIT_STOP_COUNTS_SQL)
     assert _norm(tuple(r) for r in got.collect()) == _norm(want)
+
+
+def test_streamed_standings_equal_batch_standings(spark, data_dir):
+    sf_dir = f"{data_dir}/sf0.001"
+    streamed = jobs.stream_standings_refresh(spark, sf_dir)
+    batch_rows = jobs.driver_standings(spark, sf_dir)
+    assert _norm(tuple(r) for r in streamed.collect()) == _norm(tuple(r) for r in batch_rows.collect())
+
+
+def test_title_clinch_matches_direct_replay(spark, data_dir):
+    sf_dir = f"{data_dir}/sf0.01"
+    got = {r.year: (r.raceId, r.driverId, r.races_remaining)
+           for r in jobs.title_clinch_round(spark, sf_dir).collect()}
+    rows = _duck(sf_dir, """
+        WITH cur AS (SELECT * FROM (
+          SELECT *, row_number() OVER (PARTITION BY raceId, driverId
+                                       ORDER BY file_date DESC, resultId) rn
+          FROM results WHERE raceId IS NOT NULL AND driverId IS NOT NULL) WHERE rn = 1)
+        SELECT r.year, c.raceId, r.date, c.driverId, coalesce(c.points, 0)
+        FROM cur c JOIN races r ON c.raceId = r.raceId""")
+    seasons = {}
+    for year, race, date, driver, pts in rows:
+        seasons.setdefault(year, []).append((race, date, driver, float(pts)))
+    want = {}
+    for year, rs in seasons.items():
+        order = sorted({(d is None, d or 0, r) for r, d, _, _ in rs}, key=lambda k: (k[0], k[1], k[2]))
+        race_ids = [k[2] for k in order]
+        per_race = {}
+        for r, _, drv, p in rs:
+            per_race.setdefault(r, {}).setdefault(drv, 0.0)
+            per_race[r][drv] += p
+        top = max(max(v.values()) for v in per_race.values())
+        totals = {}
+        for i, r in enumerate(race_ids):
+            for drv, p in per_race[r].items():
+                totals[drv] = totals.get(drv, 0.0) + p
+            ranked = sorted(totals.values(), reverse=True)
+            second = ranked[1] if len(ranked) > 1 else 0.0
+            remaining = len(race_ids) - i - 1
+            if ranked[0] - second > remaining * top:
+                leaders = [d for d, v in totals.items() if v == ranked[0]]
+                want[year] = (r, leaders[0], remaining)
+                break
+    assert {y: (v[0], v[2]) for y, v in got.items()} == {y: (v[0], v[2]) for y, v in want.items()}
+    assert all(got[y][1] == want[y][1] for y in want)
