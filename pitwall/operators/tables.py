@@ -246,40 +246,52 @@ def check_duplicates_are_new(source: DataFrame, target: DataFrame, keys: Sequenc
         raise MergeKeyError(f"several source rows match existing key {clash[0].asDict()}")
 
 
+def _outer_merge(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool):
+    """Full outer join of target and source on ``keys`` with every column
+    prefixed (``_t_`` / ``_s_``) and presence flags ``_t`` and ``_s``.
+    One shuffle per side; a target row matched by a source row meets it once."""
+    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_t"))
+    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in source.columns], F.lit(True).alias("_s"))
+    cond = reduce(lambda a, b: a & b, [
+        (F.col(f"_t_{k}").eqNullSafe(F.col(f"_s_{k}")) if null_safe
+         else F.col(f"_t_{k}") == F.col(f"_s_{k}")) for k in keys])
+    return t.join(s, cond, "full_outer")
+
+
 def merge_all_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
                       null_safe: bool = False) -> DataFrame:
-    """MERGE semantics as joins: kept target rows, matched rows replaced by
-    their source row (one per matching target row), and new source rows."""
-    keys = list(keys)
+    """MERGE semantics in one full outer join: a matched target row takes
+    every source column (one output row per matching target row), unmatched
+    target rows stay and unmatched source rows are inserted."""
     cols = source.columns
-    skeys = source.select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct()
-    tkeys = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-    t_cond = reduce(lambda a, b: a & b, [
-        (F.col(k).eqNullSafe(F.col(f"_s_{k}")) if null_safe else F.col(k) == F.col(f"_s_{k}"))
-        for k in keys])
-    kept = target.join(skeys, t_cond, "left_anti")
-    s_cond = reduce(lambda a, b: a & b, [
-        (F.col(k).eqNullSafe(F.col(f"_t_{k}")) if null_safe else F.col(k) == F.col(f"_t_{k}"))
-        for k in keys])
-    matched = source.join(tkeys, s_cond, "inner").select(*cols)
-    inserted = source.join(tkeys, s_cond, "left_anti").select(*cols)
-    return kept.select(*cols).unionByName(matched).unionByName(inserted)
+    j = _outer_merge(target.select(*cols), source, keys, null_safe)
+    return j.select(*[F.when(F.col("_s").isNotNull(), F.col(f"_s_{c}"))
+                      .otherwise(F.col(f"_t_{c}")).alias(c) for c in cols])
 
 
 def merge_selected_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
                            update_cols: Sequence[str], insert_values: dict[str, Column],
                            update_values: dict[str, Column], columns: Sequence[str]) -> DataFrame:
-    """MERGE that updates only some columns of matched rows.
+    """MERGE that updates only some columns of matched rows, in one full
+    outer join.
 
     Matched rows take ``update_cols`` from the source (a NULL in the source is
     written as NULL: presence is decided by the join, not by ``coalesce``) and
     ``update_values``; every other column keeps the target value.  Unmatched
     source rows are inserted with ``insert_values``."""
-    keys = list(keys)
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in update_cols])
-    kept = target.join(s.select(*keys), keys, "left_anti")
-    matched = target.join(s, keys, "inner")
-    matched = matched.withColumns({c: F.col(f"_s_{c}") for c in update_cols}).withColumns(update_values)
-    inserted = source.join(target.select(*keys), keys, "left_anti").withColumns(insert_values)
-    return (kept.select(*columns).unionByName(matched.select(*columns))
-            .unionByName(inserted.select(*columns)))
+    j = _outer_merge(target.select(*columns), source, keys, null_safe=False)
+    matched = F.col("_t").isNotNull() & F.col("_s").isNotNull()
+    only_s = F.col("_t").isNull()
+    out = []
+    for c in columns:
+        if c in update_values:
+            expr = (F.when(matched, update_values[c]).when(only_s, insert_values.get(c, F.lit(None)))
+                    .otherwise(F.col(f"_t_{c}")))
+        elif c in insert_values:
+            expr = F.when(only_s, insert_values[c]).otherwise(F.col(f"_t_{c}"))
+        elif c in update_cols:
+            expr = F.when(F.col("_s").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
+        else:
+            expr = F.when(only_s, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
+        out.append(expr.cast(dict(target.dtypes)[c]).alias(c) if c in target.columns else expr.alias(c))
+    return j.select(*out)
