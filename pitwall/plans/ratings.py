@@ -72,17 +72,26 @@ def _elo_season(pdf: pd.DataFrame) -> pd.DataFrame:
                          "races": [counts[d] for d in ratings]})
 
 
-def driver_elo_ratings(spark: SparkSession, results: DataFrame, races: DataFrame) -> DataFrame:
+def driver_elo_ratings(spark: SparkSession, results: DataFrame, races: DataFrame,
+                       work_dir: str | None = None) -> DataFrame:
     """Elo ratings from replaying every race in date order.
 
     Ratings carry from season to season, so seasons run one after another;
     within a season the races of that season run in one task, and only the
     small ratings table (one row per driver) is carried between seasons,
-    checkpointed to cut lineage."""
+    checkpointed to cut lineage.  The current results are computed once and
+    written under ``work_dir`` (default: the shared checkpoint folder)
+    partitioned by season, so each season's pass reads only its directory."""
+    import uuid
+
+    from pitwall.session import shared_dir
     cur = with_race(current_results(results, ["raceId", "driverId", "positionOrder"]),
                     races, ["year", "date"])
     cur = cur.withColumn("_undated", F.col("date").isNull()).withColumn(
         "_season", F.coalesce(F.year("date"), F.lit(1 << 30)))
+    staged = f"{work_dir or shared_dir(spark)}/elo-input-{uuid.uuid4().hex[:12]}"
+    cur.hint("rebalance", "_season").write.partitionBy("_season").parquet(staged)
+    cur = spark.read.parquet(staged)
     seasons = sorted(r._season for r in cur.select("_season").distinct().collect())
     ratings = spark.createDataFrame([], ELO_OUT)
     for season in seasons:
