@@ -140,7 +140,8 @@ def catch_up(source, wh: Warehouse, data_source: str, drops: Sequence[str],
     if not tables:
         return
     specs = processed_specs(wh.race_bucket_width)
-    by_drop = results_by_drop(source, wh, data_source, drops, clock)
+    # Both rebuilds below read each drop's results; keep them for the second.
+    by_drop = results_by_drop(source, wh, data_source, drops, clock).persist()
     races, circuits, drivers, constructors = (wh.read(specs[n]) for n in
                                               ("races", "circuits", "drivers", "constructors"))
     standings = {"driver_standings", "constructor_standings"} & set(tables)
@@ -157,6 +158,7 @@ def catch_up(source, wh: Warehouse, data_source: str, drops: Sequence[str],
     if "calculated_race_results" in tables:
         scored = presentation.rebuild_scored(by_drop, races, drivers, constructors, clock)
         wh.overwrite(PRESENTATION["calculated_race_results"], scored)
+    by_drop.unpersist()
 
 
 def results_by_drop(source, wh: Warehouse, data_source: str, drops: Sequence[str],
