@@ -102,16 +102,16 @@ def ingest_fact(source, wh: Warehouse, dataset: str, data_source: str, file_date
 def latest_versions(dataset: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the version of the latest drop carrying it.
 
-    The rows are hash-partitioned once by the key; both aggregations below
-    (per drop and key, then per key) reuse that partitioning, so copies are
-    collapsed, conflicts detected and the latest version chosen in a single
-    shuffle.  Two different rows sharing a key within one drop, or a NULL
-    race id, raise an error from inside the job, so the write that consumes
-    these rows aborts and commits nothing."""
+    The first aggregation (per drop and key) collapses identical copies on
+    the map side before anything is shuffled, so a key repeated millions of
+    times moves as one row per task; it also keeps the smallest and largest
+    version, which differ only when two different rows share the key.  The
+    second aggregation picks the latest drop's version.  A conflict, or a
+    NULL race id, raises an error from inside the job, so the write that
+    consumes these rows aborts and commits nothing."""
     keys = list(keys)
     payload = [c for c in rows.columns if c not in keys and c != "file_date"]
-    per_drop = (rows.repartition(*keys)
-                .groupBy(*keys, "file_date")
+    per_drop = (rows.groupBy(*keys, "file_date")
                 .agg(F.min(F.struct(*payload)).alias("_lo"), F.max(F.struct(*payload)).alias("_hi")))
     latest = per_drop.groupBy(*keys).agg(
         F.max_by(F.struct("file_date", "_lo"), "file_date").alias("_v"),
