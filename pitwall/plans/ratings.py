@@ -125,7 +125,7 @@ def _clinch_season(pdf: pd.DataFrame) -> pd.DataFrame:
     totals = table.cumsum()
     max_per_race = float(pts.groupby("raceId")["points"].max().max() or 0.0)
     n = len(order)
-    year = int(pdf["year"].iloc[0])
+    year = None if pd.isna(pdf["year"].iloc[0]) else int(pdf["year"].iloc[0])
     for i, (race_id, row) in enumerate(totals.iterrows()):
         ranked = row.sort_values(ascending=False)
         leader, lead_pts = ranked.index[0], float(ranked.iloc[0])
