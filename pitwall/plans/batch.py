@@ -48,11 +48,19 @@ def ingest_if_present(source, wh: Warehouse, data_source: str, file_date: str,
 
 
 def process_batch(source, wh: Warehouse, data_source: str, file_date: str,
-                  clock=None, catalog_prefix: str | None = None) -> list[tuple[str, int]]:
+                  clock=None, catalog_prefix: str | None = None,
+                  validate: bool = False) -> list[tuple[str, int]]:
     """One drop from raw rows to presentation tables.  Presentation tables are
     refreshed only after every dataset of the drop loaded; a failure stops
-    the run before any transformation.  With ``catalog_prefix`` the tables
-    are (re)registered by name afterwards for SQL users."""
+    the run before any transformation.  With ``validate`` the drop's results
+    are checked first: failing rows go to the quarantine table and only clean
+    rows are loaded.  With ``catalog_prefix`` the tables are (re)registered by
+    name afterwards for SQL users."""
+    if validate and source.has_drop(file_date):
+        from pitwall.sources.archive import OverlayArchive
+        clean, _ = ingest.validate_and_clean(source, wh, file_date)
+        others = source.table("results").where(F.col("file_date") != F.lit(file_date))
+        source = OverlayArchive(source, {"results": others.unionByName(clean)})
     _, status, _ = ingest_if_present(source, wh, data_source, file_date, clock)
     if status == "loaded":
         presentation.refresh_presentation(wh, file_date, clock)

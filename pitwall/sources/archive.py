@@ -99,3 +99,23 @@ class FrameArchive(Archive):
         if df is None:
             return self.spark.createDataFrame([], schema)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+class OverlayArchive(Archive):
+    """An archive with some datasets replaced, for example results that
+    passed validation; other datasets read from ``base``."""
+
+    def __init__(self, base: Archive, overrides: dict[str, DataFrame]):
+        self.spark = base.spark
+        self.base = base
+        self.overrides = overrides
+
+    def table(self, dataset: str) -> DataFrame:
+        if dataset in self.overrides:
+            schema = archive_schema(dataset)
+            return self.overrides[dataset].select(
+                *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return self.base.table(dataset)
+
+    def has_drop(self, file_date: str) -> bool:
+        return self.base.has_drop(file_date)

@@ -181,3 +181,18 @@ def test_conflicting_rows_in_a_drop_fail_without_writing(spark, scratch):
     with pytest.raises(Exception, match="different rows share key"):
         ingest.catch_up_facts(arch, wh, "pit_stops", "test", [D2], report=False)
     assert sorted(r.driver_id for r in wh.read(spec).collect()) == [1, 2]
+
+
+def test_validated_batch_quarantines_bad_rows_and_loads_the_rest(spark, scratch):
+    from pitwall.plans.layout import QUARANTINE
+    arch = _archive(spark)
+    # A made-up result with no race id joins the first drop.
+    bad = spark.createDataFrame([_result(99, None, 1, 100, 5, 2.0, D1)], archive_schema("results"))
+    arch = FrameArchive(spark, {**arch.frames, "results": arch.frames["results"].unionByName(bad)})
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(Exception, match="NULL race_id"):
+        batch.process_batch(arch, Warehouse(spark, f"{scratch}/strict"), "test", D1)
+    counts = dict(batch.process_batch(arch, wh, "test", D1, validate=True))
+    assert counts["results"] == 8
+    q = wh.read(QUARANTINE).collect()
+    assert [(r.resultId, r.reason) for r in q] == [(99, "missing_key")]
