@@ -95,6 +95,21 @@ class DropFolders:
             df = df.withColumn("file_date", F.lit(file_date))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in archive_schema(dataset).fields])
 
+    def list_drop_dates(self, upto: str | None = None) -> list[str]:
+        """Drop folders under the root, in date order (listing paths only)."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(self.root).select("path"))
+        dates = files.select(F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/", 1).alias("d"))
+        found = sorted({r.d for r in dates.where(F.col("d") != "").distinct().collect()})
+        return [d for d in found if upto is None or d <= upto]
+
+    def table(self, dataset: str) -> DataFrame:
+        """Every drop of a dataset: facts stamped per drop; snapshots from the latest drop."""
+        drops = self.list_drop_dates()
+        if dataset in FACTS:
+            return self.facts(dataset, drops)
+        return self.drop(dataset, drops[-1])
+
     def facts(self, dataset: str, drops) -> DataFrame:
         """Rows of a fact dataset from several drop folders, each stamped with its date."""
         from functools import reduce

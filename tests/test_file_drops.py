@@ -53,6 +53,7 @@ def test_file_drop_matches_archive_drop(spark, data_dir, scratch):
     _land_as_files(arch, f"{scratch}/raw", first)
     files = DropFolders(spark, f"{scratch}/raw")
     assert files.has_drop(first)
+    assert files.list_drop_dates() == [first]
     from_files = Warehouse(spark, f"{scratch}/a")
     from_archive = Warehouse(spark, f"{scratch}/b")
     ingest.ingest_batch(files, from_files, "test", first, report=False)
