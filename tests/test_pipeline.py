@@ -212,3 +212,25 @@ def test_title_clinch_matches_direct_replay(spark, data_dir):
                 break
     assert {y: (v[0], v[2]) for y, v in got.items()} == {y: (v[0], v[2]) for y, v in want.items()}
     assert all(got[y][1] == want[y][1] for y in want)
+
+
+def test_resume_after_a_stop_equals_an_uninterrupted_run(spark, data_dir, scratch):
+    arch = RawArchive(spark, f"{data_dir}/sf0.001")
+    drops = arch.list_drop_dates()[:4]
+    wh = Warehouse(spark, f"{scratch}/stopped")
+    for d in drops[:2]:
+        batch.process_batch(arch, wh, "archive", d)
+        batch.record_completed(wh, d)
+    # The run stopped after loading the third drop, before its presentation steps.
+    from pitwall.plans import ingest
+    ingest.ingest_batch(arch, wh, "archive", drops[2], report=False)
+    statuses = batch.resume_after_stop(arch, wh, "archive", drops[-1])
+    assert statuses == [(drops[0], "done_before"), (drops[1], "done_before"),
+                        (drops[2], "processed"), (drops[3], "processed")]
+    whole = Warehouse(spark, f"{scratch}/whole")
+    batch.catch_up(arch, whole, "archive", drops)
+    specs = {**processed_specs(), **PRESENTATION}
+    for name in batch.TABLE_ORDER:
+        assert _content(wh, specs[name]) == _content(whole, specs[name]), name
+    assert batch.resume_after_stop(arch, wh, "archive", drops[-1]) == [
+        (d, "done_before") for d in drops]
