@@ -75,3 +75,19 @@ def scale_points(position: Column, scale: list[int]) -> Column:
     arr = F.array(*[F.lit(int(p)) for p in scale])
     return F.when((position >= 1) & (position <= len(scale)),
                   F.element_at(arr, position)).otherwise(F.lit(0)).cast("bigint")
+
+
+# Lap and stop times as text: optional minutes, then seconds with a fraction
+# ("1:26.782", "22.507").
+DURATION_PATTERN = r"^(?:(\d+):)?(\d{1,2}\.\d{1,3})$"
+
+
+def duration_ms(col: Column) -> Column:
+    """Milliseconds of an ``m:ss.SSS`` or ``ss.SSS`` text; NULL for anything
+    else (the placeholder, blanks, empty text)."""
+    minutes = F.regexp_extract(col, DURATION_PATTERN, 1)
+    seconds = F.regexp_extract(col, DURATION_PATTERN, 2)
+    total = (F.when(minutes == "", F.lit(0)).otherwise(minutes.cast("int")) * 60000
+             + F.round(seconds.cast("double") * 1000))
+    return F.when(F.coalesce(col.rlike(DURATION_PATTERN), F.lit(False)),
+                  total.cast("int"))

@@ -579,3 +579,11 @@ def retirement_risk_model(spark, archive_dir):
     from pitwall.plans import models
     t = _tables(spark, archive_dir)
     return models.retirement_risk_model(t["results"], t["races"])
+
+
+def qualifying_gap_to_pole(spark, archive_dir):
+    return race_stats.qualifying_gap_to_pole(_tables(spark, archive_dir)["qualifying"])
+
+
+def pit_stop_duration_check(spark, archive_dir):
+    return audits.pit_stop_duration_check(_tables(spark, archive_dir)["pit_stops"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import is_blank_marker
+from pitwall.functions.columns import duration_ms, is_blank_marker
 from pitwall.operators.versions import (
     current_laps, current_qualifying, current_results, current_stops, with_race,
 )
@@ -303,3 +303,34 @@ def approx_lap_quantiles(lap_times: DataFrame, accuracy: int = 10000) -> DataFra
         F.percentile_approx("milliseconds", [0.5, 0.9], accuracy).alias("_q"))
     return q.select("raceId", "laps", F.col("_q")[0].cast("double").alias("median_ms"),
                     F.col("_q")[1].cast("double").alias("p90_ms"))
+
+
+def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
+    """Each driver's best qualifying time in a race (fastest of the sessions
+    with a valid time) and the gap to the best time of that race."""
+    q = current_qualifying(qualifying, ["qualifyId", "raceId", "driverId", "q1", "q2", "q3"])
+    best = (q.where(F.col("driverId").isNotNull())
+            .withColumn("_best", F.least(duration_ms(F.col("q1")), duration_ms(F.col("q2")),
+                                         duration_ms(F.col("q3"))))
+            .where(F.col("_best").isNotNull())
+            .groupBy("raceId", "driverId").agg(F.min("_best").alias("best_ms")))
+    pole = Window.partitionBy("raceId")
+    return best.withColumn("gap_ms", F.col("best_ms") - F.min("best_ms").over(pole))
+
+
+def _duration_sql(c: str) -> str:
+    # Same rule as functions.columns.duration_ms.
+    pat = r"'^(?:(\d+):)?(\d{1,2}\.\d{1,3})$'"
+    return (f"CASE WHEN regexp_matches({c}, {pat}) THEN CAST("
+            f"coalesce(TRY_CAST(nullif(regexp_extract({c}, {pat}, 1), '') AS INTEGER), 0) * 60000"
+            f" + round(CAST(regexp_extract({c}, {pat}, 2) AS DOUBLE) * 1000) AS INTEGER) END")
+
+
+QUALIFYING_GAP_TO_POLE_SQL = "WITH " + CURRENT_QUALIFYING_CTE + f"""
+, b AS (
+  SELECT raceId, driverId, min(least({_duration_sql('q1')}, {_duration_sql('q2')},
+                                     {_duration_sql('q3')})) AS best_ms
+  FROM quali WHERE driverId IS NOT NULL GROUP BY raceId, driverId
+)
+SELECT raceId, driverId, best_ms, best_ms - min(best_ms) OVER (PARTITION BY raceId) AS gap_ms
+FROM b WHERE best_ms IS NOT NULL"""

@@ -70,3 +70,11 @@ def test_preview_is_ordered_and_bounded(spark):
     from pitwall.plans.audits import preview
     df = spark.createDataFrame([(i % 3, i) for i in range(20)], "a INT, b INT")
     assert [tuple(r) for r in preview(df, 4).collect()] == [(0, 0), (0, 3), (0, 6), (0, 9)]
+
+
+def test_duration_text_to_milliseconds(spark):
+    from pitwall.functions.columns import duration_ms
+    df = spark.createDataFrame([("1:26.782",), ("22.5",), ("\\N",), ("",), (None,), (" 22.507",),
+                                ("12:03.1",)], "t STRING")
+    got = [r[0] for r in df.select(duration_ms(F.col("t"))).collect()]
+    assert got == [86782, 22500, None, None, None, None, 723100]
