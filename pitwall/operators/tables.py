@@ -96,7 +96,7 @@ class Warehouse:
         df = self.spark.read.schema(spec.storage_schema()).parquet(self.path(spec.zone, spec.name))
         return df.select(*spec.columns)
 
-    def _read_partitions(self, spec: TableSpec, values: list) -> DataFrame:
+    def read_partitions(self, spec: TableSpec, values: list) -> DataFrame:
         df = self.spark.read.schema(spec.storage_schema()).parquet(self.path(spec.zone, spec.name))
         part = F.col(spec.partition_by)
         cond = part.isin(values)
@@ -164,7 +164,7 @@ class Warehouse:
                 parts = self.touched_partitions(spec, source)
             if not parts:
                 return
-            target = self._read_partitions(spec, parts)
+            target = self.read_partitions(spec, parts)
         else:
             target = self.read(spec)
         if duplicates == "fail":
@@ -193,7 +193,7 @@ class Warehouse:
         parts = self.touched_partitions(spec, source) if spec.partition_by else None
         if spec.partition_by and not parts:
             return
-        target = self._read_partitions(spec, parts) if spec.partition_by else self.read(spec)
+        target = self.read_partitions(spec, parts) if spec.partition_by else self.read(spec)
         merged = merge_selected_columns(target, source, keys, update_cols,
                                         insert_values, update_values, spec.columns)
         if spec.partition_by:
