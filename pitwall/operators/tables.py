@@ -97,6 +97,7 @@ class Warehouse:
         return df.select(*spec.columns)
 
     def read_partitions(self, spec: TableSpec, values: list) -> DataFrame:
+        """Rows of the given partitions only; the filter prunes directories at the scan."""
         df = self.spark.read.schema(spec.storage_schema()).parquet(self.path(spec.zone, spec.name))
         part = F.col(spec.partition_by)
         cond = part.isin(values)
