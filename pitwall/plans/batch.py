@@ -175,11 +175,3 @@ def results_by_drop(source, wh: Warehouse, data_source: str, drops: Sequence[str
     loaded: the drop's shaped rows, one per race and driver."""
     spec = processed_specs(wh.race_bucket_width)["results"]
     return ingest.prepare_fact_drops(source, "results", data_source, list(drops), spec, clock)
-
-
-def status_frame(spark, rows, schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
-def drop_filter(df: DataFrame, file_date: str) -> DataFrame:
-    return df.where(F.col("file_date") == F.lit(file_date))

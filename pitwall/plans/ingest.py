@@ -16,8 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import add_audit_time, display_name, start_timestamp
+from pitwall.functions.columns import (
+    add_audit_time, add_lineage, display_name, start_timestamp,
+)
 from pitwall.operators.tables import TableSpec, Warehouse
+from pitwall.operators.versions import lowest_per_key
 from pitwall.plans.layout import processed_specs
 from pitwall.sources.schemas import FACTS, SNAPSHOTS
 
@@ -51,9 +54,10 @@ def shape(dataset: str, raw: DataFrame, data_source: str, file_date: str | None,
         df = df.withColumn("race_timestamp", start_timestamp(F.col("date"), F.col("time")))
     df = df.withColumnsRenamed(RENAMES[dataset])
     if dataset != "races":
-        df = df.withColumn("data_source", F.lit(data_source))
         if dataset in SNAPSHOTS or file_date is not None:
-            df = df.withColumn("file_date", F.lit(file_date))
+            df = add_lineage(df, data_source, file_date)
+        else:
+            df = df.withColumn("data_source", F.lit(data_source))
     df = add_audit_time(df, "ingestion_date", clock)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
 
@@ -63,11 +67,7 @@ def dedupe_drop(dataset: str, df: DataFrame) -> DataFrame:
     lowest result id (NULL driver counts as one value).  Identical copies of
     the other facts are collapsed by :func:`latest_versions`."""
     if dataset == "results":
-        payload = [c for c in df.columns if c not in ("race_id", "driver_id", "file_date")]
-        picked = (df.groupBy("file_date", "race_id", "driver_id")
-                  .agg(F.min_by(F.struct(*payload), F.col("result_id")).alias("_r")))
-        return picked.select("file_date", "race_id", "driver_id",
-                             *[F.col("_r")[c].alias(c) for c in payload]).select(*df.columns)
+        return lowest_per_key(df, ["file_date", "race_id", "driver_id"], "result_id")
     return df
 
 
