@@ -587,3 +587,13 @@ def qualifying_gap_to_pole(spark, archive_dir):
 
 def pit_stop_duration_check(spark, archive_dir):
     return audits.pit_stop_duration_check(_tables(spark, archive_dir)["pit_stops"])
+
+
+def winning_margins(spark, archive_dir):
+    t = _tables(spark, archive_dir)
+    return season_stats.winning_margins(t["results"], t["races"])
+
+
+def teammate_qualifying_battles(spark, archive_dir):
+    t = _tables(spark, archive_dir)
+    return race_stats.teammate_qualifying_battles(t["qualifying"], t["races"])

@@ -334,3 +334,42 @@ QUALIFYING_GAP_TO_POLE_SQL = "WITH " + CURRENT_QUALIFYING_CTE + f"""
 )
 SELECT raceId, driverId, best_ms, best_ms - min(best_ms) OVER (PARTITION BY raceId) AS gap_ms
 FROM b WHERE best_ms IS NOT NULL"""
+
+
+def teammate_qualifying_battles(qualifying: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season, team and pair of team-mates: shared qualifying sessions and
+    who qualified ahead.  A driver's session in a race is the lowest
+    qualifying id with a position."""
+    q = current_qualifying(qualifying, ["qualifyId", "raceId", "driverId", "constructorId",
+                                        "position"])
+    q = (q.where(F.col("driverId").isNotNull() & F.col("position").isNotNull())
+         .groupBy("raceId", "driverId").agg(
+             F.min_by(F.struct("constructorId", "position"), "qualifyId").alias("_q"))
+         .select("raceId", "driverId", F.col("_q.constructorId").alias("constructorId"),
+                 F.col("_q.position").alias("position")))
+    q = with_race(q, races, ["year"])
+    a = q.select("raceId", "constructorId", "year", F.col("driverId").alias("driver_a"),
+                 F.col("position").alias("pos_a"))
+    b = q.select("raceId", "constructorId", F.col("driverId").alias("driver_b"),
+                 F.col("position").alias("pos_b"))
+    pairs = a.join(b, ["raceId", "constructorId"]).where(F.col("driver_a") < F.col("driver_b"))
+    return pairs.groupBy("year", "constructorId", "driver_a", "driver_b").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("pos_a") < F.col("pos_b")).alias("a_ahead"),
+        F.count_if(F.col("pos_b") < F.col("pos_a")).alias("b_ahead"))
+
+
+TEAMMATE_QUALIFYING_BATTLES_SQL = "WITH " + CURRENT_QUALIFYING_CTE + """
+, q AS (
+  SELECT raceId, driverId, arg_min({'c': constructorId, 'p': position}, qualifyId) AS s
+  FROM quali WHERE driverId IS NOT NULL AND position IS NOT NULL GROUP BY raceId, driverId
+), j AS (
+  SELECT q.raceId, q.driverId, q.s.c AS constructorId, q.s.p AS position, ra.year
+  FROM q JOIN races ra ON q.raceId = ra.raceId
+)
+SELECT a.year, a.constructorId, a.driverId AS driver_a, b.driverId AS driver_b,
+       count(*) AS sessions, count(*) FILTER (WHERE a.position < b.position) AS a_ahead,
+       count(*) FILTER (WHERE b.position < a.position) AS b_ahead
+FROM j a JOIN j b ON a.raceId = b.raceId AND a.constructorId = b.constructorId
+WHERE a.driverId < b.driverId
+GROUP BY a.year, a.constructorId, a.driverId, b.driverId"""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import scale_points
+from pitwall.functions.columns import duration_ms, scale_points
 from pitwall.operators.running import running_sum, sequence_number, trailing_mean
 from pitwall.operators.versions import current_results, with_race
 from pitwall.plans.sql_common import CURRENT_RACED_CTE, CURRENT_RESULTS_CTE
@@ -339,3 +339,37 @@ def approx_drivers_per_season(results: DataFrame, races: DataFrame, rsd: float =
     return r.groupBy("year").agg(
         F.approx_count_distinct("driverId", rsd).cast("double").alias("drivers_estimate"),
         F.approx_count_distinct("constructorId", rsd).cast("double").alias("teams_estimate"))
+
+
+def winning_margins(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Winner, runner-up and the winning margin of every race with a winner.
+
+    The margin is the runner-up's gap text (``+12.345`` or ``+1:02.345``) in
+    milliseconds; NULL when the runner-up was lapped, unknown or absent."""
+    cur = raced_results(results, races, ["raceId", "driverId", "position", "positionOrder", "time"])
+    order = F.struct(F.coalesce(F.col("positionOrder"), F.lit(1 << 30)).alias("_o"), F.col("driverId"))
+    winners = (cur.where(F.col("position") == 1).groupBy("raceId", "year")
+               .agg(F.min_by("driverId", order).alias("winner")))
+    second = (cur.where(F.col("position") == 2).groupBy("raceId")
+              .agg(F.min_by(F.struct("driverId", "time"), order).alias("_r")))
+    gap = F.col("_r.time")
+    margin = F.when(gap.startswith("+"), duration_ms(F.expr("substring(_r.time, 2)")))
+    return (winners.join(second, "raceId", "left")
+            .select("raceId", "year", "winner", F.col("_r.driverId").alias("runner_up"),
+                    margin.alias("margin_ms")))
+
+
+def _winning_margins_sql() -> str:
+    from pitwall.plans.race_stats import _duration_sql
+    return "WITH " + CURRENT_RACED_CTE + f"""
+, w AS (SELECT raceId, year, arg_min(driverId, (coalesce(positionOrder, 1073741824), driverId))
+               AS winner FROM raced WHERE position = 1 GROUP BY raceId, year),
+s AS (SELECT raceId, arg_min({{'d': driverId, 't': time}},
+                             (coalesce(positionOrder, 1073741824), driverId)) AS r
+      FROM raced WHERE position = 2 GROUP BY raceId)
+SELECT w.raceId, w.year, w.winner, s.r.d AS runner_up,
+       CASE WHEN starts_with(s.r.t, '+') THEN {_duration_sql('substr(s.r.t, 2)')} END AS margin_ms
+FROM w LEFT JOIN s ON w.raceId = s.raceId"""
+
+
+WINNING_MARGINS_SQL = _winning_margins_sql()
