@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import duration_ms, scale_points
 from pitwall.operators.running import running_sum, sequence_number, trailing_mean
 from pitwall.operators.versions import current_results, with_race
-from pitwall.plans.sql_common import CURRENT_RACED_CTE, CURRENT_RESULTS_CTE
+from pitwall.plans.sql_common import CURRENT_RACED_CTE
 
 # The default points scale for positions 1-10 of a what-if table.
 DEFAULT_SCALE = [25, 18, 15, 12, 10, 8, 6, 4, 2, 1]

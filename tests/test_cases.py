@@ -7,7 +7,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall.operators.tables import Warehouse
 from pitwall.plans import batch, dominance, presentation

@@ -3,7 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from pitwall.operators.tables import Warehouse
 from pitwall.plans import ingest

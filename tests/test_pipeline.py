@@ -4,7 +4,6 @@ import math
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.operators.tables import Warehouse
