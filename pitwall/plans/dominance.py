@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.ranking import global_rank
 from pitwall.plans.sql_common import SCORED_CTE
 
 DRIVER_ERAS = ((2011, 2020), (2001, 2010))
@@ -48,13 +49,10 @@ def dominance_by_era(spark: SparkSession, scored: DataFrame, entity: str,
 
 
 def ranking(scored: DataFrame, entity: str, min_count: int, rank_col: str) -> DataFrame:
-    """:func:`dominance` plus a rank by mean score (ties share a rank).
-
-    The rank runs over the aggregated entities, one row per driver or team
-    that passed the minimum, not over the scored rows."""
+    """:func:`dominance` plus a rank by mean score (ties share a rank),
+    computed across tasks rather than in a single window partition."""
     agg = scored.groupBy(entity).agg(*_measures()).where(F.col("total_races") >= min_count)
-    w = Window.orderBy(F.col("avg_points").desc())
-    return agg.withColumn(rank_col, F.rank().over(w))
+    return global_rank(agg, F.col("avg_points").desc(), rank_col)
 
 
 def top_by_year(scored: DataFrame, entity: str, min_count: int, k: int, rank_col: str) -> DataFrame:

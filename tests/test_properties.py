@@ -84,3 +84,15 @@ def test_components_equal_union_find(spark, edges, extra):
         members.setdefault(find(i), []).append(i)
     want = {i: min(members[find(i)]) for i in ids}
     assert got == want
+
+
+@SETTINGS
+@given(values=st.lists(st.sampled_from([1.0, 2.5, 2.5, 3.0, 7.25, 9.0, None]), min_size=1,
+                       max_size=40), parts=st.integers(1, 6))
+def test_global_rank_equals_window_rank(spark, values, parts):
+    from pitwall.operators.ranking import global_rank
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id INT, x DOUBLE")
+    got = global_rank(df, F.col("x").desc(), "r", partitions=parts)
+    want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("x").desc())))
+    assert sorted(map(tuple, got.select("id", "r").collect())) == \
+        sorted(map(tuple, want.select("id", "r").collect()))
