@@ -233,3 +233,68 @@ def test_resume_after_a_stop_equals_an_uninterrupted_run(spark, data_dir, scratc
         assert _content(wh, specs[name]) == _content(whole, specs[name]), name
     assert batch.resume_after_stop(arch, wh, "archive", drops[-1]) == [
         (d, "done_before") for d in drops]
+
+
+def _without(df, *cols):
+    return _norm(tuple(r) for r in df.drop(*cols).collect())
+
+
+def test_ingested_results_match_direct_rule(spark, data_dir):
+    sf_dir = f"{data_dir}/sf0.01"
+    got = _without(jobs.ingest_results(spark, sf_dir), "ingestion_date", "data_source")
+    want = _duck(sf_dir, """
+        WITH d AS (
+          SELECT * EXCLUDE (rn) FROM (
+            SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId
+                                         ORDER BY resultId) AS rn FROM results) WHERE rn = 1
+        ), l AS (
+          SELECT * EXCLUDE (rn) FROM (
+            SELECT *, row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) AS rn
+            FROM d) WHERE rn = 1
+        )
+        SELECT resultId, raceId, driverId, constructorId, number, grid, position, positionText,
+               positionOrder, points, laps, time, milliseconds, fastestLap, rank, fastestLapTime,
+               fastestLapSpeed, file_date FROM l""")
+    assert got == _norm(want)
+
+
+def test_scored_table_matches_direct_rule(spark, data_dir):
+    from pitwall.plans.sql_common import SCORED_CTE
+    sf_dir = f"{data_dir}/sf0.01"
+    scored = jobs.calculated_race_results(spark, sf_dir)
+    got = _without(scored, "created_date", "updated_date")
+    want = _duck(sf_dir, "WITH " + SCORED_CTE + " SELECT * FROM scored_table")
+    assert got == _norm(want)
+    seen_again = _duck(sf_dir, "WITH " + SCORED_CTE + """
+        SELECT race_id, driver_id FROM scored_src GROUP BY race_id, driver_id
+        HAVING count(DISTINCT file_date) > 1""")
+    updated = {(r.race_id, r.driver_id) for r in scored.where("updated_date IS NOT NULL").collect()}
+    assert updated == {tuple(r) for r in seen_again}
+    assert scored.where("created_date IS NULL").count() == 0
+
+
+def test_lap_partitions_hold_each_race_from_its_latest_drop(spark, data_dir):
+    sf_dir = f"{data_dir}/sf0.01"
+    got = _without(jobs.replace_lap_partitions(spark, sf_dir), "ingestion_date", "data_source")
+    want = _duck(sf_dir, """
+        WITH last AS (SELECT raceId, max(file_date) AS fd FROM lap_times GROUP BY raceId)
+        SELECT l.raceId, l.driverId, l.lap, l.position, l.time, l.milliseconds, l.file_date
+        FROM lap_times l JOIN last ON l.raceId = last.raceId AND l.file_date = last.fd""")
+    assert got == _norm(want)
+
+
+def test_ingested_snapshots_match_direct_rules(spark, data_dir):
+    sf_dir = f"{data_dir}/sf0.01"
+    races = _without(jobs.ingest_races(spark, sf_dir), "ingestion_date")
+    want = _duck(sf_dir, """
+        SELECT raceId, year, round, circuitId, name,
+               CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                    THEN CAST(date AS TIMESTAMP) + CAST(time AS INTERVAL) END
+        FROM races""")
+    assert races == _norm(want)
+    drivers = _without(jobs.ingest_drivers(spark, sf_dir), "ingestion_date", "data_source",
+                       "file_date")
+    want = _duck(sf_dir, """
+        SELECT driverId, driverRef, number, code, name.forename || ' ' || name.surname, dob,
+               nationality FROM drivers""")
+    assert drivers == _norm(want)
