@@ -140,8 +140,41 @@ class Warehouse:
         expr = spec.partition_expr if spec.partition_expr is not None else F.col(spec.partition_by)
         return [r[0] for r in df.select(expr.alias("_p")).distinct().collect()]
 
+    # -- drop manifest -----------------------------------------------------------
+
+    MANIFEST = "manifest"
+
+    def record_drop(self, spec: TableSpec, file_date: str, parts: list) -> None:
+        """Remember which partitions a drop's rows were written to, so later
+        steps for the same drop read only those partitions."""
+        rows = [(spec.zone, spec.name, file_date, None if p is None else str(p)) for p in parts]
+        (self.spark.createDataFrame(rows, "zone STRING, table STRING, file_date STRING, part STRING")
+         .write.mode("append").parquet(f"{self.root}/_control/{self.MANIFEST}"))
+
+    def drop_partitions(self, spec: TableSpec, file_date: str) -> list | None:
+        """Partitions recorded for a drop, or None when none were recorded."""
+        path = f"{self.root}/_control/{self.MANIFEST}"
+        if not path_exists(self.spark, path):
+            return None
+        rows = (self.spark.read.parquet(path)
+                .where((F.col("zone") == spec.zone) & (F.col("table") == spec.name)
+                       & (F.col("file_date") == file_date)).select("part").distinct().collect())
+        if not rows:
+            return None
+        ptype = dict((f.name, f.dataType) for f in spec.storage_schema().fields)[spec.partition_by]
+        cast = int if ptype.typeName() in ("long", "integer") else str
+        return [None if r.part is None else cast(r.part) for r in rows]
+
+    def read_drop(self, spec: TableSpec, file_date: str) -> DataFrame:
+        """A drop's rows: only the partitions recorded for it when known,
+        otherwise every partition, filtered by ``file_date``."""
+        parts = self.drop_partitions(spec, file_date) if spec.partition_by else None
+        df = self.read_partitions(spec, parts) if parts is not None else self.read(spec)
+        return df.where(F.col("file_date") == F.lit(file_date))
+
     def upsert(self, spec: TableSpec, source: DataFrame, null_safe: bool = False,
-               duplicates: str = "fail", parts: list | None = None) -> None:
+               duplicates: str = "fail", parts: list | None = None,
+               drop_date: str | None = None) -> None:
         """Merge ``source`` into the table by ``spec.keys``.
 
         A matched target row takes every source column, unmatched source rows
@@ -152,17 +185,20 @@ class Warehouse:
         rejects them when it already exists in the target; ``"checked"``
         trusts a caller that validated the source already.  Rejection happens
         before anything is written.  ``parts`` may name the partitions the
-        source touches when the caller already knows them."""
+        source touches when the caller already knows them.  With
+        ``drop_date`` the touched partitions are recorded for that drop."""
         keys = list(spec.keys)
         source = source.select(*spec.columns)
+        if spec.partition_by and parts is None and (drop_date or self.exists(spec)):
+            parts = self.touched_partitions(spec, source)
         if not self.exists(spec):
             if duplicates == "fail":
                 check_unique_keys(source, keys, null_safe)
             self.overwrite(spec, source)
+            if drop_date and spec.partition_by:
+                self.record_drop(spec, drop_date, parts)
             return
         if spec.partition_by:
-            if parts is None:
-                parts = self.touched_partitions(spec, source)
             if not parts:
                 return
             target = self.read_partitions(spec, parts)
@@ -175,6 +211,8 @@ class Warehouse:
         merged = merge_all_columns(target, source, keys, null_safe)
         if spec.partition_by:
             self.replace_partitions(spec, merged)
+            if drop_date:
+                self.record_drop(spec, drop_date, parts)
         else:
             self._overwrite_via_stage(spec, merged)
 

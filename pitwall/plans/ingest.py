@@ -151,7 +151,8 @@ def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
     rows = prepare_fact_drops(source, dataset, data_source, drops, spec, clock)
     pending = latest_versions(dataset, rows, spec.keys)
     # NULL non-race key parts match each other, so replaying a drop is idempotent.
-    wh.upsert(spec, pending.select(*spec.columns), null_safe=True, duplicates="checked")
+    wh.upsert(spec, pending.select(*spec.columns), null_safe=True, duplicates="checked",
+              drop_date=drops[0] if len(drops) == 1 else None)
     return read, (wh.count(spec) if report else -1)
 
 

@@ -57,10 +57,10 @@ def refresh_race_results(wh: Warehouse, file_date: str, clock=None) -> None:
     (race_id, driver_name): NULL names never match and are inserted; rows
     sharing a new key are all inserted, rows sharing an existing key fail
     the job before anything is written."""
-    results = wh.read(processed_specs(wh.race_bucket_width)["results"]).where(
-        F.col("file_date") == F.lit(file_date))
+    results = wh.read_drop(processed_specs(wh.race_bucket_width)["results"], file_date)
     src = denormalise_results(results, *_dims(wh), clock=clock)
-    wh.upsert(RACE_RESULTS, src, null_safe=False, duplicates="fail_if_existing")
+    wh.upsert(RACE_RESULTS, src, null_safe=False, duplicates="fail_if_existing",
+              drop_date=file_date)
 
 
 def rebuild_race_results(results_by_drop: DataFrame, races: DataFrame, circuits: DataFrame,
@@ -159,7 +159,9 @@ def refresh_standings(wh: Warehouse, file_date: str, which: str) -> list[int]:
     their race_results rows, and upsert them by the whole group key (NULLs
     match NULLs).  Other seasons are neither read nor rewritten."""
     rr = wh.read(RACE_RESULTS)
-    seasons = [r.race_year for r in affected_seasons(rr, file_date).collect()]
+    seasons = wh.drop_partitions(RACE_RESULTS, file_date)
+    if seasons is None:
+        seasons = [r.race_year for r in affected_seasons(rr, file_date).collect()]
     if not seasons:
         return []
     scope = rr.where(F.col("race_year").isin(seasons))
@@ -196,7 +198,7 @@ def refresh_scored(wh: Warehouse, file_date: str, clock=None) -> None:
     rest; a new key is inserted with created_date and no updated_date.  The
     table accumulates across drops; nothing is removed."""
     specs = processed_specs(wh.race_bucket_width)
-    results = wh.read(specs["results"]).where(F.col("file_date") == F.lit(file_date))
+    results = wh.read_drop(specs["results"], file_date)
     src = scored_source(results, wh.read(specs["races"]), wh.read(specs["drivers"]),
                         wh.read(specs["constructors"])).drop("file_date")
     now = _clock(clock)

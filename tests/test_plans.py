@@ -54,3 +54,18 @@ def test_drop_filter_and_partition_pruning_reach_the_scan(spark, data_dir, scrat
     spec = processed_specs()["lap_times"]
     plan = _plan(wh.read_partitions(spec, [1]))
     assert "PartitionFilters: [isnotnull(race_bucket" in plan and "race_bucket" in plan
+
+
+def test_per_drop_reads_only_the_drops_partitions(spark, data_dir, scratch):
+    arch = RawArchive(spark, f"{data_dir}/sf0.01")
+    drops = arch.list_drop_dates()
+    wh = Warehouse(spark, scratch)
+    ingest.catch_up_facts(arch, wh, "results", "test", drops[:-1], report=False)
+    ingest.ingest_fact(arch, wh, "results", "test", drops[-1], report=False)
+    spec = processed_specs()["results"]
+    parts = wh.drop_partitions(spec, drops[-1])
+    assert parts and len(parts) < len({r[0] for r in wh.read(spec).selectExpr(
+        "floor(race_id / 100)").distinct().collect()}) + 1
+    plan = _plan(wh.read_drop(spec, drops[-1]))
+    assert "PartitionFilters: [race_bucket" in plan or "PartitionFilters: [isnotnull(race_bucket" in plan
+    assert "EqualTo(file_date," in plan
