@@ -243,8 +243,9 @@ class Warehouse:
     def _overwrite_via_stage(self, spec: TableSpec, merged: DataFrame) -> None:
         """An unpartitioned table cannot be overwritten while it is being read,
         so the merged rows are first written to a staging copy."""
-        stage = f"{self.root}/_staging/{spec.zone}_{spec.name}"
-        merged.write.mode("overwrite").parquet(stage)
+        import uuid
+        stage = f"{self.root}/_staging/{spec.zone}_{spec.name}_{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(stage)
         staged = self.spark.read.schema(spec.schema).parquet(stage)
         self.overwrite(spec, staged)
 
