@@ -1,8 +1,10 @@
 """Partitioned Parquet tables with overwrite, partition replacement and merges.
 
-Parquet has no MERGE, so an upsert is expressed with joins and written back
-with dynamic partition overwrite: only the partitions the source touches are
-read, merged and replaced; every other partition keeps its files.  Writes go
+Parquet has no MERGE, so an upsert is one full outer join on the key, written
+back with dynamic partition overwrite: only the partitions the source touches
+are read, merged and replaced; every other partition keeps its files.  The
+partitions a drop touched are recorded, so later steps for that drop read
+only those.  Writes go
 through a ``rebalance`` hint on the partition column, so adaptive execution
 splits a hot partition across tasks and packs small ones together.
 
