@@ -298,3 +298,20 @@ def test_ingested_snapshots_match_direct_rules(spark, data_dir):
         SELECT driverId, driverRef, number, code, name.forename || ' ' || name.surname, dob,
                nationality FROM drivers""")
     assert drivers == _norm(want)
+
+
+def test_live_positions_stream_restarts_without_double_counting(spark, data_dir, scratch):
+    from pitwall.streaming import jobs as sj
+    arch = RawArchive(spark, f"{data_dir}/sf0.001")
+    drops = sorted(r.file_date for r in arch.table("lap_times").select("file_date").distinct().collect())
+    wh = Warehouse(spark, scratch)
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    q = sj.start_live_positions(spark, landing, wh, ckpt)
+    sj.run_feed(q, arch, "lap_times", landing, drops[:2])
+    q.stop()
+    q = sj.start_live_positions(spark, landing, wh, ckpt)
+    sj.run_feed(q, arch, "lap_times", landing, drops[1:])
+    q.stop()
+    got = wh.read(sj.LIVE_POSITIONS)
+    want = _duck(f"{data_dir}/sf0.001", sj.LIVE_RACE_POSITIONS_SQL)
+    assert _norm(tuple(r) for r in got.collect()) == _norm(want)
