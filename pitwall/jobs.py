@@ -509,13 +509,12 @@ def stream_pit_stop_counts(spark, archive_dir):
     """Pit stops per race from a checkpointed stream over the landed drops."""
     from pitwall.streaming import jobs as sj
     arch, wh = _setup(spark, archive_dir, "stream-pit-stops")
-    q = sj.start_pit_stop_ledger(spark, f"{wh.root}/landing", f"{wh.root}/ledger",
-                                 f"{wh.root}/checkpoint")
+    q = sj.start_pit_stop_counts(spark, f"{wh.root}/landing", wh, f"{wh.root}/checkpoint")
     try:
         sj.run_feed(q, arch, "pit_stops", f"{wh.root}/landing", _fact_drops(arch, "pit_stops"))
     finally:
         q.stop()
-    return sj.pit_stop_counts(spark.read.parquet(f"{wh.root}/ledger"))
+    return wh.read(sj.PIT_STOP_COUNTS)
 
 
 def live_race_positions(spark, archive_dir):

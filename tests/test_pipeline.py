@@ -156,14 +156,15 @@ def test_pit_stop_stream_restart_counts_once(spark, data_dir, scratch):
     from pitwall.streaming import jobs as sj
     arch = RawArchive(spark, f"{data_dir}/sf0.001")
     drops = sorted(r.file_date for r in arch.table("pit_stops").select("file_date").distinct().collect())
-    landing, ledger, ckpt = f"{scratch}/landing", f"{scratch}/ledger", f"{scratch}/ckpt"
-    q = sj.start_pit_stop_ledger(spark, landing, ledger, ckpt)
+    wh = Warehouse(spark, scratch)
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    q = sj.start_pit_stop_counts(spark, landing, wh, ckpt)
     sj.run_feed(q, arch, "pit_stops", landing, drops[:2])
     q.stop()
-    q = sj.start_pit_stop_ledger(spark, landing, ledger, ckpt)
+    q = sj.start_pit_stop_counts(spark, landing, wh, ckpt)
     sj.run_feed(q, arch, "pit_stops", landing, drops[1:])
     q.stop()
-    got = sj.pit_stop_counts(spark.read.parquet(ledger))
+    got = wh.read(sj.PIT_STOP_COUNTS)
     want = _duck(f"{data_dir}/sf0.001", sj.STREAM_PIT_STOP_COUNTS_SQL)
     assert _norm(tuple(r) for r in got.collect()) == _norm(want)
 
