@@ -56,10 +56,12 @@ def ingest_races(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def ingest_constructors(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Processed constructors after loading the latest drop's snapshot."""
     return _snapshot_job(spark, archive_dir, "constructors")
 
 
 def ingest_drivers(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Processed drivers (display name flattened) after loading the latest snapshot."""
     return _snapshot_job(spark, archive_dir, "drivers")
 
 
@@ -74,18 +76,22 @@ def _fact_job(spark, archive_dir, dataset):
 
 
 def ingest_results(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Processed results after every drop: one row per race and driver per drop, upserted by result id and race."""
     return _fact_job(spark, archive_dir, "results")
 
 
 def ingest_pit_stops(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Processed pit stops after every drop, upserted by race, driver and stop."""
     return _fact_job(spark, archive_dir, "pit_stops")
 
 
 def ingest_lap_times(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Processed lap times after every drop, upserted by race, driver and lap."""
     return _fact_job(spark, archive_dir, "lap_times")
 
 
 def ingest_qualifying(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Processed qualifying after every drop, upserted by qualifying id and race."""
     return _fact_job(spark, archive_dir, "qualifying")
 
 
@@ -126,12 +132,14 @@ def _through_last_drop(spark, archive_dir, label, steps, tables):
 
 
 def race_results(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Presentation race results after every drop, upserted by race and driver name."""
     wh, _ = _through_last_drop(spark, archive_dir, "race-results",
                                [presentation.refresh_race_results], ["race_results"])
     return wh.read(PRESENTATION["race_results"])
 
 
 def driver_standings(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Season driver standings after every drop; each drop re-ranks the seasons it touched."""
     wh, _ = _through_last_drop(spark, archive_dir, "driver-standings", [
         presentation.refresh_race_results,
         lambda w, d: presentation.refresh_standings(w, d, "driver")], ["driver_standings"])
@@ -139,6 +147,7 @@ def driver_standings(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def constructor_standings(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Season team standings after every drop; each drop re-ranks the seasons it touched."""
     wh, _ = _through_last_drop(spark, archive_dir, "constructor-standings", [
         presentation.refresh_race_results,
         lambda w, d: presentation.refresh_standings(w, d, "constructor")],
@@ -147,12 +156,14 @@ def constructor_standings(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def affected_seasons(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Seasons the latest drop touched: the scope of its standings refresh."""
     wh, last = _through_last_drop(spark, archive_dir, "affected-seasons",
                                   [presentation.refresh_race_results], ["race_results"])
     return presentation.affected_seasons(wh.read(PRESENTATION["race_results"]), last)
 
 
 def calculated_race_results(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The scored table (top ten scored 10 to 1) after every drop, with audit dates."""
     wh, _ = _through_last_drop(spark, archive_dir, "scored", [presentation.refresh_scored],
                                ["calculated_race_results"])
     return wh.read(PRESENTATION["calculated_race_results"])
@@ -184,127 +195,154 @@ def _tables(spark: SparkSession, archive_dir: str) -> dict[str, DataFrame]:
 
 
 def fastest_laps(spark, archive_dir):
+    """Fastest lap of every race: who, on which lap, how fast."""
     return race_stats.fastest_laps(_tables(spark, archive_dir)["lap_times"])
 
 
 def driver_race_pace(spark, archive_dir):
+    """Laps timed, best, mean and total lap time per race and driver."""
     return race_stats.driver_race_pace(_tables(spark, archive_dir)["lap_times"])
 
 
 def pit_stop_summary(spark, archive_dir):
+    """Stops, total, fastest and longest stop time per race and driver."""
     return race_stats.pit_stop_summary(_tables(spark, archive_dir)["pit_stops"])
 
 
 def fastest_pit_stops_by_team(spark, archive_dir):
+    """Fastest pit stop of each team in each season, with race and driver."""
     t = _tables(spark, archive_dir)
     return race_stats.fastest_pit_stops_by_team(t["pit_stops"], t["results"], t["races"])
 
 
 def positions_gained(spark, archive_dir):
+    """Places gained from grid to finish by classified cars that started on the grid."""
     return race_stats.positions_gained(_tables(spark, archive_dir)["results"])
 
 
 def qualifying_summary(spark, archive_dir):
+    """Qualifying sessions, poles and final-session appearances per season and driver."""
     t = _tables(spark, archive_dir)
     return race_stats.qualifying_summary(t["qualifying"], t["races"])
 
 
 def laps_led(spark, archive_dir):
+    """Laps led per race and driver, with the first lap led."""
     return race_stats.laps_led(_tables(spark, archive_dir)["lap_times"])
 
 
 def lap_position_changes(spark, archive_dir):
+    """Places gained and lost on track, lap by lap, per race and driver."""
     return race_stats.lap_position_changes(_tables(spark, archive_dir)["lap_times"])
 
 
 def gap_to_leader(spark, archive_dir):
+    """Running race time at every lap and the gap to the fastest running time."""
     return race_stats.gap_to_leader(_tables(spark, archive_dir)["lap_times"])
 
 
 def teammate_head_to_head(spark, archive_dir):
+    """Who finished ahead between each pair of team-mates, per season and team."""
     t = _tables(spark, archive_dir)
     return race_stats.teammate_head_to_head(t["results"], t["races"])
 
 
 def circuit_lap_records(spark, archive_dir):
+    """Fastest race lap ever timed at each circuit."""
     t = _tables(spark, archive_dir)
     return race_stats.circuit_lap_records(t["lap_times"], t["races"])
 
 
 def grid_vs_qualifying(spark, archive_dir):
+    """Qualifying position against the starting grid (penalties, pit-lane starts)."""
     t = _tables(spark, archive_dir)
     return race_stats.grid_vs_qualifying(t["results"], t["qualifying"], t["races"])
 
 
 def slow_lap_flags(spark, archive_dir):
+    """Laps far slower than the driver's median lap in that race."""
     return race_stats.slow_lap_flags(_tables(spark, archive_dir)["lap_times"])
 
 
 def approx_lap_quantiles(spark, archive_dir):
+    """Approximate median and 90th-percentile lap time per race."""
     return race_stats.approx_lap_quantiles(_tables(spark, archive_dir)["lap_times"])
 
 
 def championship_progression(spark, archive_dir):
+    """Each driver's running points total through every season."""
     t = _tables(spark, archive_dir)
     return season_stats.championship_progression(t["results"], t["races"])
 
 
 def constructor_progression(spark, archive_dir):
+    """Each team's running points total through every season."""
     t = _tables(spark, archive_dir)
     return season_stats.constructor_progression(t["results"], t["races"])
 
 
 def circuit_winners(spark, archive_dir):
+    """Races held, distinct winners and the most successful driver per circuit."""
     t = _tables(spark, archive_dir)
     return season_stats.circuit_winners(t["results"], t["races"])
 
 
 def driver_career_stats(spark, archive_dir):
+    """Career starts, wins, podiums, points and seasons per driver."""
     t = _tables(spark, archive_dir)
     return season_stats.driver_career_stats(t["results"], t["races"])
 
 
 def nationality_summary(spark, archive_dir):
+    """Drivers, starts, wins and points per season and driver nationality."""
     t = _tables(spark, archive_dir)
     return season_stats.nationality_summary(t["results"], t["races"], t["drivers"])
 
 
 def pole_conversion(spark, archive_dir):
+    """How often the pole sitter won, per circuit."""
     t = _tables(spark, archive_dir)
     return season_stats.pole_conversion(t["results"], t["races"])
 
 
 def retirement_rates(spark, archive_dir):
+    """Starts, classified finishes and retirements per season and team."""
     t = _tables(spark, archive_dir)
     return season_stats.retirement_rates(t["results"], t["races"])
 
 
 def rescored_standings(spark, archive_dir):
+    """What-if season standings under one points scale for every season."""
     t = _tables(spark, archive_dir)
     return season_stats.rescored_standings(t["results"], t["races"])
 
 
 def season_summary(spark, archive_dir):
+    """Races, starters, winners and the points champion of every season."""
     t = _tables(spark, archive_dir)
     return season_stats.season_summary(t["results"], t["races"])
 
 
 def win_streaks(spark, archive_dir):
+    """Longest run of consecutive wins of every winning driver."""
     t = _tables(spark, archive_dir)
     return season_stats.win_streaks(t["results"], t["races"])
 
 
 def driver_team_stints(spark, archive_dir):
+    """Career stints: maximal runs of consecutive starts with one team."""
     t = _tables(spark, archive_dir)
     return season_stats.driver_team_stints(t["results"], t["races"])
 
 
 def rolling_form(spark, archive_dir):
+    """Mean points over each start and the previous nine, per driver."""
     t = _tables(spark, archive_dir)
     return season_stats.rolling_form(t["results"], t["races"])
 
 
 def approx_drivers_per_season(spark, archive_dir):
+    """Estimated distinct drivers and teams per season (HyperLogLog)."""
     t = _tables(spark, archive_dir)
     return season_stats.approx_drivers_per_season(t["results"], t["races"])
 
@@ -312,30 +350,37 @@ def approx_drivers_per_season(spark, archive_dir):
 # -- audits ---------------------------------------------------------------------------
 
 def drop_row_counts(spark, archive_dir):
+    """Raw fact rows and races per table and drop date."""
     return audits.drop_row_counts(_tables(spark, archive_dir))
 
 
 def replayed_rows(spark, archive_dir):
+    """Exact repeated rows per raw table."""
     return audits.replayed_rows(_tables(spark, archive_dir))
 
 
 def orphan_references(spark, archive_dir):
+    """Id references that match no row of the referenced table."""
     return audits.orphan_references(_tables(spark, archive_dir))
 
 
 def race_time_check(spark, archive_dir):
+    """Races whose start time is missing or malformed."""
     return audits.race_time_check(_tables(spark, archive_dir)["races"])
 
 
 def result_corrections(spark, archive_dir):
+    """Result ids re-sent in later drops, and whether the outcome changed."""
     return audits.result_corrections(_tables(spark, archive_dir)["results"])
 
 
 def result_key_conflicts(spark, archive_dir):
+    """Race-and-driver pairs carrying more than one result id."""
     return audits.result_key_conflicts(_tables(spark, archive_dir)["results"])
 
 
 def late_arrivals(spark, archive_dir):
+    """Fact rows that arrived after the first drop following their race."""
     t = _tables(spark, archive_dir)
     return audits.late_arrivals(t, t["races"])
 
@@ -369,42 +414,51 @@ def scored_table(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def dominant_drivers(spark, archive_dir):
+    """All-time driver dominance: scored finishes, total and mean score (at least 50)."""
     return dominance.dominance(scored_table(spark, archive_dir), "driver_name", 50)
 
 
 def dominant_teams(spark, archive_dir):
+    """All-time team dominance: scored finishes, total and mean score (at least 100)."""
     return dominance.dominance(scored_table(spark, archive_dir), "team_name", 100)
 
 
 def dominant_drivers_era(spark, archive_dir):
+    """Driver dominance inside each era, the minimum applied within the era."""
     return dominance.dominance_by_era(spark, scored_table(spark, archive_dir), "driver_name",
                                       dominance.DRIVER_ERAS, 50)
 
 
 def dominant_teams_era(spark, archive_dir):
+    """Team dominance inside each era, the minimum applied within the era."""
     return dominance.dominance_by_era(spark, scored_table(spark, archive_dir), "team_name",
                                       dominance.TEAM_ERAS, 100)
 
 
 def driver_ranking(spark, archive_dir):
+    """Drivers with at least 50 scored finishes ranked by mean score."""
     return dominance.ranking(scored_table(spark, archive_dir), "driver_name", 50, "driver_rank")
 
 
 def team_ranking(spark, archive_dir):
+    """Teams with at least 100 scored finishes ranked by mean score."""
     return dominance.ranking(scored_table(spark, archive_dir), "team_name", 100, "team_rank")
 
 
 def top_drivers_by_year(spark, archive_dir):
+    """Yearly measures of the all-time top ten drivers (ties at ten kept)."""
     return dominance.top_by_year(scored_table(spark, archive_dir), "driver_name", 50, 10,
                                  "driver_rank")
 
 
 def top_teams_by_year(spark, archive_dir):
+    """Yearly measures of the all-time top five teams (ties at five kept)."""
     return dominance.top_by_year(scored_table(spark, archive_dir), "team_name", 100, 5,
                                  "team_rank")
 
 
 def scored_row_count(spark, archive_dir):
+    """Rows of the scored table after every drop."""
     return dominance.scored_row_count(scored_table(spark, archive_dir))
 
 
@@ -545,12 +599,14 @@ def stream_standings_refresh(spark, archive_dir):
 # -- communities, ratings, clinches ---------------------------------------------------------
 
 def teammate_components(spark, archive_dir):
+    """Communities of drivers linked by sharing a team in a race."""
     from pitwall.plans import ratings
     shared_dir_for(spark)
     return ratings.teammate_components(_tables(spark, archive_dir)["results"])
 
 
 def driver_elo_ratings(spark, archive_dir):
+    """Elo ratings from replaying every race in date order."""
     from pitwall.plans import ratings
     t = _tables(spark, archive_dir)
     shared_dir_for(spark)
@@ -558,41 +614,49 @@ def driver_elo_ratings(spark, archive_dir):
 
 
 def title_clinch_round(spark, archive_dir):
+    """The race after which each season's champion could no longer be caught."""
     from pitwall.plans import ratings
     t = _tables(spark, archive_dir)
     return ratings.title_clinch_round(t["results"], t["races"])
 
 
 def shared_dir_for(spark):
+    """Make the session's shared folder the checkpoint folder (for lineage cuts)."""
     from pitwall.session import shared_dir
     return shared_dir(spark)
 
 
 def finish_position_model(spark, archive_dir):
+    """Finishing order predicted for held-out seasons, with the error."""
     from pitwall.plans import models
     t = _tables(spark, archive_dir)
     return models.finish_position_model(t["results"], t["qualifying"], t["races"])
 
 
 def retirement_risk_model(spark, archive_dir):
+    """Retirement probability of every start from prior retirement rates."""
     from pitwall.plans import models
     t = _tables(spark, archive_dir)
     return models.retirement_risk_model(t["results"], t["races"])
 
 
 def qualifying_gap_to_pole(spark, archive_dir):
+    """Best qualifying time per race and driver, and the gap to the best."""
     return race_stats.qualifying_gap_to_pole(_tables(spark, archive_dir)["qualifying"])
 
 
 def pit_stop_duration_check(spark, archive_dir):
+    """Pit stops whose duration text disagrees with their milliseconds."""
     return audits.pit_stop_duration_check(_tables(spark, archive_dir)["pit_stops"])
 
 
 def winning_margins(spark, archive_dir):
+    """Winner, runner-up and winning margin of every race."""
     t = _tables(spark, archive_dir)
     return season_stats.winning_margins(t["results"], t["races"])
 
 
 def teammate_qualifying_battles(spark, archive_dir):
+    """Who qualified ahead between each pair of team-mates, per season and team."""
     t = _tables(spark, archive_dir)
     return race_stats.teammate_qualifying_battles(t["qualifying"], t["races"])
