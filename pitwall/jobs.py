@@ -76,7 +76,8 @@ def _fact_job(spark, archive_dir, dataset):
 
 
 def ingest_results(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Processed results after every drop: one row per race and driver per drop, upserted by result id and race."""
+    """Processed results after every drop: one row per race and driver per drop,
+    upserted by result id and race."""
     return _fact_job(spark, archive_dir, "results")
 
 
