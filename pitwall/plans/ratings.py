@@ -73,37 +73,51 @@ def _elo_season(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def driver_elo_ratings(spark: SparkSession, results: DataFrame, races: DataFrame,
-                       work_dir: str | None = None) -> DataFrame:
+                       work_dir: str | None = None, races_per_step: int | None = None) -> DataFrame:
     """Elo ratings from replaying every race in date order.
 
-    Ratings carry from season to season, so seasons run one after another;
-    within a season the races of that season run in one task, and only the
-    small ratings table (one row per driver) is carried between seasons,
-    checkpointed to cut lineage.  The current results are computed once and
-    written under ``work_dir`` (default: the shared checkpoint folder)
-    partitioned by season, so each season's pass reads only its directory."""
+    Exact Elo is a sequential recurrence: each race uses the ratings left by
+    the one before.  The replay therefore runs as a sequence of steps, by
+    default one season each (``races_per_step`` cuts seasons into smaller
+    steps, trading task memory for more steps).  A step's races run in one
+    task; between steps only the ratings table (one row per driver) is
+    carried, checkpointed to cut lineage.  The current results are computed
+    once and written under ``work_dir`` (default: the shared checkpoint
+    folder) partitioned by step, so each step reads only its directory."""
     import uuid
 
+    from pyspark.sql import Window
+
     from pitwall.session import shared_dir
     cur = with_race(current_results(results, ["raceId", "driverId", "positionOrder"]),
                     races, ["year", "date"])
     cur = cur.withColumn("_undated", F.col("date").isNull()).withColumn(
         "_season", F.coalesce(F.year("date"), F.lit(1 << 30)))
+    if races_per_step:
+        # Race order within each season, from the distinct races only.
+        order = Window.partitionBy("_season").orderBy(F.col("date").asc_nulls_last(), "raceId")
+        steps = (cur.select("raceId", "_season", "date").distinct()
+                 .withColumn("_i", F.row_number().over(order) - 1)
+                 .select("raceId", (F.col("_season").cast("bigint") * 1_000_000
+                                    + F.floor(F.col("_i") / races_per_step)).alias("_step")))
+        cur = cur.join(steps, "raceId")
+    else:
+        cur = cur.withColumn("_step", F.col("_season").cast("bigint"))
     staged = f"{work_dir or shared_dir(spark)}/elo-input-{uuid.uuid4().hex[:12]}"
-    cur.hint("rebalance", "_season").write.partitionBy("_season").parquet(staged)
+    cur.hint("rebalance", "_step").write.partitionBy("_step").parquet(staged)
     cur = spark.read.parquet(staged)
-    seasons = sorted(r._season for r in cur.select("_season").distinct().collect())
+    step_ids = sorted(r._step for r in cur.select("_step").distinct().collect())
     ratings = spark.createDataFrame([], ELO_OUT)
-    for season in seasons:
-        part = cur.where(F.col("_season") == season)
+    for step in step_ids:
+        part = cur.where(F.col("_step") == step)
         carried = ratings.select("driverId", F.col("rating").alias("rating_in"))
         inp = (part.join(carried, "driverId", "left")
                .withColumn("rating_in", F.coalesce("rating_in", F.lit(ELO_START)))
                .select("raceId", "driverId", "positionOrder", "date", "_undated", "rating_in",
-                       "_season"))
-        season_out = inp.groupBy("_season").applyInPandas(_elo_season, ELO_OUT)
+                       "_step"))
+        step_out = inp.groupBy("_step").applyInPandas(_elo_season, ELO_OUT)
         old = ratings.withColumn("_new", F.lit(False))
-        merged = (old.unionByName(season_out.withColumn("_new", F.lit(True)))
+        merged = (old.unionByName(step_out.withColumn("_new", F.lit(True)))
                   .groupBy("driverId").agg(F.max_by("rating", "_new").alias("rating"),
                                            F.sum("races").cast("bigint").alias("races")))
         ratings = merged.checkpoint(eager=True)

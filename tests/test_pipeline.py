@@ -316,3 +316,15 @@ def test_live_positions_stream_restarts_without_double_counting(spark, data_dir,
     got = wh.read(sj.LIVE_POSITIONS)
     want = _duck(f"{data_dir}/sf0.001", sj.LIVE_RACE_POSITIONS_SQL)
     assert _norm(tuple(r) for r in got.collect()) == _norm(want)
+
+
+def test_elo_in_smaller_steps_equals_whole_seasons(spark, data_dir):
+    from pitwall.plans import ratings
+    from pitwall.sources.archive import RawArchive as Archive
+    arch = Archive(spark, f"{data_dir}/sf0.001")
+    whole = ratings.driver_elo_ratings(spark, arch.table("results"), arch.table("races"))
+    steps = ratings.driver_elo_ratings(spark, arch.table("results"), arch.table("races"),
+                                       races_per_step=2)
+    a = {r.driverId: (round(r.rating, 9), r.races) for r in whole.collect()}
+    b = {r.driverId: (round(r.rating, 9), r.races) for r in steps.collect()}
+    assert a == b
