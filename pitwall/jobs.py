@@ -661,3 +661,14 @@ def teammate_qualifying_battles(spark, archive_dir):
     """Who qualified ahead between each pair of team-mates, per season and team."""
     t = _tables(spark, archive_dir)
     return race_stats.teammate_qualifying_battles(t["qualifying"], t["races"])
+
+
+def results_preview(spark, archive_dir):
+    """The first four raw results rows in result-id order: a quick look at a load."""
+    return audits.preview(_tables(spark, archive_dir)["results"], 4,
+                          ["resultId", "file_date", "raceId", "driverId"])
+
+
+RESULTS_PREVIEW_SQL = """
+SELECT * FROM results ORDER BY resultId NULLS FIRST, file_date NULLS FIRST,
+                               raceId NULLS FIRST, driverId NULLS FIRST LIMIT 4"""
