@@ -672,3 +672,8 @@ def results_preview(spark, archive_dir):
 RESULTS_PREVIEW_SQL = """
 SELECT * FROM results ORDER BY resultId NULLS FIRST, file_date NULLS FIRST,
                                raceId NULLS FIRST, driverId NULLS FIRST LIMIT 4"""
+
+
+def dominant_drivers_by_decade(spark, archive_dir):
+    """Driver dominance inside each decade, with at least 25 scored finishes in it."""
+    return dominance.dominance_by_decade(scored_table(spark, archive_dir), "driver_name", 25)

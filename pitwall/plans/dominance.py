@@ -115,3 +115,22 @@ TEAM_RANKING_SQL = _rank_sql("team_name", 100, "team_rank")
 TOP_DRIVERS_BY_YEAR_SQL = _top_sql("driver_name", 50, 10)
 TOP_TEAMS_BY_YEAR_SQL = _top_sql("team_name", 100, 5)
 SCORED_ROW_COUNT_SQL = "WITH " + SCORED_CTE + " SELECT count(*) AS rows FROM scored_table"
+
+
+def dominance_by_decade(scored: DataFrame, entity: str, min_count: int) -> DataFrame:
+    """:func:`dominance` inside each calendar decade (1980-1989, ...), the
+    minimum applied within the decade: how dominance shifts over time."""
+    start = (F.floor(F.col("race_year") / 10) * 10).cast("int")
+    return (scored.withColumn("decade_start", start)
+            .groupBy("decade_start", entity).agg(*_measures())
+            .where(F.col("total_races") >= min_count)
+            .select("decade_start", (F.col("decade_start") + 9).alias("decade_end"), entity,
+                    "total_races", "total_points", "avg_points"))
+
+
+DOMINANT_DRIVERS_BY_DECADE_SQL = "WITH " + SCORED_CTE + """
+SELECT CAST(floor(race_year / 10) * 10 AS INTEGER) AS decade_start,
+       CAST(floor(race_year / 10) * 10 + 9 AS INTEGER) AS decade_end, driver_name,
+       count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM scored_table GROUP BY 1, 2, driver_name HAVING count(*) >= 25"""
