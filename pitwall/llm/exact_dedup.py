@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 from pitwall.llm.frames import fresh_name, save, settings, text_bytes, with_row_locator
 from pitwall.session import new_run_dir
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without it each of many small stores reserves megabytes of disk for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 FILES_PER_BATCH = 1000
 
 
@@ -57,7 +61,7 @@ def stream_groups(seen: DataFrame, work: str) -> DataFrame:
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{work}/groups/batch={batch}")
 
-    with settings(spark, spark__sql__streaming__stateStore__providerClass=STATE_STORE):
+    with settings(spark, STATE_STORE):
         query = (groups.writeStream.outputMode("update").option("checkpointLocation", f"{work}/state")
                  .trigger(availableNow=True).foreachBatch(write).start())
         query.awaitTermination()

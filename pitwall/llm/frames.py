@@ -64,11 +64,10 @@ def with_row_locator(docs: DataFrame, file: str, row: str) -> DataFrame:
 
 
 @contextmanager
-def settings(spark: SparkSession, **values: str):
-    """Session settings for the time of a block; keys have ``__`` for a dot."""
-    keys = {k.replace("__", "."): v for k, v in values.items()}
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k, v in keys.items():
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for the time of a block."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
         spark.conf.set(k, v)
     try:
         yield
