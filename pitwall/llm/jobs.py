@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import exact_dedup, packing, sharding, token_counts
+from pitwall.llm import exact_dedup, near_dedup, packing, quality, sharding, suffix_dedup, token_counts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -42,3 +42,31 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the copy that stays, the number of copies, and the digest of its text."""
     return (exact_dedup.find_copies(documents(spark, folder))
             .select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")))
+
+
+def is_held_out(doc_id: str = "doc_id") -> Column:
+    """The third of all documents whose labels no model may learn from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def quality_model(docs: DataFrame, folder: str) -> quality.Network:
+    """A quality model from the labels that aren't held out."""
+    labels = docs.sparkSession.read.parquet(f"{folder}/labels.parquet").where(~is_held_out())
+    return quality.train_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good, by a model that has seen two thirds of the labels."""
+    docs = documents(spark, folder)
+    return (quality.with_quality(docs.select("doc_id", "text"), quality_model(docs, folder))
+            .select("doc_id", F.coalesce(is_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere too."""
+    return suffix_dedup.repeat_report(documents(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one that stays of each."""
+    return near_dedup.find_near_copies(documents(spark, folder), words=2)
