@@ -7,9 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import exact_dedup, near_dedup, packing, quality, sharding, suffix_dedup, token_counts
+from pitwall.llm import (
+    exact_dedup,
+    fingerprints,
+    near_dedup,
+    packing,
+    piece_sampling,
+    pseudo_likelihood,
+    quality,
+    sharding,
+    suffix_dedup,
+    token_counts,
+)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -70,3 +82,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, and the one that stays of each."""
     return near_dedup.find_near_copies(documents(spark, folder), words=2)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited ones, with their likeness."""
+    return fingerprints.fingerprint_edits(documents(spark, folder))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the same text."""
+    return piece_sampling.sample_pieces(documents(spark, folder), tokenizer_file(PIECE_MODEL))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model trained on all of them."""
+    docs = documents(spark, folder)
+    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))

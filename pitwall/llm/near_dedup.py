@@ -49,10 +49,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def signature_keys(signatures: np.ndarray) -> np.ndarray:
-    """For each signature and chunk, one key for each symbol that may differ: the hash of the others."""
+    """For each signature and chunk, one key for each symbol that may differ: the hash of the others. The last seven bits say
+    which of the signature's keys it is."""
     terms = signatures.astype(np.uint64).reshape(-1, BANDS, SYMBOLS) * KEY_FACTORS
     keys = terms.sum(axis=2, keepdims=True, dtype=np.uint64) - terms + KEY_TERMS
-    return mix(keys).reshape(len(signatures), -1).view(np.int64)
+    keys = mix(keys).reshape(len(signatures), -1)
+    return (keys & ~np.uint64(127) | np.arange(keys.shape[1], dtype=np.uint64)).view(np.int64)
 
 
 def sign(docs: DataFrame, words: int) -> DataFrame:
@@ -73,18 +75,17 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
 
 
 def keyed(nodes: DataFrame) -> DataFrame:
-    """(key, place, node, size) for every key of every node; ``place`` says which of a signature's keys it is."""
+    """(key, node) for every key of every node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 keys = signature_keys(np.frombuffer(b"".join(x.as_py() for x in part.column("signature")), "<u2").reshape(len(part), -1))
-                node, size = (np.repeat(part.column(c).to_numpy(), keys.shape[1]) for c in ("node", "size"))
-                place = np.tile(np.arange(keys.shape[1], dtype=np.int32), len(part))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.ravel(), place, node, size)], names=["key", "place", "node", "size"])
+                node = np.repeat(part.column("node").to_numpy(), keys.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(node)], names=["key", "node"])
 
-    return nodes.select("node", "size", "signature").mapInArrow(run, "key long, place int, node long, size long")
+    return nodes.select("node", "signature").mapInArrow(run, "key long, node long")
 
 
 def first_common_place(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -102,7 +103,7 @@ def joining_links(block: pa.Table, percent: int) -> list[tuple[int, int]]:
     signatures = np.frombuffer(b"".join(x.as_py() for x in block["signature"]), "<u2").reshape(len(block), -1)
     sets = [np.frombuffer(x.as_py(), "<u4") for x in block["shingles"]]
     node, component, part = (block[c].to_numpy() for c in ("node", "component", "part"))
-    sizes, place = np.array([len(x) for x in sets]), block["place"][0].as_py()
+    sizes, place = np.array([len(x) for x in sets]), block["key"][0].as_py() & 127
     halves = [np.flatnonzero(part == p) for p in np.unique(part)]
     pairs = []
     for i in halves[0]:
@@ -130,8 +131,8 @@ def joining_links(block: pa.Table, percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def compare_apart(members: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between nodes that share a key and lie in different components. ``members``: key, place, node, size and component."""
+def compare_apart(members: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between nodes that share a key and lie in different components. ``members``: key, node and component."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,17 +144,17 @@ def compare_apart(members: DataFrame, nodes: DataFrame, docs: DataFrame, words:
         a, b = zip(*links, strict=True) if (links := joining_links(block, percent)) else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "signature")
-    texts = save(docs.join(wanted, F.col("doc_id") == F.col("node")).select("node", "signature", "text")
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    found = save(texts.join(wanted.select("node", "signature"), "node").select("node", "signature", "text")
                  .mapInArrow(sets, "node long, signature binary, shingles binary"), "sets")
-    blocks = members.groupBy("key").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_NODES), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    blocks = members.join(wanted.select("node", "size"), "node").groupBy("key").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_NODES), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
     return (members.join(blocks, "key").withColumn("part", F.pmod(F.xxhash64("node"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .select("key", "place", "node", "component", "part", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
-            .join(texts, "node").groupBy("key", "x", "y").applyInArrow(compare, "a long, b long"))
+            .select("key", "node", "component", "part", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+            .join(found, "node").groupBy("key", "x", "y").applyInArrow(compare, "a long, b long"))
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +167,8 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
                 found.append(is_similar(shingle_set(a, words), other, percent))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    pairs = save(pairs, "pairs")
-    wanted = pairs.selectExpr("a as doc_id").unionByName(pairs.selectExpr("b as doc_id")).distinct()
-    texts = save(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "texts")
-    return save(pairs.join(texts.selectExpr("doc_id as a", "text as text_a"), "a")
-                .join(texts.selectExpr("doc_id as b", "text as text_b"), "b")
+    return save(pairs.join(texts.selectExpr("node as a", "text as text_a"), "a")
+                .join(texts.selectExpr("node as b", "text as text_b"), "b")
                 .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
 
 
@@ -187,16 +185,17 @@ def find_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     keys = keyed(nodes)
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first")).where("n > 1").select("key", "first")
     members = save(keys.join(shared, "key"), "members")
+    texts = save(docs.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi"), "texts")
 
     stars = members.where("node != first").selectExpr("node as a", "first as b").distinct()
-    links = confirm(stars, docs, words, percent)
+    links = confirm(stars, texts, words, percent)
     ids = nodes.select(F.col("node").alias("id"))
     components = save(connected_components(ids, links.selectExpr("a as src", "b as dst")), "components")
 
-    placed = members.join(components.withColumnRenamed("id", "node"), "node").select("key", "place", "node", "size", "component")
+    placed = members.join(components.withColumnRenamed("id", "node"), "node").select("key", "node", "component")
     apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    rest = compare_apart(save(placed.join(apart, "key", "left_semi"), "apart"), nodes, docs, words, percent).distinct()
-    more = confirm(rest, docs, words, percent)
+    rest = compare_apart(save(placed.join(apart, "key", "left_semi"), "apart"), nodes, texts, words, percent).distinct()
+    more = confirm(rest, texts, words, percent)
     if not more.isEmpty():
         components = save(connected_components(ids, links.unionByName(more).selectExpr("a as src", "b as dst")), "components")
 
