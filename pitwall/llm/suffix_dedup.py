@@ -228,7 +228,7 @@ def find_repeats(docs: DataFrame, file: str, row: str, shard_bytes: int = SHARD_
 def removed_ranges(spans: list[dict] | None) -> list[tuple[int, int]]:
     """The spans in order, with those that overlap or touch made one."""
     merged: list[tuple[int, int]] = []
-    for first, last in sorted((s["first"], s["last"]) for s in spans or []):
+    for first, last in sorted((s["first"], s["last"]) for s in (() if spans is None else spans)):
         if merged and first <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(last, merged[-1][1])
         else:
