@@ -20,43 +20,63 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.shingles import mix
 
-LEVELS, SLOTS = 4, 32
+LEVELS, SLOTS = 4, 1 << 5
 ENOUGH = 12  # filled slots that make a level fit for comparison
 TOSSES = 4
+RUN = np.uint64(1 << 8)  # added for each repetition, so that neighbours still differ
 RANGE_ROWS = 2000
 EMPTY = 0xFFFF
+NONE = np.iinfo(np.uint64).max
+BLOCK_CHARS = 1 << 19
 _places = np.random.default_rng(11).integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def phrases(symbols: np.ndarray) -> np.ndarray:
-    """Names of the phrases that the symbols fall into."""
-    changes = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1]]))
-    lengths = np.diff(np.append(changes, len(symbols))).astype(np.uint64)
-    symbols = mix(symbols[changes] * _places[0] + lengths)  # a run of equal symbols is one symbol
-    if len(symbols) < 3:
-        return mix((symbols * _places[:len(symbols)]).sum(keepdims=True, dtype=np.uint64))
+def toss(labels: np.ndarray) -> np.ndarray:
+    """From the second symbol on: the place of the lowest bit in which it differs from the one before, and its value there."""
+    one = labels.dtype.type(1)
+    differ = labels[1:] ^ labels[:-1]
+    place = np.bitwise_count((differ & (~differ + one)) - one)
+    return 2 * place + ((labels[1:] >> place) & one).astype(np.uint8)
+
+
+def phrases(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the phrases that the symbols fall into: bytes at first, then 64-bit names. ``starts``: where each text begins, and where its phrases
+    begin in the result. Texts stand one after another, but none has any influence on the next."""
+    change = np.concatenate([[True], symbols[1:] != symbols[:-1]])
+    change[starts] = True
+    if not change.all():  # a run of equal symbols is one symbol
+        first = np.flatnonzero(change)
+        lengths = np.diff(first, append=len(symbols)).astype(np.uint64)
+        symbols, starts = symbols[first].astype(np.uint64) + (lengths - np.uint64(1)) * RUN, np.searchsorted(first, starts)
     labels = symbols
     for _ in range(TOSSES):
-        differ = labels[1:] ^ labels[:-1]
-        bit = np.bitwise_count((differ & -differ) - np.uint64(1)).astype(np.uint64)
-        labels = np.concatenate([[np.uint64(0)], 2 * bit + ((labels[1:] >> bit) & np.uint64(1))])
-        labels[0] = labels[1] ^ np.uint64(1)
-    peaks = np.flatnonzero((labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])) + 1
-    starts = np.concatenate([[0], peaks])
-    within = np.arange(len(symbols)) - np.repeat(starts, np.diff(np.append(starts, len(symbols))))
-    return mix(np.add.reduceat(symbols * _places[within % len(_places)], starts))
-
-
-def fingerprint(text: bytes) -> np.ndarray:
-    """``SLOTS`` 16-bit numbers for each level, all ``EMPTY`` for a text without characters."""
-    result = np.full((LEVELS, SLOTS), EMPTY, np.uint16)
-    symbols = np.frombuffer(text, np.uint8).astype(np.uint64)
-    for level in range(LEVELS if len(text) else 0):
-        symbols = phrases(symbols)
-        least = np.full(SLOTS, np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, (symbols % np.uint64(SLOTS)).astype(np.int64), symbols // np.uint64(SLOTS))
-        filled = least != np.iinfo(np.uint64).max
-        result[level, filled] = (mix(least[filled]) % np.uint64(EMPTY)).astype(np.uint16)
+        labels = toss(labels)
+    peak = np.zeros(len(symbols), bool)
+    peak[TOSSES + 1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
+    for i in range(TOSSES + 1):  # these depend on the text before
+        peak[np.minimum(starts + i, len(symbols) - 1)] = False
+    peak[starts - 1] = False  # and these on the text behind
+    peak[starts] = True
+    begins = np.flatnonzero(peak)
+    within = np.arange(len(symbols)) - np.repeat(begins, np.diff(begins, append=len(symbols)))
+    return mix(np.add.reduceat(symbols * _places[within & 63], begins)), np.searchsorted(begins, starts)
+
+
+def fingerprints(texts: list[bytes]) -> np.ndarray:
+    """For each text ``SLOTS`` 16-bit numbers a level, all ``EMPTY`` for a text without characters."""
+    result = np.full((len(texts), LEVELS, SLOTS), EMPTY, np.uint16)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    filled = np.flatnonzero(sizes)
+    if not len(filled):
+        return result
+    symbols, starts = np.frombuffer(b"".join(texts), np.uint8), (np.cumsum(sizes) - sizes)[filled]
+    for level in range(LEVELS):
+        symbols, starts = phrases(np.append(symbols, np.zeros(TOSSES + 3, symbols.dtype)), np.append(starts, len(symbols)))
+        symbols, starts = symbols[:starts[-1]], starts[:-1]
+        owner = np.repeat(np.arange(len(filled)), np.diff(starts, append=len(symbols)))
+        least = np.full(len(filled) * SLOTS, NONE, np.uint64)
+        np.minimum.at(least, owner * SLOTS + (symbols & np.uint64(SLOTS - 1)).view(np.int64), symbols >> np.uint64(5))
+        result[filled, level] = np.where(least == NONE, EMPTY, mix(least) % np.uint64(EMPTY)).reshape(-1, SLOTS)
     return result
 
 
@@ -102,6 +122,18 @@ def beside_next(docs: DataFrame) -> DataFrame:
             .repartition("range").sortWithinPartitions("range", "ahead", "doc_id", "text"))
 
 
+def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str, str]]:
+    """doc_id, text and the next text, for sorted rows of ``beside_next``."""
+    last = None
+    for batch in batches:
+        for doc_id, text, part, ahead in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            if last and last[2] == part:
+                if last[3]:
+                    continue  # rows that share the id of the one that follows the range
+                yield last[0], last[1], text or ""
+            last = doc_id, text or "", part, ahead
+
+
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint of every text, and of the text with its last half replaced by the start of the next document's, with the likeness of the
     text to that edit and to the next document.
@@ -111,25 +143,25 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     columns = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
                "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
 
+    def report(block: list[tuple[int | None, str, str]]) -> pa.RecordBatch:
+        edits = [text[:len(text) - len(text) // 2] + following[:len(text) // 2] for _, text, following in block]
+        encoded = {t: t.encode() for _, *pair in block for t in pair} | {t: t.encode() for t in edits}
+        marks = dict(zip(encoded, fingerprints(list(encoded.values())), strict=True))
+        rows = [(doc_id, len(text), hashlib.sha256(encoded[edit]).hexdigest(), as_text(marks[text]), as_text(marks[edit]),
+                 likeness(marks[text], marks[edit]), likeness(marks[text], marks[following]))
+                for (doc_id, text, following), edit in zip(block, edits, strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), columns.values(), strict=True)], names=list(columns))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            rows = []
-            for doc_id, text, part, ahead in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                if last and last[3] and last[2] == part:
-                    continue  # rows that share the id of the one that follows the range
-                text = text or ""
-                mark = fingerprint(text.encode())
-                if last and last[2] == part:
-                    own, before, _, _, known = last
-                    half = len(before) // 2
-                    edited = (before[:len(before) - half] + text[:half]).encode()
-                    changed = fingerprint(edited)
-                    rows.append((own, len(before), hashlib.sha256(edited).hexdigest(), as_text(known), as_text(changed),
-                                 likeness(known, changed), likeness(known, mark)))
-                last = doc_id, text, part, ahead, mark
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), columns.values(), strict=True)], names=list(columns))
+        block, held = [], 0
+        for doc_id, text, following in neighbours(batches):
+            block.append((doc_id, text, following))
+            held += len(text)
+            if held >= BLOCK_CHARS:
+                yield report(block)
+                block, held = [], 0
+        if block:
+            yield report(block)
 
     return beside_next(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).mapInArrow(
         compare, """doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double""")

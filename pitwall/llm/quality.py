@@ -15,6 +15,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.frames import text_bytes, word_blocks
 
-SAMPLE = 20_000
+SAMPLE = 8_000
 VOCABULARY = 8192
 WIDTH = 48
 HIDDEN = 32
@@ -51,25 +53,23 @@ def shape(word: bytes) -> bytes:
 
 
 class WordVectors(dict):
-    """Word -> the number of its row in ``table``. Words without a context vector have the vectors of
-    themselves and of their shape."""
+    """Word -> its row in ``table``: its context vector beside that of its shape. All words without a context vector that
+    have one shape share a row."""
 
     def __init__(self, contexts: dict[bytes, np.ndarray]):
         super().__init__()
-        self.contexts = contexts
-        self.restart()
-
-    def restart(self) -> None:
-        self.clear()
-        self.table = np.zeros((1 << 12, 2 * WIDTH), np.float32)
+        self.contexts, self.rows, self.table = contexts, {}, np.zeros((len(contexts) + 1, 2 * WIDTH), np.float32)
 
     def __missing__(self, word: bytes) -> int:
-        row, kind = len(self), shape(word)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        context = self.contexts.get(word)
-        self.table[row, :WIDTH] = index_vector(word) if context is None else context
-        self.table[row, WIDTH:] = index_vector(kind) if kind not in self.contexts else self.contexts[kind]
+        kind = shape(word)
+        unit = word if word in self.contexts else kind
+        if (row := self.rows.get(unit)) is None:
+            row = self.rows[unit] = min(len(self.rows), len(self.table) - 1)  # shapes beyond the known ones share the last row
+            if unit in self.contexts:
+                self.table[row, :WIDTH] = self.contexts[word] if unit is word else 0
+                self.table[row, WIDTH:] = self.contexts.get(kind, 0)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
         self[word] = row
         return row
 
@@ -77,16 +77,12 @@ class WordVectors(dict):
         """What the network sees of a text."""
         total, n, repeats, letters, distinct = np.zeros(2 * WIDTH), 0, 0, 0, 0
         for block in word_blocks(text):
-            if len(self) > CACHED_WORDS:
-                self.restart()
-            rows = np.fromiter(map(self.__getitem__, block.split()), np.int64)
-            if len(rows):
-                counts = np.bincount(rows)
+            if words := block.split():
+                counts = np.bincount(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
                 used = np.flatnonzero(counts)
                 total += counts[used].astype(np.float32) @ self.table[used]
-                n, repeats = n + len(rows), repeats + int((rows[1:] == rows[:-1]).sum())
-                distinct += len(used)
-                letters += len(block)
+                n, letters, distinct = n + len(words), letters + len(block), distinct + len(set(words))
+                repeats += sum(map(eq, words, islice(words, 1, None)))
         mean = total / max(n, 1)
         norms = np.linalg.norm(mean[:WIDTH]), np.linalg.norm(mean[WIDTH:])
         return np.concatenate([mean, norms, [repeats / max(n, 1), distinct / max(n, 1), letters / max(n, 1) / 10, np.log1p(n) / 10]]).astype(np.float32)
