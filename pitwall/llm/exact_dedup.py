@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import fresh_name, save, settings, text_bytes, with_row_locator
+from pitwall.llm.frames import as_files, fresh_name, save, settings, text_bytes, with_row_locator
 from pitwall.session import new_run_dir
 
 STATE_STORE = {
@@ -96,5 +96,6 @@ def find_copies(docs: DataFrame, digest: Callable[[bytes], bytes] = sha256) -> D
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``find_copies`` doesn't keep."""
     file, row = fresh_name(docs.columns, "_file"), fresh_name(docs.columns, "_row")
+    docs = as_files(docs)
     dropped = find_copies(docs).where("not kept").select(F.col("file").alias(file), F.col("row").alias(row))
     return with_row_locator(docs, file, row).join(dropped, [file, row], "left_anti").drop(file, row)

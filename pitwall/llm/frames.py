@@ -51,16 +51,19 @@ def save(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_locator(docs: DataFrame, file: str, row: str) -> DataFrame:
-    """Add the file that holds each row and the row's number in it. They tell apart even rows that
-    are equal in every column, and stay the same whenever the files are read again. A DataFrame
-    that isn't a plain read of Parquet files is written to the shared folder first."""
+def as_files(docs: DataFrame) -> DataFrame:
+    """``docs`` if it is a plain read of files, else the same rows written to the shared folder and read again."""
     try:
-        return docs.select("*", F.col("_metadata.file_path").alias(file),
-                           F.col("_metadata.row_index").alias(row))
+        docs.select("_metadata.file_path")
+        return docs
     except AnalysisException:
-        return save(docs, "rows").select("*", F.col("_metadata.file_path").alias(file),
-                                         F.col("_metadata.row_index").alias(row))
+        return save(docs, "rows")
+
+
+def with_row_locator(docs: DataFrame, file: str, row: str) -> DataFrame:
+    """Add the file that holds each row and the row's number in it. They tell apart even rows that
+    are equal in every column, and stay the same whenever the files are read again."""
+    return as_files(docs).select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
 
 
 @contextmanager
