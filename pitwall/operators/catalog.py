@@ -30,12 +30,15 @@ def describe_zone(spark: SparkSession, database: str) -> DataFrame:
 
 
 def reset_zone(spark: SparkSession, database: str, location: str) -> None:
-    """Drop a zone's catalog entries and recreate it empty at ``location``.
+    """Empty a zone's catalog entries; create the zone at ``location`` if absent.
 
-    Tables registered by pitwall are external, so their files stay; a reset
-    points the zone at a new folder instead of deleting data."""
-    spark.sql(f"DROP DATABASE IF EXISTS {_quote(database)} CASCADE")
+    Tables registered by pitwall are external, so dropping them keeps their files.
+    The database itself is never dropped, as that would delete its folder."""
     create_zone(spark, database, location)
+    for table in spark.catalog.listTables(database):
+        if not table.isTemporary:
+            kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} IF EXISTS {_quote(database)}.`{table.name}`")
 
 
 def column_list(schema: StructType) -> str:
@@ -80,12 +83,12 @@ def register_table(spark: SparkSession, database: str, wh: Warehouse, spec: Tabl
 
 def register_warehouse(wh: Warehouse, specs: list[TableSpec], prefix: str = "pitwall") -> list[str]:
     """Register every existing table of ``specs`` in a database per zone
-    (``<prefix>_<zone>``) located at the zone's folder."""
+    (``<prefix>_<zone>``). Databases have folders of their own, apart from the data."""
     names = []
     for spec in specs:
         if not wh.exists(spec):
             continue
         database = f"{prefix}_{spec.zone}"
-        create_zone(wh.spark, database, f"{wh.root}/{spec.zone}")
+        create_zone(wh.spark, database, f"{wh.root}/_databases/{database}")
         names.append(register_table(wh.spark, database, wh, spec))
     return names

@@ -25,12 +25,15 @@ from pyspark.sql.utils import AnalysisException
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists (checked by resolving it, without reading it)."""
+    """True when ``path`` exists (checked by resolving it, without reading it).
+    Any other failure to resolve it is raised: an unreadable table isn't an absent one."""
     try:
         spark.read.format("text").load(path)
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 class MergeKeyError(ValueError):

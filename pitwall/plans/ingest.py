@@ -74,9 +74,13 @@ def dedupe_drop(dataset: str, df: DataFrame) -> DataFrame:
 def ingest_snapshot(source, wh: Warehouse, dataset: str, data_source: str,
                     file_date: str, clock=None, report: bool = True) -> tuple[int, int]:
     """Replace a snapshot table (circuits, races, constructors, drivers) with a
-    drop's snapshot.  Returns (rows read, rows in table) when ``report``."""
+    drop's snapshot.  Returns (rows read, rows in table) when ``report``.
+
+    An empty snapshot leaves the table as it was."""
     spec = processed_specs(wh.race_bucket_width)[dataset]
     raw = source.drop(dataset, file_date)
+    if wh.exists(spec) and raw.isEmpty():
+        return 0, wh.count(spec) if report else -1
     wh.overwrite(spec, shape(dataset, raw, data_source, file_date, spec, clock))
     if not report:
         return -1, -1

@@ -164,7 +164,8 @@ def refresh_standings(wh: Warehouse, file_date: str, which: str) -> list[int]:
         seasons = [r.race_year for r in affected_seasons(rr, file_date).collect()]
     if not seasons:
         return []
-    scope = rr.where(F.col("race_year").isin(seasons))
+    season = F.col("race_year")
+    scope = rr.where(season.isin(seasons) | season.isNull() if None in seasons else season.isin(seasons))
     if which == "driver":
         spec, table = DRIVER_STANDINGS, driver_standings_of(scope)
     else:

@@ -25,3 +25,14 @@ def test_register_query_and_drop_keeps_files(spark, scratch):
     catalog.drop_table(spark, names[0])
     assert not catalog.table_exists(spark, names[0])
     assert wh.read(spec).count() == 3
+
+
+def test_reset_keeps_every_file(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    spec = TableSpec("scores", "presentation", columns("race_year INT, name STRING"), keys=("race_year", "name"))
+    wh.overwrite(spec, spark.createDataFrame([(2000, "a")], spec.schema))
+    database = f"reset{os.path.basename(scratch).replace('-', '_')}_presentation"
+    names = catalog.register_warehouse(wh, [spec], prefix=database.removesuffix("_presentation"))
+    catalog.reset_zone(spark, database, f"{scratch}/elsewhere")
+    assert not catalog.table_exists(spark, names[0])
+    assert wh.read(spec).count() == 1

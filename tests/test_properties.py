@@ -96,3 +96,10 @@ def test_global_rank_equals_window_rank(spark, values, parts):
     want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("x").desc())))
     assert sorted(map(tuple, got.select("id", "r").collect())) == \
         sorted(map(tuple, want.select("id", "r").collect()))
+
+
+def test_components_of_a_long_chain(spark, scratch):
+    n = 500
+    edges = spark.range(n - 1).selectExpr("(id * 7) % 500 as a").selectExpr("a as src", "(a + 7) % 500 as dst")
+    got = connected_components(spark.range(n + 1).toDF("id"), edges).collect()
+    assert {r.id: r.component for r in got} == {i: 0 if i < n else n for i in range(n + 1)}
