@@ -5,14 +5,14 @@ pieces, then pieces drawn from the end to the start in proportion to what leads
 in the text, so a row always gets the same pieces, whatever task reads it.
 
 No piece reaches from one word into the next, so the lattice falls apart into words. Forward sums are made once for each distinct word of a
-block, and all words of the block are sampled side by side.
+block, for all words side by side, and so are the draws.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,17 @@ from pyspark.sql import functions as F
 from pitwall.llm.shingles import mix
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}+[^{SPACE}]{{0,48}}|[^{SPACE}]{{1,48}}")  # longer words are cut
+WORD = re.compile(f"{SPACE}{{1,16}}[^{SPACE}]{{0,40}}|[^{SPACE}]{{1,40}}")  # longer words and runs of spaces are cut
 ESCAPED = "\udc81"  # stands for a text's own SPACE; no valid text has a lone surrogate
 BLOCK_CHARS = 1 << 20
+BLOCK_WORDS = 200_000
 STEADY = 16.0
+BYTES_WEIGHT = 1e-6  # of a character that only bytes can spell
+FILTER_BITS = 20
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
 class Sampler:
@@ -40,66 +47,85 @@ class Sampler:
         plain = {model.id_to_piece(i): i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.pieces = {p: (i, (i + STEADY) ** -sharpness) for p, i in plain.items()}
         self.longest = max(map(len, self.pieces))
+        self.factors = mix(np.arange(1, self.longest + 1, dtype=np.uint64)) | np.uint64(1)
+        hashes = np.array([(mix(code_points(p)[::-1].astype(np.uint64) + np.uint64(1)) * self.factors[:len(p)]).sum(dtype=np.uint64) for p in self.pieces])
+        order = np.argsort(hashes)
+        ids, weights = zip(*self.pieces.values(), strict=True)
+        self.hashes, self.ids, self.weights = hashes[order], np.array(ids, np.int32)[order], np.array(weights)[order]
+        self.known = np.zeros(1 << FILTER_BITS, bool)  # first bits of the hashes; most strings that are no piece fail here
+        self.known[hashes >> np.uint64(64 - FILTER_BITS)] = True
         self.surface = [b""] * len(ids)
         for p, i in plain.items():
             self.surface[i] = p.replace(SPACE, " ").encode()
         for b, i in self.bytes.items():
             self.surface[i] = bytes([b])
 
-    def lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Last state of each word; and for each edge into a state: the state number plus the cumulative share, the piece, and the state that it
-        comes from. Pieces below 0 are characters that only bytes can spell."""
-        ends, shares, pieces, sources = array("q"), array("d"), array("q"), array("q")
-        get, state = self.pieces.get, 0
-        for word in words:
-            base, forward = state, [1.0]
-            for end in range(1, len(word) + 1):
-                state += 1
-                edges = [(start, found[0], forward[start] * found[1]) for start in range(max(0, end - self.longest), end)
-                         if (found := get(word[start:end]))]
-                if not get(word[end - 1]):
-                    edges.append((end - 1, -1 - ord(word[end - 1]), forward[end - 1] * 1e-6))
-                total = sum(e[2] for e in edges)
-                forward.append(total)
-                reached = 0.0
-                for start, piece, weight in edges:
-                    reached += weight / total
-                    shares.append(state + min(reached, 1.0))
-                    pieces.append(piece)
-                    sources.append(base + start)
-                shares[-1] = state + 1.0
-            ends.append(state)
-            state += 1
-        return tuple(np.frombuffer(x, x.typecode) if len(x) else np.zeros(0) for x in (ends, shares, pieces, sources))
+    def lattice(self, codes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each state (a place in a word; 0 is its start) and each length: the piece of that length that ends there, and the cumulative
+        forward weight of the pieces up to that length. Pieces below 0 are characters that only bytes can spell."""
+        pieces, sums = np.full((len(codes), self.longest), -1, np.int32), np.zeros((len(codes), self.longest))
+        mixed, state = mix(codes.astype(np.uint64) + np.uint64(1)), np.flatnonzero(place)
+        hashes = np.zeros(len(state), np.uint64)
+        for i, factor in enumerate(self.factors):
+            long = place[state] > i
+            state, hashes = state[long], hashes[long]
+            hashes += mixed[state - i] * factor
+            likely = np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
+            at = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
+            same = self.hashes[at] == hashes[likely]
+            hit, at = state[likely[same]], at[same]
+            pieces[hit, i], sums[hit, i] = self.ids[at], self.weights[at]
+        unknown = np.flatnonzero((place > 0) & (pieces[:, 0] < 0))
+        pieces[unknown, 0], sums[unknown, 0] = -1 - codes[unknown].astype(np.int32), BYTES_WEIGHT
+        forward, back = np.ones(len(codes)), np.arange(1, self.longest + 1)
+        order = np.argsort(place, kind="stable")
+        for now in np.split(order, np.cumsum(np.bincount(place)))[1:-1]:
+            reached = np.cumsum(forward[now[:, None] - back] * sums[now], axis=1)
+            sums[now], forward[now] = reached, reached[:, -1]
+        return pieces, sums
+
+    def draw(self, words: list[str], seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after another, and how many each has. Each word has its own seed."""
+        numbers: dict[str, int] = {}
+        word = np.array([numbers.setdefault(w, len(numbers)) for w in words])
+        sizes = np.fromiter(map(len, numbers), np.int64) + 1
+        first = np.cumsum(sizes) - sizes
+        pieces, sums = self.lattice(code_points("\0" + "\0".join(numbers)), np.arange(sizes.sum()) - np.repeat(first, sizes))
+        state, start, going, drawn = (first + sizes - 1)[word], first[word], np.arange(len(word)), []
+        while len(going):
+            seed = mix(seed + np.uint64(1))
+            reached = sums[state]
+            size = (reached <= (reached[:, -1] * ((seed >> np.uint64(12)) * 2.0 ** -52))[:, None]).sum(axis=1)
+            drawn.append((going, pieces[state, size]))
+            state = state - size - 1
+            more = state > start[going]
+            state, going, seed = state[more], going[more], seed[more]
+        owner, ids = (np.concatenate(x) for x in zip(*drawn[::-1], strict=True))  # last drawn comes first in its word
+        order = np.argsort(owner, kind="stable")
+        return self.spell(ids[order], owner[order], len(words))
 
     def encode(self, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
         """Ids of each text, drawn with its seed."""
-        numbers: dict[str, int] = {}
         split = [WORD.findall(SPACE + t.replace(SPACE, ESCAPED).replace(" ", SPACE)) for t in texts]
-        word = np.array([numbers.setdefault(w, len(numbers)) for words in split for w in words])
-        counts = np.array([len(words) for words in split])
-        ends, shares, pieces, sources = self.lattice(list(numbers))
-        first = np.concatenate([[0], np.cumsum([len(w) + 1 for w in numbers])])[:-1]
+        counts, words = np.array([len(x) for x in split]), list(chain.from_iterable(split))
         owner = np.repeat(np.arange(len(texts)), counts)
-        place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
+        place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
         seed = mix(np.array(seeds, np.uint64)[owner] + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        state, start, going, drawn = ends[word], first[word], np.arange(len(word)), []
-        while len(going):
-            seed = mix(seed + np.uint64(1))
-            edge = np.searchsorted(shares, state + (seed >> np.uint64(11)) * 2.0 ** -53, side="right")
-            drawn.append((going, pieces[edge]))
-            state = sources[edge]
-            more = state > start[going]
-            state, going, seed = state[more], going[more], seed[more]
-        order = np.argsort(np.concatenate([w for w, _ in drawn[::-1]]), kind="stable")  # last drawn comes first in its word
-        ids = np.concatenate([p for _, p in drawn[::-1]])[order]
-        sizes = np.bincount(owner[np.concatenate([w for w, _ in drawn])], minlength=len(texts))
-        return [self.spell(x) if len(x) and x.min() < 0 else x for x in np.split(ids, np.cumsum(sizes)[:-1])]
-
-    def spell(self, ids: np.ndarray) -> np.ndarray:
-        """Replace characters without a piece by their UTF-8 bytes."""
-        spelled = [[i] if i >= 0 else [self.bytes[b] for b in chr(-1 - i).replace(ESCAPED, SPACE).encode()] for i in ids.tolist()]
-        return np.array([i for part in spelled for i in part])
+        blocks = [self.draw(words[i:i + BLOCK_WORDS], seed[i:i + BLOCK_WORDS]) for i in range(0, len(words), BLOCK_WORDS)]
+        ids, sizes = (np.concatenate(x) for x in zip(*blocks, strict=True))
+        ends = np.cumsum(sizes)[np.cumsum(counts) - 1]
+        return np.split(ids, ends[:-1])
+
+    def spell(self, ids: np.ndarray, owner: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Replace characters without a piece by their UTF-8 bytes; also count the ids of each word."""
+        unknown = ids < 0
+        if unknown.any():
+            spelled = [[self.bytes[b] for b in chr(-1 - i).replace(ESCAPED, SPACE).encode()] for i in ids[unknown].tolist()]
+            times = np.ones(len(ids), np.int64)
+            times[unknown] = [len(x) for x in spelled]
+            ids, owner = np.repeat(ids, times), np.repeat(owner, times)
+            ids[np.repeat(unknown, times)] = list(chain.from_iterable(spelled))
+        return ids, np.bincount(owner, minlength=words)
 
     def decode(self, ids: list[int]) -> str:
         """The text, without the space put before it."""
