@@ -50,8 +50,8 @@ class Sampler:
         self.factors = mix(np.arange(1, self.longest + 1, dtype=np.uint64)) | np.uint64(1)
         hashes = np.array([(mix(code_points(p)[::-1].astype(np.uint64) + np.uint64(1)) * self.factors[:len(p)]).sum(dtype=np.uint64) for p in self.pieces])
         order = np.argsort(hashes)
-        ids, weights = zip(*self.pieces.values(), strict=True)
-        self.hashes, self.ids, self.weights = hashes[order], np.array(ids, np.int32)[order], np.array(weights)[order]
+        numbers, weights = zip(*self.pieces.values(), strict=True)
+        self.hashes, self.ids, self.weights = hashes[order], np.array(numbers, np.int32)[order], np.array(weights)[order]
         self.known = np.zeros(1 << FILTER_BITS, bool)  # first bits of the hashes; most strings that are no piece fail here
         self.known[hashes >> np.uint64(64 - FILTER_BITS)] = True
         self.surface = [b""] * len(ids)
