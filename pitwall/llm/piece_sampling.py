@@ -80,7 +80,7 @@ class Sampler:
         forward, back = np.ones(len(codes)), np.arange(1, self.longest + 1)
         order = np.argsort(place, kind="stable")
         for now in np.split(order, np.cumsum(np.bincount(place)))[1:-1]:
-            reached = np.cumsum(forward[now[:, None] - back] * sums[now], axis=1)
+            reached = np.cumsum(forward[np.maximum(now[:, None] - back, 0)] * sums[now], axis=1)
             sums[now], forward[now] = reached, reached[:, -1]
         return pieces, sums
 
