@@ -28,6 +28,7 @@ ROUNDS = 2
 MASKED = 16  # one word of so many is predicted in a training round
 BATCH = 256
 RATE = 0.1
+LIMITS = {"output": 1.5, "prior": 10.0}  # of a weight's size; they keep exp(score) of any class within 32-bit floats
 CACHED_WORDS = 800_000
 OFFSETS = [i for i in range(-REACH, REACH + 1) if i]
 SHAPES = {"context": (len(OFFSETS), CLASSES, HIDDEN), "inner": (HIDDEN,), "output": (HIDDEN, CLASSES), "prior": (CLASSES,)}
@@ -58,19 +59,31 @@ def first_weights(seed: int = 5) -> dict[str, np.ndarray]:
 
 
 def predict(weights: dict[str, np.ndarray], words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities of all classes, for words that the model doesn't see."""
-    hidden = weights["inner"] + sum(weights["context"][i][words[places + o]] for i, o in enumerate(OFFSETS))
+    """Hidden layer and scores of all classes, for words that the model doesn't see. A class's probability is its share of the
+    exponentials of all scores."""
+    hidden = weights["context"][0].take(words[places + OFFSETS[0]], axis=0)
+    for i, o in enumerate(OFFSETS[1:], 1):
+        hidden += weights["context"][i].take(words[places + o], axis=0)
+    hidden += weights["inner"]
     np.tanh(hidden, out=hidden)
-    scores = hidden @ weights["output"] + weights["prior"]
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    scores = hidden @ weights["output"]
+    scores += weights["prior"]
     return hidden, scores
 
 
+def log_probability(weights: dict[str, np.ndarray], words: np.ndarray, places: np.ndarray) -> float:
+    """Sum of the log-probabilities of the words at ``places``."""
+    _, scores = predict(weights, words, places)
+    own = scores[np.arange(len(places)), words[places]].sum(dtype=np.float64)
+    np.exp(scores, out=scores)
+    return float(own - np.log(scores.sum(axis=1)).sum(dtype=np.float64))
+
+
 def learn(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], words: np.ndarray, places: np.ndarray) -> None:
     """One step of gradient descent, with rates that shrink as gradients add up."""
     hidden, scores = predict(weights, words, places)
     error = np.exp(scores)
+    error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(places)), words[places]] -= 1
     error /= len(places)
     back = error @ weights["output"].T * (1 - hidden ** 2)
@@ -80,6 +93,8 @@ def learn(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], words:
     for k, g in {"context": context, "inner": back.sum(0), "output": hidden.T @ error, "prior": error.sum(0)}.items():
         squares[k] += g * g
         weights[k] -= RATE * g / np.sqrt(squares[k])
+    for k, limit in LIMITS.items():
+        np.clip(weights[k], -limit, limit, out=weights[k])
 
 
 def train(docs: DataFrame, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
@@ -133,8 +148,7 @@ def score(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
                 words = classes(text)
                 places, total = np.arange(REACH, len(words) - REACH), 0.0
                 for start in range(0, len(places), 1024):
-                    part = places[start:start + 1024]
-                    total += float(predict(shared.value, words, part)[1][np.arange(len(part)), words[part]].sum(dtype=np.float64))
+                    total += log_probability(shared.value, words, places[start:start + 1024])
                 counts.append(len(places))
                 sums.append(total)
             means = [s / n if n else None for s, n in zip(sums, counts, strict=True)]
