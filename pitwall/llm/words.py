@@ -22,6 +22,7 @@ SIGNS = r"!-/:-@\[-`{-~"
 # Letters that keep to themselves under NFC and lower-casing, then ASCII signs.
 ASCII_WORD = re.compile(rf"([A-Za-z]+)([{SIGNS}]*)".encode())
 LATIN_WORD = re.compile(rf"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([{SIGNS}]+)")
+LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 CACHED_WORDS = 800_000
 
 
@@ -87,12 +88,16 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer, self.separate = load_tokenizer(path), has_separate_words(path)
+        # What the model sees of each letter: some tokenizers put other signs in place of its bytes.
+        self.signs = {i: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(i))[0][0]
+                      for i in range(0x250) if self.separate and LATIN_LETTERS.fullmatch(chr(i))}
 
     def encode(self, text: bytes) -> bytes:
-        if self.separate and text.islower() and text.isalpha():
-            ids = [t.id for t in self.tokenizer.model.tokenize(text.decode())]
+        word = text.decode()
+        if self.separate and word == word.lower() and LATIN_LETTERS.fullmatch(word):
+            ids = [t.id for t in self.tokenizer.model.tokenize(word if text.isascii() else word.translate(self.signs))]
         else:
-            ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def length(self, text: bytes) -> int:
