@@ -62,17 +62,21 @@ def word_parts(word: bytes) -> tuple[bytes, ...] | None:
 
 class WordCache(dict):
     """Word (UTF-8 bytes without ASCII white space) -> what ``encode`` gives for it, where ``join``
-    puts the values of parts together. With ``limit`` words it starts afresh from ``first``."""
+    puts the values of parts together. At half of ``limit`` words it starts afresh from ``first``, and words
+    that come up again take their values from the half before."""
 
     def __init__(self, encode: Callable[[bytes], Any], join: Callable, first: dict | None = None,
                  limit: int = CACHED_WORDS):
         super().__init__(first or {})
         self.encode, self.join, self.first, self.limit = encode, join, first or {}, limit
+        self.older: dict = {}
 
     def __missing__(self, word: bytes):
-        parts = word_parts(word)
-        value = self.join([self[p] for p in parts]) if parts else self.encode(word)
-        if len(self) >= self.limit:
+        if (value := self.older.get(word)) is None:
+            parts = word_parts(word)
+            value = self.join([self[p] for p in parts]) if parts else self.encode(word)
+        if len(self) >= max(self.limit // 2, len(self.first) + 1):
+            self.older = dict(self)
             self.clear()
             self.update(self.first)
         self[word] = value
