@@ -191,7 +191,9 @@ class Warehouse:
         trusts a caller that validated the source already.  Rejection happens
         before anything is written.  ``parts`` may name the partitions the
         source touches when the caller already knows them.  With
-        ``drop_date`` the touched partitions are recorded for that drop."""
+        ``drop_date`` the touched partitions are recorded for that drop, and
+        rows that an earlier run of the same drop inserted are replaced, so a
+        drop can be processed again from its start."""
         keys = list(spec.keys)
         source = source.select(*spec.columns)
         if spec.partition_by and parts is None and (drop_date or self.exists(spec)):
@@ -212,6 +214,8 @@ class Warehouse:
         if duplicates == "fail":
             check_unique_keys(source, keys, null_safe)
         elif duplicates == "fail_if_existing":
+            if drop_date:
+                target = without_reinserted(target, source, keys, drop_date)
             check_duplicates_are_new(source, target, keys, null_safe)
         merged = merge_all_columns(target, source, keys, null_safe)
         if spec.partition_by:
@@ -291,6 +295,18 @@ def check_duplicates_are_new(source: DataFrame, target: DataFrame, keys: Sequenc
         raise MergeKeyError(f"several source rows match existing key {clash[0].asDict()}")
 
 
+def without_reinserted(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                       drop_date: str) -> DataFrame:
+    """``target`` without the rows stamped with the drop that ``source`` inserts
+    once more: rows with a NULL key, and rows whose key several source rows share."""
+    own = F.col("file_date").eqNullSafe(F.lit(drop_date))
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    several = (source.groupBy(*[F.col(k).alias(f"_s_{k}") for k in keys])
+               .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+    same = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_s_{k}") for k in keys])
+    return target.where(~(own & null_key)).join(several, own & same, "left_anti")
+
+
 def _outer_merge(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool):
     """Full outer join of target and source on ``keys`` with every column
     prefixed (``_t_`` / ``_s_``) and presence flags ``_t`` and ``_s``.

@@ -89,3 +89,16 @@ def test_duplicates_allowed_only_for_new_keys(spark, scratch):
     with pytest.raises(MergeKeyError):
         wh.upsert(spec, spark.createDataFrame([(1, "x", 5), (1, "x", 6)], spec.schema),
                   duplicates="fail_if_existing")
+
+
+def test_a_drop_processed_again_replaces_its_own_rows(spark, scratch):
+    spec = TableSpec("rr", "z", columns("k BIGINT, name STRING, v INT, file_date STRING"), keys=("k", "name"))
+    wh = Warehouse(spark, scratch)
+    first = [(1, "x", 1, "d1"), (1, "x", 2, "d1"), (1, None, 3, "d1"), (2, "y", 4, "d1")]
+    second = [(2, "y", 5, "d2"), (3, "z", 6, "d2"), (3, "z", 7, "d2"), (3, None, 8, "d2")]
+    for rows, day in ((first, "d1"), (first, "d1"), (second, "d2"), (second, "d2")):
+        wh.upsert(spec, spark.createDataFrame(rows, spec.schema), duplicates="fail_if_existing", drop_date=day)
+    assert _rows(wh, spec) == sorted([*first[:3], *second], key=_key)
+    with pytest.raises(MergeKeyError):
+        wh.upsert(spec, spark.createDataFrame([(1, "x", 8, "d2"), (1, "x", 9, "d2")], spec.schema),
+                  duplicates="fail_if_existing", drop_date="d2")
