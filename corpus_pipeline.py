@@ -30,8 +30,9 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages out of texts that occur elsewhere too."""
-    return suffix_dedup.drop_repeats(docs)
+    """Cut passages of over 50 words out of texts that occur elsewhere too. Those of 400 bytes go as well: long words, and scripts without
+    spaces, fill a passage with few words."""
+    return suffix_dedup.drop_repeats(docs, suffix_dedup.Strings(51, words=True), suffix_dedup.LONG_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

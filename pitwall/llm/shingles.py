@@ -30,11 +30,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """The hash of each word, where words are what stands between ASCII white space."""
+    parts = [np.fromiter(map(_hashes.__getitem__, block.split()), np.uint64) for block in word_blocks(text)]
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
 def shingle_set(text: bytes, words: int) -> np.ndarray:
     """Distinct runs of ``words`` words, after lower-casing A-Z and splitting at ASCII white space. A text
     with fewer words is one shingle; one without words has none."""
-    parts = [np.fromiter(map(_hashes.__getitem__, block.split()), np.uint64) for block in word_blocks(text.lower())]
-    hashes = np.concatenate(parts) if len(parts) > 1 else parts[0]
+    hashes = word_hashes(text.lower())
     if not len(hashes):
         return hashes
     size = min(words, len(hashes))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitwall.llm import (
     exact_dedup,
     fingerprints,
@@ -146,6 +147,30 @@ def test_repeated_strings_equal_a_count_of_all(docs, rows, limits, monkeypatch):
     assert {r[0]: tuple(r[1:]) for r in suffix_dedup.repeat_report(docs).collect()} == expected
 
 
+def test_shared_runs_of_words_go_however_short_the_words(spark):
+    # Made up: short words, so that 51 of them are far from 400 bytes, and a passage without spaces.
+    passage, fifty, solid = (" ".join(f"{k}{i}" for i in range(n)) for k, n in (("p", 51), ("f", 50), ("s", 150)))
+    solid = solid.replace(" ", "")
+    texts = [f"one two {passage} three", f"four\n{passage.replace(' ', '  ')}\nfive", f"six {fifty} seven", f"eight {fifty} nine", f"a{solid}", f"b{solid}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert {r.doc_id: r.text.split() for r in cut.collect()} == {
+        0: ["one", "two", "three"], 1: ["four", "five"], 2: texts[2].split(), 3: texts[3].split(), 4: ["a"], 5: ["b"]}
+
+
+@pytest.mark.parametrize("limits", [(1 << 20, 1 << 22), (1 << 13, 1 << 10)])
+def test_repeated_runs_of_words_equal_a_count_of_all(docs, rows, limits, monkeypatch):
+    monkeypatch.setattr(suffix_dedup.find_repeats, "__defaults__", limits)
+    words = {r[0]: (r[1] or "").encode().split() for r in rows}
+    counts = Counter(tuple(w[i:i + 51]) for w in words.values() for i in range(len(w) - 50))
+    expected = {}
+    for k, w in words.items():
+        covered = {j for i in range(len(w) - 50) if counts[tuple(w[i:i + 51])] > 1 for j in range(i, i + 51)}
+        expected[k] = [x.decode() for i, x in enumerate(w) if i not in covered]
+    cut = suffix_dedup.drop_repeats(docs, suffix_dedup.Strings(51, words=True))
+    assert {r.doc_id: [x.decode() for x in (r.text or "").encode().split()] for r in cut.collect()} == expected
+
+
 def test_cut_texts_keep_columns_and_whole_characters(docs, nothing):
     cut = suffix_dedup.drop_repeats(docs)
     assert cut.schema.names == docs.schema.names and cut.count() == docs.count()
