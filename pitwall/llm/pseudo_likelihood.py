@@ -1,8 +1,10 @@
 """Masked pseudo-likelihood of texts under a small bidirectional language model.
 
-The model predicts each word's class from the words around it, ``REACH`` on either side. A word's class is a hash of it, so the vocabulary is
-fixed. A network with one hidden layer gives a probability to every class, and a text's score is the sum of the log-probabilities of all
-its words, each hidden from the model in its turn.
+The model predicts each word from the classes of the words around it, ``REACH`` on either side. A word's class is a hash of it. A network with one
+hidden layer gives a probability to every class, and a word has its share of that: how often it occurs in the corpus, of all words in its class.
+A text's score is the sum of the log-probabilities of all its words, each hidden from the model in its turn.
+
+The table of word counts grows with the corpus. Its ``FREQUENT`` first words go to every task; the others are joined by key.
 
 Training goes over the whole corpus in rounds. Each task starts from the same weights, learns from a share of the words of all its
 documents by gradient descent in numpy, and returns its weights; Spark averages them, weighted by the words seen. The driver
@@ -12,14 +14,15 @@ receives one set of weights a round.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import text_bytes, word_blocks
+from pitwall.llm.frames import save, text_bytes
+from pitwall.llm.shingles import word_hashes
 
 CLASSES = 256  # the last one stands for what is beyond the ends of a text
 REACH = 2
@@ -29,28 +32,37 @@ MASKED = 16  # one word of so many is predicted in a training round
 BATCH = 256
 RATE = 0.1
 LIMITS = {"output": 1.5, "prior": 10.0}  # of a weight's size; they keep exp(score) of any class within 32-bit floats
-CACHED_WORDS = 800_000
+FREQUENT = 1 << 16
+FINE = 1 << 30  # logarithms are added up as whole numbers of this fraction, so that their order doesn't matter
 OFFSETS = [i for i in range(-REACH, REACH + 1) if i]
 SHAPES = {"context": (len(OFFSETS), CLASSES, HIDDEN), "inner": (HIDDEN,), "output": (HIDDEN, CLASSES), "prior": (CLASSES,)}
 
 
-class WordClasses(dict):
-    """Word -> its class."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word) % (CLASSES - 1)
-        return value
+class Model(NamedTuple):
+    weights: dict[str, np.ndarray]
+    counts: DataFrame  # word (its hash) and n, for every word of the corpus
 
 
-_classes = WordClasses()  # of this worker; it outlives a task
+def words_of(text: bytes) -> np.ndarray:
+    """Hashes of a text's words, in lower case."""
+    return word_hashes(text.lower()).view(np.int64)
 
 
-def classes(text: bytes) -> np.ndarray:
-    """Classes of a text's words, in lower case, with the ends marked."""
+def classes(words: np.ndarray) -> np.ndarray:
+    """Classes of a text's words, with the ends marked."""
     ends = np.full(REACH, CLASSES - 1, np.uint8)
-    return np.concatenate([ends, *[np.fromiter(map(_classes.__getitem__, b.split()), np.uint8) for b in word_blocks(text.lower())], ends])
+    return np.concatenate([ends, (words % (CLASSES - 1)).astype(np.uint8), ends])
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """word and n for every distinct word of all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := [words_of(t) for t in text_bytes(batch.column(0))]:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(found), return_counts=True)], names=["word", "n"])
+
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def first_weights(seed: int = 5) -> dict[str, np.ndarray]:
@@ -97,7 +109,12 @@ def learn(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], words:
         np.clip(weights[k], -limit, limit, out=weights[k])
 
 
-def train(docs: DataFrame, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, rounds: int = ROUNDS) -> Model:
+    """A model of all texts."""
+    return Model(train_weights(docs, rounds), save(count_words(docs), "word-counts"))
+
+
+def train_weights(docs: DataFrame, rounds: int) -> dict[str, np.ndarray]:
     """Weights learned from all texts. Without any words they stay as they began."""
     weights = first_weights()
     for number in range(rounds):
@@ -108,7 +125,7 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
             squares, seen, waiting, held = {k: np.full(s, 1e-6, np.float32) for k, s in SHAPES.items()}, 0, [], 0
             for batch in batches:
                 for text in text_bytes(batch.column(0)):
-                    words = classes(text)
+                    words = classes(words_of(text))
                     waiting.append(words)
                     held += len(words) - 2 * REACH
                     seen += len(words) - 2 * REACH
@@ -135,25 +152,40 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
     return weights
 
 
-def score(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, n_words, log_probability (the sum over all words) and its mean per word, for every row.
 
-    Null, empty and blank texts have no words, the sum 0 and a null mean. Rows that repeat get equal scores. Other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    Words that the model's corpus lacks count as if it had them once. Null, empty and blank texts have no words, the sum 0 and a null mean.
+    Rows that repeat get equal scores. Other columns are ignored."""
+    frequent = model.counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
+    totals = np.ones(CLASSES - 1)  # one more than the class's words, for those that the corpus lacks
+    for c, n in model.counts.groupBy(F.pmod("word", F.lit(CLASSES - 1))).agg(F.sum("n")).collect():
+        totals[c] += n
+    known = np.append(frequent["word"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, known, np.log(np.append(frequent["n"].to_numpy(np.float64), 1)), np.log(totals)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, known, logs, log_totals = shared.value
         for batch in batches:
-            counts, sums = [], []
-            for text in text_bytes(batch.column(1)):
-                words = classes(text)
-                places, total = np.arange(REACH, len(words) - REACH), 0.0
+            counts, sums, others = [], [], []
+            for text in text_bytes(batch.column(2)):
+                hashes = words_of(text)
+                words = classes(hashes)
+                places, at = np.arange(REACH, len(words) - REACH), np.searchsorted(known, hashes)
+                found = known[at] == hashes
+                total = float(logs[at[found]].sum() - log_totals[words[places]].sum())
                 for start in range(0, len(places), 1024):
-                    total += log_probability(shared.value, words, places[start:start + 1024])
+                    total += log_probability(weights, words, places[start:start + 1024])
                 counts.append(len(places))
                 sums.append(total)
-            means = [s / n if n else None for s, n in zip(sums, counts, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(sums, pa.float64()), pa.array(means, pa.float64())],
-                                             names=["doc_id", "n_words", "log_probability", "mean_log_probability"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_words long, log_probability double, mean_log_probability double")
+                others.append(hashes[~found])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(sums, pa.float64()),
+                                              pa.array(others, pa.list_(pa.int64()))], names=["row", "doc_id", "n_words", "sum", "others"])
+
+    rows = save(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+                .mapInArrow(run, "row long, doc_id long, n_words long, sum double, others array<long>"), "scores")
+    others = (rows.select("row", F.explode("others").alias("word")).join(model.counts.where("n > 1"), "word")  # the logarithm of 1 adds nothing
+              .groupBy("row").agg(F.sum(F.round(F.log("n") * FINE).cast("long")).alias("more")))
+    total = F.col("sum") + F.coalesce("more", F.lit(0)) / FINE
+    return (rows.join(others, "row", "left").select("doc_id", "n_words", total.alias("log_probability"))
+            .withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words"))))

@@ -242,3 +242,15 @@ def test_language_model_prefers_the_corpus_order(spark, nothing):
     assert got[0].mean_log_probability > got[1].mean_log_probability + 1
     assert (got[2].n_words, got[2].log_probability, got[2].mean_log_probability) == (0, 0.0, None)
     assert pseudo_likelihood.score(nothing, pseudo_likelihood.train(nothing)).count() == 0
+
+
+def test_each_word_has_a_probability_of_its_own(spark, monkeypatch):
+    # Made-up words; there are far more of them than classes, so many share the class of the common one.
+    texts = ["common"] * 6000 + [f"junk{i}" for i in range(2000) for _ in range(1 + i % 2)]
+    model = pseudo_likelihood.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = spark.createDataFrame(list(enumerate(["common", *[f"junk{i}" for i in range(2000)], "unseen"])), "doc_id long, text string")
+    got = {r.doc_id: r.log_probability for r in pseudo_likelihood.score(asked, model).collect()}
+    assert got[0] > max(v for k, v in got.items() if k) + 3
+    assert sum(np.exp(v) for k, v in got.items() if k < 2001) < 1
+    monkeypatch.setattr(pseudo_likelihood, "FREQUENT", 1)
+    assert {r.doc_id: r.log_probability for r in pseudo_likelihood.score(asked, model).collect()} == pytest.approx(got)
