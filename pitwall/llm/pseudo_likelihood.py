@@ -6,7 +6,7 @@ A text's score is the sum of the log-probabilities of all its words, each hidden
 
 The table of word counts grows with the corpus. Its ``FREQUENT`` first words go to every task; the others are joined by key.
 
-Training goes over the whole corpus in rounds. Each task starts from the same weights, learns from a share of the words of all its
+Training goes over the whole corpus in rounds. Each task starts from the same weights, learns from every word of all its
 documents by gradient descent in numpy, and returns its weights; Spark averages them, weighted by the words seen. The driver
 receives one set of weights a round.
 """
@@ -28,8 +28,8 @@ CLASSES = 256  # the last one stands for what is beyond the ends of a text
 REACH = 2
 HIDDEN = 32
 ROUNDS = 2
-MASKED = 16  # one word of so many is predicted in a training round
 BATCH = 256
+BLOCK_WORDS = 4096  # texts are put together up to so many words, which are then learned in random order
 RATE = 0.1
 LIMITS = {"output": 1.5, "prior": 10.0}  # of a weight's size; they keep exp(score) of any class within 32-bit floats
 FREQUENT = 1 << 16
@@ -94,21 +94,33 @@ def log_probability(weights: dict[str, np.ndarray], words: np.ndarray, places: n
 def learn(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], words: np.ndarray, places: np.ndarray) -> None:
     """One step of gradient descent, with rates that shrink as gradients add up."""
     hidden, scores = predict(weights, words, places)
-    error = np.exp(scores)
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(places)), words[places]] -= 1
-    error /= len(places)
+    error = np.exp(scores, out=scores)
+    error /= error.sum(axis=1, keepdims=True) * len(places)
+    error[np.arange(len(places)), words[places]] -= 1 / len(places)
     back = error @ weights["output"].T * (1 - hidden ** 2)
-    context = np.zeros(SHAPES["context"], np.float32)
-    for i, o in enumerate(OFFSETS):
-        np.add.at(context[i], words[places + o], back)
-    for k, g in {"context": context, "inner": back.sum(0), "output": hidden.T @ error, "prior": error.sum(0)}.items():
+    for k, g in {"inner": back.sum(0), "output": hidden.T @ error, "prior": error.sum(0)}.items():
         squares[k] += g * g
         weights[k] -= RATE * g / np.sqrt(squares[k])
+    for i, o in enumerate(OFFSETS):  # only the classes that stand there have a gradient
+        near = words[places + o]
+        order = np.argsort(near, kind="stable")
+        near = near[order]
+        first = np.flatnonzero(np.concatenate([[True], near[1:] != near[:-1]]))
+        g, own = np.add.reduceat(back[order], first, axis=0), near[first]
+        squares["context"][i, own] += g * g
+        weights["context"][i, own] -= RATE * g / np.sqrt(squares["context"][i, own])
     for k, limit in LIMITS.items():
         np.clip(weights[k], -limit, limit, out=weights[k])
 
 
+def learn_block(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], texts: list[np.ndarray], seed: list[int]) -> None:
+    """Learn from every word of ``texts`` once, in random order and batches of nearly equal size."""
+    words = np.concatenate(texts)
+    places = np.random.default_rng(seed).permutation(np.flatnonzero(words != CLASSES - 1))
+    for batch in np.array_split(places, -(-len(places) // BATCH)):
+        learn(weights, squares, words, batch)
+
+
 def train(docs: DataFrame, rounds: int = ROUNDS) -> Model:
     """A model of all texts."""
     return Model(train_weights(docs, rounds), save(count_words(docs), "word-counts"))
@@ -129,16 +141,11 @@ def train_weights(docs: DataFrame, rounds: int) -> dict[str, np.ndarray]:
                     waiting.append(words)
                     held += len(words) - 2 * REACH
                     seen += len(words) - 2 * REACH
-                    if held >= BATCH * MASKED:
-                        joined = np.concatenate(waiting)
-                        places = np.flatnonzero(joined != CLASSES - 1)
-                        places = np.random.default_rng([number, seen]).permutation(places)[:len(places) // MASKED]
-                        for start in range(0, len(places), BATCH):
-                            learn(own, squares, joined, places[start:start + BATCH])
+                    if held >= BLOCK_WORDS:
+                        learn_block(own, squares, waiting, [number, seen])
                         waiting, held = [], 0
             if held:
-                joined = np.concatenate(waiting)
-                learn(own, squares, joined, np.flatnonzero(joined != CLASSES - 1)[:BATCH])
+                learn_block(own, squares, waiting, [number, seen])
             if seen:
                 flat = np.concatenate([own[k].ravel() for k in SHAPES]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))],

@@ -254,3 +254,13 @@ def test_each_word_has_a_probability_of_its_own(spark, monkeypatch):
     assert sum(np.exp(v) for k, v in got.items() if k < 2001) < 1
     monkeypatch.setattr(pseudo_likelihood, "FREQUENT", 1)
     assert {r.doc_id: r.log_probability for r in pseudo_likelihood.score(asked, model).collect()} == pytest.approx(got)
+
+
+def test_language_model_learns_from_every_word(spark):
+    # Made up: one short text, whose first words say nothing about the order of the later ones.
+    cycle = ["the", "red", "fox", "ran", "far"]
+    text = " ".join(["x"] * 300 + cycle * 600)
+    model = pseudo_likelihood.train(spark.createDataFrame([(text,)], "text string").coalesce(1))
+    asked = spark.createDataFrame([(0, " ".join(cycle * 60)), (1, " ".join(random.Random(2).choices(cycle, k=300)))], "doc_id long, text string")
+    got = {r.doc_id: r.mean_log_probability for r in pseudo_likelihood.score(asked, model).collect()}
+    assert got[0] > got[1] + 1 and got[0] > -1
