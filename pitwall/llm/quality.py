@@ -54,7 +54,7 @@ def shape(word: bytes) -> bytes:
 
 class WordVectors(dict):
     """Word -> its row in ``table``: its context vector beside that of its shape. All words without a context vector that
-    have one shape share a row."""
+    have one shape share a row. The first row is zero, for words whose shape has no context vector either."""
 
     def __init__(self, contexts: dict[bytes, np.ndarray]):
         super().__init__()
@@ -63,11 +63,12 @@ class WordVectors(dict):
     def __missing__(self, word: bytes) -> int:
         kind = shape(word)
         unit = word if word in self.contexts else kind
-        if (row := self.rows.get(unit)) is None:
-            row = self.rows[unit] = min(len(self.rows), len(self.table) - 1)  # shapes beyond the known ones share the last row
-            if unit in self.contexts:
-                self.table[row, :WIDTH] = self.contexts[word] if unit is word else 0
-                self.table[row, WIDTH:] = self.contexts.get(kind, 0)
+        if unit not in self.contexts:
+            row = 0
+        elif (row := self.rows.get(unit)) is None:
+            row = self.rows[unit] = len(self.rows) + 1
+            self.table[row, :WIDTH] = self.contexts[word] if unit is word else 0
+            self.table[row, WIDTH:] = self.contexts.get(kind, 0)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = row

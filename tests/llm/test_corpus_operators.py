@@ -232,6 +232,12 @@ def test_quality_on_held_out_texts(spark, nothing):
     assert quality.with_quality(spark.createDataFrame([(1, None)], "doc_id long, text string"), alone).first().score == 0.5
 
 
+def test_known_words_keep_their_vectors_after_many_unknown_shapes():
+    vectors = quality.WordVectors({b"one": np.full(quality.WIDTH, 1.0), b"two": np.full(quality.WIDTH, 2.0)})
+    rows = {w: vectors[w] for w in (b"a!", b"b?", b"c;", b"D:", b"one", b"two")}
+    assert {w: vectors.table[i, 0] for w, i in rows.items()} == {b"a!": 0, b"b?": 0, b"c;": 0, b"D:": 0, b"one": 1, b"two": 2}
+
+
 def test_language_model_prefers_the_corpus_order(spark, nothing):
     cycle = ["the", "red", "fox", "ran", "far"]
     texts = spark.createDataFrame([(i, " ".join(cycle * 60)) for i in range(80)], "doc_id long, text string")
