@@ -16,7 +16,7 @@ from pitwall.operators.tables import Warehouse
 from pitwall.plans import audits, batch, dominance, ingest, presentation, race_stats, season_stats
 from pitwall.plans.layout import PRESENTATION, processed_specs
 from pitwall.session import apply_job_conf, new_run_dir
-from pitwall.sources.archive import RawArchive
+from pitwall.sources.archive import OverlayArchive, RawArchive
 
 # Label stamped as data_source on loaded rows: the upstream results feed.
 DATA_SOURCE = "Ergast API"
@@ -470,9 +470,11 @@ def _latest_drop(arch: RawArchive) -> str:
 
 
 def validate_and_clean(spark, archive_dir):
-    """Checks of the latest results drop; rejected rows go to quarantine."""
+    """Checks of the latest results drop; rejected rows go to quarantine, the others are loaded."""
     arch, wh = _setup(spark, archive_dir, "validate")
-    _, tagged = ingest.validate_and_clean(arch, wh, _latest_drop(arch))
+    drop = _latest_drop(arch)
+    clean, tagged = ingest.validate_and_clean(arch, wh, drop)
+    ingest.ingest_fact(OverlayArchive(arch, {"results": clean}), wh, "results", DATA_SOURCE, drop, report=False)
     return tagged
 
 

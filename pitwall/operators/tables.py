@@ -139,6 +139,19 @@ class Warehouse:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(spec.partition_by).parquet(self.path(spec.zone, spec.name)))
 
+    def replace_drops(self, spec: TableSpec, df: DataFrame, drops: Sequence[str]) -> None:
+        """Make ``df`` all that a table laid out by ``file_date`` holds of ``drops``. A drop without
+        rows in ``df`` ends up empty; other drops keep their files."""
+        filled = {r[0] for r in df.select("file_date").distinct().collect()}
+        if filled:
+            self.replace_partitions(spec, df)
+        if self.exists(spec):
+            held = self.read(spec).where(F.col("file_date").isin(list(drops)))
+            for stale in {r[0] for r in held.select("file_date").distinct().collect()} - filled:
+                (df.where(F.lit(False)).select(*spec.columns).drop("file_date").write.mode("overwrite")
+                 .option("partitionOverwriteMode", "static")
+                 .parquet(f"{self.path(spec.zone, spec.name)}/file_date={stale}"))
+
     def touched_partitions(self, spec: TableSpec, df: DataFrame) -> list:
         """Distinct partition values of ``df``: one small list per write, bounded
         by the table's partition count, never by its rows."""

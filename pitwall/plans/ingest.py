@@ -21,7 +21,7 @@ from pitwall.functions.columns import (
 )
 from pitwall.operators.tables import TableSpec, Warehouse
 from pitwall.operators.versions import lowest_per_key
-from pitwall.plans.layout import processed_specs
+from pitwall.plans.layout import QUARANTINE, RESULTS_WITHOUT_RACE, processed_specs
 from pitwall.sources.schemas import FACTS, SNAPSHOTS
 
 RENAMES = {
@@ -89,12 +89,22 @@ def ingest_snapshot(source, wh: Warehouse, dataset: str, data_source: str,
 
 def prepare_fact_drops(source, dataset: str, data_source: str, drops: Sequence[str],
                        spec: TableSpec, clock=None) -> DataFrame:
-    """Shaped, per-drop deduplicated rows of the given drops (not yet validated)."""
+    """Shaped, per-drop deduplicated rows of the given drops (not yet validated).
+    Results that name no race are left out; see :func:`quarantine_raceless`."""
     raw = source.facts(dataset, drops)
+    if dataset == "results":
+        raw = raw.where(F.col("raceId").isNotNull())
     shaped = shape(dataset, raw, data_source, None, spec, clock)
     return dedupe_drop(dataset, shaped)
 
 
+def quarantine_raceless(source, wh: Warehouse, drops: Sequence[str]) -> None:
+    """Set the drops' results without a race id aside, whole and with their drop date. Loading a
+    drop again replaces what it set aside before."""
+    raceless = source.facts("results", drops).where(F.col("raceId").isNull())
+    wh.replace_drops(RESULTS_WITHOUT_RACE, raceless, drops)
+
+
 def ingest_fact(source, wh: Warehouse, dataset: str, data_source: str, file_date: str,
                 clock=None, report: bool = True) -> tuple[int, int]:
     """Upsert one drop of a fact dataset.  Returns (rows read, rows in table).
@@ -152,6 +162,8 @@ def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
         return 0, -1
     else:
         read = -1
+    if dataset == "results":
+        quarantine_raceless(source, wh, drops)
     rows = prepare_fact_drops(source, dataset, data_source, drops, spec, clock)
     pending = latest_versions(dataset, rows, spec.keys)
     # NULL non-race key parts match each other, so replaying a drop is idempotent.
@@ -201,16 +213,15 @@ INGEST_REPORT_SCHEMA = "dataset STRING, rows_read BIGINT, rows_in_table BIGINT"
 
 def validate_and_clean(source, wh: Warehouse, file_date: str) -> tuple[DataFrame, DataFrame]:
     """Tag one drop of results with the first failing check; write the
-    rejected rows to the quarantine zone (the drop's partition is replaced,
-    so a rerun does not duplicate them) and return (clean rows, tagged rows).
+    rejected rows to the quarantine zone (they replace those of an earlier run,
+    also when none are left) and return (clean rows, tagged rows).
     The job never fails on bad rows."""
     from pitwall.plans.audits import validate_results
-    from pitwall.plans.layout import QUARANTINE
     drop = source.drop("results", file_date)
     tagged = validate_results(drop, source.drop("races", file_date),
                               source.drop("drivers", file_date),
                               source.drop("constructors", file_date))
-    wh.replace_partitions(QUARANTINE, tagged.where(F.col("reason").isNotNull()))
+    wh.replace_drops(QUARANTINE, tagged.where(F.col("reason").isNotNull()), [file_date])
     clean_ids = tagged.where(F.col("reason").isNull()).select("resultId").distinct()
     clean = drop.join(clean_ids, "resultId", "left_semi")
     return clean, tagged

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import StructType
 
 from pitwall.operators.tables import TableSpec, race_bucket
-from pitwall.sources.schemas import columns
+from pitwall.sources.schemas import archive_schema, columns
 
 LINEAGE_DDL = "data_source STRING, file_date STRING, ingestion_date TIMESTAMP"
 
@@ -90,3 +90,7 @@ PRESENTATION = {s.name: s for s in (RACE_RESULTS, DRIVER_STANDINGS, CONSTRUCTOR_
 QUARANTINE = TableSpec("results_quarantine", "quarantine", _ddl(
     "resultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, "
     "file_date STRING, reason STRING"), partition_by="file_date")
+
+# Delivered results that name no race, whole, so that they can be repaired and sent again.
+RESULTS_WITHOUT_RACE = TableSpec("results_without_race", "quarantine", archive_schema("results"),
+                                 partition_by="file_date")

@@ -182,16 +182,33 @@ def test_conflicting_rows_in_a_drop_fail_without_writing(spark, scratch):
     assert sorted(r.driver_id for r in wh.read(spec).collect()) == [1, 2]
 
 
-def test_validated_batch_quarantines_bad_rows_and_loads_the_rest(spark, scratch):
-    from pitwall.plans.layout import QUARANTINE
+def _with_raceless_result(spark):
     arch = _archive(spark)
     # A made-up result with no race id joins the first drop.
     bad = spark.createDataFrame([_result(99, None, 1, 100, 5, 2.0, D1)], archive_schema("results"))
-    arch = FrameArchive(spark, {**arch.frames, "results": arch.frames["results"].unionByName(bad)})
+    return FrameArchive(spark, {**arch.frames, "results": arch.frames["results"].unionByName(bad)})
+
+
+def test_validated_batch_quarantines_bad_rows_and_loads_the_rest(spark, scratch):
+    from pitwall.plans.layout import QUARANTINE
     wh = Warehouse(spark, scratch)
-    with pytest.raises(Exception, match="NULL race_id"):
-        batch.process_batch(arch, Warehouse(spark, f"{scratch}/strict"), "test", D1)
-    counts = dict(batch.process_batch(arch, wh, "test", D1, validate=True))
+    counts = dict(batch.process_batch(_with_raceless_result(spark), wh, "test", D1, validate=True))
     assert counts["results"] == 8
     q = wh.read(QUARANTINE).collect()
     assert [(r.resultId, r.reason) for r in q] == [(99, "missing_key")]
+    # The drop comes again, repaired: nothing of it stays in quarantine.
+    batch.process_batch(_archive(spark), wh, "test", D1, validate=True)
+    assert wh.read(QUARANTINE).count() == 0
+
+
+def test_results_without_a_race_are_set_aside_and_the_rest_loads(spark, scratch):
+    from pitwall.plans.layout import RESULTS_WITHOUT_RACE
+    wh = Warehouse(spark, scratch)
+    for _ in range(2):
+        assert dict(batch.process_batch(_with_raceless_result(spark), wh, "test", D1))["results"] == 8
+        aside = wh.read(RESULTS_WITHOUT_RACE).collect()
+        assert [(r.resultId, r.raceId, r.points, r.file_date) for r in aside] == [(99, None, 2.0, D1)]
+    batch.process_batch(_archive(spark), wh, "test", D2)
+    assert wh.read(RESULTS_WITHOUT_RACE).count() == 1
+    batch.process_batch(_archive(spark), wh, "test", D1)
+    assert wh.read(RESULTS_WITHOUT_RACE).count() == 0
