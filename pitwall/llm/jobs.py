@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pitwall.llm import (
     pseudo_likelihood,
     quality,
     sharding,
+    spelling,
     suffix_dedup,
     token_counts,
 )
@@ -98,3 +100,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model trained on all of them."""
     docs = documents(spark, folder)
     return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+
+
+def with_missing_letters(run: str, doc: int) -> str:
+    """The run of letters, without one of them in every 31st pair of document and word: a corpus of known misspellings."""
+    mark = zlib.crc32(run.encode(), doc)
+    place = mark % len(run)
+    return run if mark % 31 else run[:place] + run[place + 1:]
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, some of which lack a letter, with the common form that each stands for."""
+    return spelling.spelling_variants(documents(spark, folder), form=with_missing_letters)
