@@ -31,7 +31,8 @@ def made_up_texts() -> list[str | None]:
             w = w[:i] + rng.choice(["", "a", "b", "é", w[i] + "ö"]) + w[i + 1:]
         out.append(w.upper() if rng.random() < 0.2 else w)
     texts = [" ".join(out[i:i + 300]) for i in range(0, 2700, 300)]
-    return [None, "", " \n", "ab1cd 2", "x" * 5000, *texts, texts[0], "-".join(out[2700:])]
+    steps = "someword " * 400 + "somewort " * 30 + "somwort " * 2
+    return [None, "", " \n", "ab1cd 2", "x" * 5000, steps, *texts, texts[0], "-".join(out[2700:])]
 
 
 @pytest.mark.parametrize("form", [spelling.plain_word, jobs.with_missing_letters])
