@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import (
+    decontamination,
     exact_dedup,
     fingerprints,
     near_dedup,
@@ -112,3 +113,11 @@ def with_missing_letters(run: str, doc: int) -> str:
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The words of all documents, some of which lack a letter, with the common form that each stands for."""
     return spelling.spelling_variants(documents(spark, folder), form=with_missing_letters)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is also in a benchmark, and in which of its items."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return (decontamination.find_contamination(documents(spark, folder), items)
+            .select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+                    (F.col("n_hit") > 0).alias("contaminated")))
