@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import (
+    alignment,
     decontamination,
     exact_dedup,
     fingerprints,
@@ -24,6 +26,7 @@ from pitwall.llm import (
 )
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -121,3 +124,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return (decontamination.find_contamination(documents(spark, folder), items)
             .select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer overlap in every document, and how usual these links are."""
+    return alignment.align_tokens(documents(spark, folder), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL),
+                                  lambda groups: hashlib.sha256(groups.encode()).hexdigest()).withColumnRenamed("groups", "groups_sha256")
