@@ -19,15 +19,16 @@ from pitwall.llm.frames import save
 
 SLOTS = 1 << 20
 CAPITALS = "".join(map(chr, range(65, 91)))
-# The ASCII characters that are neither letters nor digits.
-SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+# All ASCII characters but letters and digits.
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text: runs of ASCII letters, digits and all characters beyond ASCII, with A-Z lower-cased.
     Null has none."""
-    plain = F.trim(F.translate(text, CAPITALS + SEPARATORS, CAPITALS.lower() + " " * len(SEPARATORS)))
-    return F.when(F.length(plain) > 0, F.split(plain, " +")).otherwise(F.array().cast("array<string>"))
+    is_ascii = F.octet_length(text) == F.length(text)
+    lower = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
+    return F.array_remove(F.split(F.coalesce(lower, F.lit("")), SEPARATORS), "")
 
 
 def slot(word: Column) -> Column:
@@ -36,7 +37,8 @@ def slot(word: Column) -> Column:
 
 def with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each window (``words``) its rarest word in all documents, ``word``, and the word's place in it, ``place``."""
-    counts = (docs.select(F.explode(words_of(F.col("text"))).alias("word"))
+    # The outer form keeps the optimizer from adding a filter that would split every text once more.
+    counts = (docs.select(F.explode_outer(words_of(F.col("text"))).alias("word"))
               .groupBy(slot(F.col("word")).alias("slot")).agg(F.count(F.lit(1)).alias("n")))
     ranked = (windows.select("window_id", F.posexplode("words").alias("place", "word"))
               .withColumn("slot", slot(F.col("word"))).join(counts, "slot", "left")
@@ -62,7 +64,7 @@ def find_windows(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     prefixes = save(with_rarest_word(windows, docs), "prefixes")
     wanted = prefixes.select(slot(F.col("word")).alias("slot")).distinct()  # at most SLOTS rows
     places = (docs.select(*text_key(), words_of(F.col("text")).alias("_all"))
-              .select("doc_id", "text_hash", "_all", F.size("_all").alias("n_words"), F.posexplode("_all").alias("at", "word"))
+              .select("doc_id", "text_hash", "_all", F.size("_all").alias("n_words"), F.posexplode_outer("_all").alias("at", "word"))
               .withColumn("slot", slot(F.col("word"))).join(F.broadcast(wanted), "slot", "left_semi"))
     first = F.greatest(F.col("at") - (size - 1), F.lit(0))
     nearby = places.select("doc_id", "text_hash", "n_words", "at", "word", first.alias("first"), F.slice("_all", first + 1, 2 * size - 1).alias("nearby"))
