@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -95,6 +96,7 @@ class Aligner:
         self.a_bytes = [b"" if (t := vocabulary.get(i, "")) in special else bytes(letters[c] for c in t) for i in range(max(vocabulary) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [b"" if self.b.is_control(i) or self.b.is_unknown(i) else piece_bytes(p) for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
         self.space = self.b.piece_to_id("▁")
         with open(tokenizer, encoding="utf-8") as f:
             spec = json.load(f)
@@ -102,6 +104,7 @@ class Aligner:
         self.by_word = (before["type"] == "ByteLevel" and before["use_regex"] and spec["normalizer"] is None
                         and not any(re.search("[^▁]▁", p) for p in pieces))
         self.words: dict[str, Word | None] = {}
+        self.older: dict[str, Word | None] = {}
 
     def split(self, text: str) -> list[str]:
         """The words of a text, without the space before each. White space beyond that stays with the word behind it."""
@@ -115,10 +118,8 @@ class Aligner:
         b_ids = [ids if t else [self.space] for t, ids in zip(texts, self.b.encode(texts, num_threads=1), strict=True)]
         spelled = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == b" " + t.encode()
                    for t, x, y in zip(texts, a_ids, b_ids, strict=True)]
-        a = np.array([i for ids, ok in zip(a_ids, spelled, strict=True) if ok for i in ids], np.int64)
-        b = np.array([i for ids, ok in zip(b_ids, spelled, strict=True) if ok for i in ids], np.int64)
-        a_ends = np.cumsum([len(self.a_bytes[i]) for i in a], dtype=np.int64)
-        b_ends = np.cumsum([len(self.b_bytes[i]) for i in b], dtype=np.int64)
+        a, b = (np.fromiter(chain.from_iterable(compress(ids, spelled)), np.int64) for ids in (a_ids, b_ids))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         ends, in_a, in_b = merge_path(a_ends, b_ends)
         links = a[in_a] << 32 | b[in_b]
         closed = np.flatnonzero((a_ends[in_a] == ends) & (b_ends[in_b] == ends))  # links that end a group
@@ -142,10 +143,14 @@ class Aligner:
         return out
 
     def look_up(self, words: list[str]) -> None:
-        """Align those of ``words`` that aren't known yet. At ``CACHED_WORDS`` the older ones are forgotten."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
+        """Align those of ``words`` that aren't known yet. At half of ``CACHED_WORDS`` the cache starts afresh, and words that
+        come up again are taken over from the half before."""
+        if len(self.words) > CACHED_WORDS // 2:
+            self.words, self.older = {}, self.words
+        missing = set(words).difference(self.words)
+        again = missing.intersection(self.older)
+        self.words.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        new = list(missing - again)
         for start in range(0, len(new), 20_000):
             part = new[start:start + 20_000]
             self.words.update(zip(part, self.align(part), strict=True))
