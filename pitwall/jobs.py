@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.tables import Warehouse
-from pitwall.plans import audits, batch, dominance, ingest, presentation, race_stats, season_stats
+from pitwall.plans import audits, batch, dashboards, dominance, ingest, presentation, race_stats, season_stats, timelines
 from pitwall.plans.layout import PRESENTATION, processed_specs
 from pitwall.session import apply_job_conf, new_run_dir
 from pitwall.sources.archive import OverlayArchive, RawArchive
@@ -679,3 +679,50 @@ SELECT * FROM results ORDER BY resultId NULLS FIRST, file_date NULLS FIRST,
 def dominant_drivers_by_decade(spark, archive_dir):
     """Driver dominance inside each decade, with at least 25 scored finishes in it."""
     return dominance.dominance_by_decade(scored_table(spark, archive_dir), "driver_name", 25)
+
+
+# -- timelines ------------------------------------------------------------------------------
+
+def form_before_qualifying(spark, archive_dir):
+    """Each qualifying entry with the driver's latest earlier race start."""
+    t = _tables(spark, archive_dir)
+    return timelines.form_before_qualifying(t["qualifying"], t["results"], t["races"])
+
+
+def overlapping_team_stints(spark, archive_dir):
+    """Pairs of drivers who were with one team at the same time."""
+    t = _tables(spark, archive_dir)
+    return timelines.overlapping_team_stints(t["results"], t["races"])
+
+
+def standings_changes(spark, archive_dir):
+    """What each results drop changed in the driver standings, late corrections to old seasons included."""
+    apply_job_conf(spark)
+    arch, specs = RawArchive(spark, archive_dir), processed_specs()
+    drops = _fact_drops(arch, "results")
+    by_drop = ingest.prepare_fact_drops(arch, "results", DATA_SOURCE, drops, specs["results"])
+    dims = [ingest.shape(n, arch.table(n), DATA_SOURCE, drops[-1], specs[n]) for n in ("races", "circuits", "drivers", "constructors")]
+    return timelines.standings_changes(presentation.denormalise_results(by_drop, *dims))
+
+
+# -- dashboards -----------------------------------------------------------------------------
+
+def points_subtotals(spark, archive_dir):
+    """Points, wins and entries by season, team and nationality with every subtotal."""
+    t = _tables(spark, archive_dir)
+    return dashboards.points_subtotals(t["results"], t["races"], t["drivers"])
+
+
+def missing_values_by_drop(spark, archive_dir):
+    """Missing values and placeholders per column and drop of every raw table."""
+    return dashboards.missing_values(_tables(spark, archive_dir))
+
+
+def circuit_lap_profiles(spark, archive_dir):
+    """Lap-time percentiles and driver numbers per circuit from summaries stored drop by drop."""
+    arch, wh = _setup(spark, archive_dir, "lap-profiles")
+    drops, races = _fact_drops(arch, "lap_times"), arch.table("races")
+    for news in (drops[:-1], drops[-1:]):  # the archive so far, then the latest drop by itself
+        if news:
+            dashboards.summarise_laps(wh, arch.facts("lap_times", news), races)
+    return dashboards.circuit_lap_profiles(wh)

@@ -280,6 +280,11 @@ FROM k GROUP BY driverId"""
 
 def driver_team_stints(results: DataFrame, races: DataFrame) -> DataFrame:
     """Maximal runs of consecutive starts with one team (NULL team is a value)."""
+    return career_stints(results, races).drop("first_day", "last_day")
+
+
+def career_stints(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Team stints with the first and the last day of their races."""
     seq = _driver_sequence(results, races, ["constructorId"])
     prev = seq.select("driverId", (F.col("seq") + 1).alias("seq"),
                       F.col("constructorId").alias("_prev"), F.lit(True).alias("_has_prev"))
@@ -292,7 +297,8 @@ def driver_team_stints(results: DataFrame, races: DataFrame) -> DataFrame:
         F.first("constructorId").alias("constructorId"),
         F.min_by("raceId", "seq").alias("first_raceId"),
         F.max_by("raceId", "seq").alias("last_raceId"),
-        F.count(F.lit(1)).alias("starts")).drop("_stint")
+        F.count(F.lit(1)).alias("starts"),
+        F.min("date").alias("first_day"), F.max("date").alias("last_day")).drop("_stint")
 
 
 DRIVER_TEAM_STINTS_SQL = "WITH " + CURRENT_RACED_CTE + """

@@ -75,11 +75,8 @@ scored_table AS (
          l.p AS position, l.pts AS points, l.c AS calculated_points FROM scored
 )"""
 
-# race_results as left by every drop in date order (audit time left out):
-# each drop's results (one per race and driver) joined to race, circuit,
-# driver and team; per (race, driver name) the first drop's row count holds
-# copies of the last drop's row; NULL names are inserted by every drop.
-RACE_RESULTS_CTE = """
+# Each drop's results (one per race and driver) joined to race, circuit, driver and team.
+RACE_RESULTS_SOURCE_CTE = """
 drop_rows AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) AS rn
@@ -94,7 +91,13 @@ rr_src AS (
   JOIN circuits ci ON ra.circuitId = ci.circuitId
   JOIN drivers d ON dr.driverId = d.driverId
   JOIN constructors c ON dr.constructorId = c.constructorId
-),
+)"""
+
+# race_results as left by every drop in date order (audit time left out):
+# each drop's results (one per race and driver) joined to race, circuit,
+# driver and team; per (race, driver name) the first drop's row count holds
+# copies of the last drop's row; NULL names are inserted by every drop.
+RACE_RESULTS_CTE = RACE_RESULTS_SOURCE_CTE + """,
 rr_span AS (
   SELECT race_id, driver_name, min(file_date) AS f, max(file_date) AS l
   FROM rr_src WHERE driver_name IS NOT NULL GROUP BY race_id, driver_name

@@ -10,14 +10,14 @@ the folder name instead and the reader adds the column.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    DateType, DoubleType, FloatType, IntegerType, LongType, StringType,
+    BinaryType, DateType, DoubleType, FloatType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
 # Flat column types used in declared column lists.
 _TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(),
           "DOUBLE": DoubleType(), "FLOAT": FloatType(), "DATE": DateType(),
-          "TIMESTAMP": TimestampType()}
+          "TIMESTAMP": TimestampType(), "BINARY": BinaryType()}
 
 
 def columns(spec: str) -> StructType:
