@@ -30,8 +30,6 @@ from pitwall.operators.graph import connected_components
 
 BANDS, SYMBOLS = 12, 7
 WORDS, PERCENT = 5, 80
-# Signatures that differ in more symbols than this belong to less similar texts, but for 1 in 10,000 at the threshold.
-FAR = 31
 BLOCK_NODES, BLOCK_SHINGLES = 1024, 1 << 21
 _random = np.random.default_rng(2024)
 FACTORS = _random.integers(0, 1 << 63, (BANDS * SYMBOLS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,7 +99,7 @@ def joining_links(block: pa.Table, percent: int) -> list[tuple[int, int]]:
     """Links between nodes of different components in one block, or between the two halves of a pair of blocks. A pair of nodes is
     looked at only under the first key that they have in common, nearest pairs first."""
     signatures = np.frombuffer(b"".join(x.as_py() for x in block["signature"]), "<u2").reshape(len(block), -1)
-    sets = [np.frombuffer(x.as_py(), "<u4") for x in block["shingles"]]
+    sets = [np.frombuffer(x.as_py(), "<u8") for x in block["shingles"]]
     node, component, part = (block[c].to_numpy() for c in ("node", "component", "part"))
     sizes, place = np.array([len(x) for x in sets]), block["key"][0].as_py() & 127
     halves = [np.flatnonzero(part == p) for p in np.unique(part)]
@@ -112,7 +110,6 @@ def joining_links(block: pa.Table, percent: int) -> list[tuple[int, int]]:
         fits = 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
         others = others[fits]
         distance = (signatures[others] != signatures[i]).sum(axis=1)
-        others, distance = others[distance <= FAR], distance[distance <= FAR]
         here = first_common_place(signatures[others], np.broadcast_to(signatures[i], (len(others), signatures.shape[1]))) == place
         pairs += zip(distance[here].tolist(), [int(i)] * int(here.sum()), others[here].tolist(), strict=True)
     joined = {c: c for c in component.tolist()}
@@ -136,7 +133,7 @@ def compare_apart(members: DataFrame, nodes: DataFrame, texts: DataFrame, words:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(shingle_set(t, words).astype("<u4")).tobytes() for t in text_bytes(batch.column("text"))]
+            found = [shingle_set(t, words).tobytes() for t in text_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("signature"), pa.array(found, pa.binary())],
                                              names=["node", "signature", "shingles"])
 

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
-import xxhash
 
 from pitwall.llm.frames import word_blocks
 
-CACHED_WORDS = 800_000
-
-
-class WordHashes(dict):
-    """Word -> a 64-bit hash that is the same in every process."""
+FACTOR = 0xD1342543DE82EF95  # odd, so that every power has an inverse
+# A random number for each byte, and none for white space.
+BYTE_VALUES = np.random.default_rng(77).integers(1, 1 << 63, 256, np.uint64)
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BYTE_VALUES[IS_SPACE] = 0
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
 
-
-_hashes = WordHashes()  # of this worker; it outlives a task
+@cache
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of FACTOR and of its inverse, modulo 2 ** 64."""
+    factors = np.ones((2, size), np.uint64)
+    factors[0, 1:], factors[1, 1:] = np.uint64(FACTOR), np.uint64(pow(FACTOR, -1, 1 << 64))
+    return tuple(np.multiply.accumulate(factors, axis=1, dtype=np.uint64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -30,9 +30,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def block_hashes(text: bytes) -> np.ndarray:
+    """The hash of each word of a block: its bytes' numbers times rising powers, as differences of one running sum over the block."""
+    codes = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(IS_SPACE[codes], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    rising, falling = powers(1 << max(12, len(codes).bit_length()))
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[codes] * rising[:len(codes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * falling[starts])
+
+
 def word_hashes(text: bytes) -> np.ndarray:
-    """The hash of each word, where words are what stands between ASCII white space."""
-    parts = [np.fromiter(map(_hashes.__getitem__, block.split()), np.uint64) for block in word_blocks(text)]
+    """A 64-bit hash of each word, the same in every process, where words are what stands between ASCII white space."""
+    parts = [block_hashes(block) for block in word_blocks(text)]
     return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
 
