@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import text_bytes, word_blocks
+from pitwall.llm.frames import save, text_bytes, word_blocks
 
 SAMPLE = 8_000
 VOCABULARY = 8192
@@ -185,7 +185,7 @@ def context_vectors(sample: DataFrame) -> dict[bytes, np.ndarray]:
 def train_quality_model(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> Network:
     """``labels``: doc_id and ``label`` (0 or 1). Without labels, or with one kind of them only, every text has that kind's
     smoothed share as its score."""
-    sample = labelled_sample(docs, labels, limit).persist()
+    sample = save(labelled_sample(docs, labels, limit), "sample")
     contexts = context_vectors(sample)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +195,6 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(pooled, pa.binary()), batch.column("label")], names=["doc_id", "x", "label"])
 
     rows = sample.selectExpr("cast(doc_id as long) doc_id", "text", "cast(label as double) label").mapInArrow(pool, "doc_id long, x binary, label double").collect()
-    sample.unpersist()
     rows.sort(key=lambda r: (xxhash.xxh3_64_intdigest(str(r["doc_id"])), r["doc_id"], r["x"]))
     y = np.array([r["label"] for r in rows])
     x = np.stack([np.frombuffer(r["x"], np.float32) for r in rows] or [np.zeros(2 * WIDTH + SHARES, np.float32)])
@@ -205,9 +204,6 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE)
     return train_network(contexts, x, y)
 
 
-_latest: list = [None, None]  # model and word vectors of this worker; they outlive a task
-
-
 def with_quality(docs: DataFrame, model: Network, out: str = "score") -> DataFrame:
     """Add ``out``: the probability that the text, read whole, is good. Null texts count as empty. Only the text is looked
     at; a column named ``out`` is replaced."""
@@ -216,9 +212,7 @@ def with_quality(docs: DataFrame, model: Network, out: str = "score") -> DataFra
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         net = shared.value
-        if _latest[0] is not net:
-            _latest[:] = net, WordVectors(net.contexts)
-        pool = _latest[1].pool
+        pool = WordVectors(net.contexts).pool
         for batch in texts:
             x = np.stack([pool((t or "").encode()) for t in batch]) if len(batch) else np.zeros((0, len(net.mean)))
             yield pd.Series(net.probability(x))
