@@ -726,3 +726,45 @@ def circuit_lap_profiles(spark, archive_dir):
         if news:
             dashboards.summarise_laps(wh, arch.facts("lap_times", news), races)
     return dashboards.circuit_lap_profiles(wh)
+
+
+# -- streams that wait for time to pass --------------------------------------------------------
+
+def _follow(queries, arch: RawArchive, wh: Warehouse, datasets) -> None:
+    """Land every drop of ``datasets`` in date order and let the queries finish each before the next."""
+    from pitwall.sources.feed import land_drop
+    delivered = {t: set(_fact_drops(arch, t)) for t in datasets}
+    try:
+        for drop in sorted(set().union(*delivered.values())):
+            for t in datasets:
+                if drop in delivered[t]:
+                    land_drop(arch, t, f"{wh.root}/landing", drop)
+            for q in queries:
+                q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def stream_weekly_summary(spark, archive_dir):
+    """Totals of each race week from a stream of results, with the rows that came after their week had closed."""
+    from pitwall.streaming import timed
+    arch, wh = _setup(spark, archive_dir, "stream-weekly")
+    _follow(timed.start_weekly_summary(arch.table("races"), f"{wh.root}/landing", wh, f"{wh.root}/checkpoint"), arch, wh, ["results"])
+    return timed.weekly_summary(wh)
+
+
+def stream_stops_with_laps(spark, archive_dir):
+    """Pit stops with the laps they were made on, from two streams."""
+    from pitwall.streaming import timed
+    arch, wh = _setup(spark, archive_dir, "stream-stops")
+    _follow([timed.start_stops_with_laps(spark, f"{wh.root}/landing", wh, f"{wh.root}/checkpoint")], arch, wh, ["pit_stops", "lap_times"])
+    return timed.stops_with_laps(wh)
+
+
+def stream_result_finality(spark, archive_dir):
+    """When each race's results became final, and the corrections that came later."""
+    from pitwall.streaming import timed
+    arch, wh = _setup(spark, archive_dir, "stream-final")
+    _follow([timed.start_result_finality(spark, f"{wh.root}/landing", wh, f"{wh.root}/checkpoint")], arch, wh, ["results"])
+    return timed.result_finality(wh)
