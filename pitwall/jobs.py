@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.tables import Warehouse
-from pitwall.plans import audits, batch, dashboards, dominance, ingest, presentation, race_stats, season_stats, timelines
+from pitwall.plans import audits, batch, dashboards, dominance, entries, ingest, presentation, race_stats, season_stats, timelines
 from pitwall.plans.layout import PRESENTATION, processed_specs
 from pitwall.session import apply_job_conf, new_run_dir
 from pitwall.sources.archive import OverlayArchive, RawArchive
@@ -768,3 +768,29 @@ def stream_result_finality(spark, archive_dir):
     arch, wh = _setup(spark, archive_dir, "stream-final")
     _follow([timed.start_result_finality(spark, f"{wh.root}/landing", wh, f"{wh.root}/checkpoint")], arch, wh, ["results"])
     return timed.result_finality(wh)
+
+
+# -- entries, partial drops, published reports ----------------------------------------------------
+
+def stint_pace(spark, archive_dir):
+    """Laps and pace of every stint between pit stops."""
+    t = _tables(spark, archive_dir)
+    return entries.stint_pace(t["lap_times"], t["pit_stops"])
+
+
+def race_entry_facts(spark, archive_dir):
+    """The stored table of race entries: result, qualifying, stops and pace of each car in one row."""
+    _, wh = _setup(spark, archive_dir, "entry-facts")
+    return entries.refresh_entry_facts(wh, _tables(spark, archive_dir))
+
+
+def load_partial_drops(spark, archive_dir):
+    """What each drop delivered of every fact dataset, after loading whatever was there."""
+    arch, wh = _setup(spark, archive_dir, "partial-drops")
+    return ingest.load_partial_drops(arch, wh, DATA_SOURCE, arch.list_drop_dates())
+
+
+def publish_dominance_reports(spark, archive_dir):
+    """Dominance rankings and yearly trends, refreshed from the stored scored table of a maintained warehouse."""
+    wh, _ = _through_last_drop(spark, archive_dir, "reports", [presentation.refresh_scored], ["calculated_race_results"])
+    return dominance.publish_reports(wh)

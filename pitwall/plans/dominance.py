@@ -9,12 +9,16 @@ namesakes merge and a NULL name forms its own group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.ranking import global_rank
+from pitwall.operators.tables import TableSpec, Warehouse
+from pitwall.plans.layout import CALCULATED_RACE_RESULTS
 from pitwall.plans.sql_common import SCORED_CTE
+from pitwall.sources.schemas import columns
 
 DRIVER_ERAS = ((2011, 2020), (2001, 2010))
 # The default team eras overlap in 2011: the earlier one ends in 2011.
@@ -134,3 +138,42 @@ SELECT CAST(floor(race_year / 10) * 10 AS INTEGER) AS decade_start,
        count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
        avg(calculated_points) AS avg_points
 FROM scored_table GROUP BY 1, 2, driver_name HAVING count(*) >= 25"""
+
+
+# -- stored reports ------------------------------------------------------------------------------
+
+REPORT_COLUMNS = "race_year INT, name STRING, total_races BIGINT, total_points BIGINT, avg_points DOUBLE, rank INT"
+# The yearly trend of each ranking, with the least number of scored finishes and the last rank that the trend shows.
+REPORTS = {"driver_name": ("driver_ranking", "top_drivers_by_year", 50, 10), "team_name": ("team_ranking", "top_teams_by_year", 100, 5)}
+
+
+def report_spec(name: str) -> TableSpec:
+    return TableSpec(name, "presentation", columns(REPORT_COLUMNS))
+
+
+def publish_reports(wh: Warehouse) -> DataFrame:
+    """Refresh the stored rankings and yearly trends of drivers and teams from the stored scored table alone, and return them all.
+    Each report replaces its table whole, also when nobody qualifies."""
+    scored, out = wh.read(CALCULATED_RACE_RESULTS), []
+    for entity, (all_time, by_year, least, last) in REPORTS.items():
+        ranked = ranking(scored, entity, least, "rank").withColumnRenamed(entity, "name").withColumn("race_year", F.lit(None).cast("int"))
+        wh.overwrite(report_spec(all_time), ranked)
+        top = wh.read(report_spec(all_time)).where((F.col("rank") <= last) & F.col("name").isNotNull()).select("name", "rank")
+        yearly = (scored.withColumnRenamed(entity, "name").join(top, "name").groupBy("race_year", "name", "rank").agg(*_measures()))
+        wh.overwrite(report_spec(by_year), yearly)
+        out += [wh.read(report_spec(r)).select(F.lit(r).alias("report"), "*") for r in (all_time, by_year)]
+    return reduce(DataFrame.unionByName, out)
+
+
+def _published_sql() -> str:
+    parts = []
+    for entity, (all_time, by_year, least, last) in REPORTS.items():
+        ranked = (f"SELECT {entity} AS name, count(*) AS n, CAST(sum(calculated_points) AS BIGINT) AS p, avg(calculated_points) AS a, "
+                  f"CAST(rank() OVER (ORDER BY avg(calculated_points) DESC) AS INTEGER) AS r FROM scored_table GROUP BY {entity} HAVING count(*) >= {least}")
+        parts += [f"SELECT '{all_time}' AS report, NULL::INTEGER AS race_year, name, n AS total_races, p AS total_points, a AS avg_points, r AS rank FROM ({ranked})",
+                  f"SELECT '{by_year}', race_year, name, count(*), CAST(sum(calculated_points) AS BIGINT), avg(calculated_points), any_value(r) "
+                  f"FROM scored_table s JOIN ({ranked}) k ON s.{entity} = k.name WHERE r <= {last} GROUP BY race_year, name"]
+    return "WITH " + SCORED_CTE + " " + " UNION ALL ".join(parts)
+
+
+PUBLISHED_REPORTS_SQL = _published_sql()

@@ -12,8 +12,9 @@ instead of one per drop.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import (
@@ -206,6 +207,31 @@ def catch_up_batch(source, wh: Warehouse, data_source: str, drops: Sequence[str]
     return out
 
 
+def load_partial_drops(source, wh: Warehouse, data_source: str, drops: Sequence[str], clock=None) -> DataFrame:
+    """Load the facts of ``drops`` into empty processed tables although some drops lack whole datasets, and report for each drop and
+    dataset whether it was loaded or is missing, the rows read, and the rows that the table held after that drop.
+
+    Missing datasets are neither read nor written. All drops of a dataset are merged at once; a table's size after each drop follows
+    from the first drop that brought each key."""
+    reports = []
+    for dataset in FACTS:
+        spec = processed_specs(wh.race_bucket_width)[dataset]
+        every = wh.spark.createDataFrame([(d,) for d in drops], "file_date string")
+        present = source.delivered(dataset, drops)
+        counts = wh.spark.createDataFrame([], "file_date string, rows_read long, new long")
+        if present:
+            catch_up_facts(source, wh, dataset, data_source, present, clock, report=False)
+            rows = prepare_fact_drops(source, dataset, data_source, present, spec, clock)
+            first = rows.groupBy(*spec.keys).agg(F.min("file_date").alias("file_date")).groupBy("file_date").agg(F.count(F.lit(1)).alias("new"))
+            counts = source.facts(dataset, present).groupBy("file_date").agg(F.count(F.lit(1)).alias("rows_read")).join(first, "file_date", "left")
+        # One row per drop: a window over the calendar.
+        so_far = Window.partitionBy("dataset").orderBy("file_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        reports.append(every.join(counts, "file_date", "left").withColumn("dataset", F.lit(dataset)).select(
+            "file_date", "dataset", F.when(F.col("rows_read") > 0, "loaded").otherwise("missing").alias("status"),
+            F.coalesce("rows_read", F.lit(0)).alias("rows_read"), F.coalesce(F.sum("new").over(so_far), F.lit(0)).alias("rows_in_table")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 INGEST_REPORT_SCHEMA = "dataset STRING, rows_read BIGINT, rows_in_table BIGINT"
 
 

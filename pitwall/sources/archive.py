@@ -48,6 +48,10 @@ class Archive:
             df = df.where(F.col("file_date") <= F.lit(upto))
         return sorted(r.file_date for r in df.collect())
 
+    def delivered(self, dataset: str, drops) -> list[str]:
+        """Those of ``drops`` that hold rows of a fact dataset."""
+        return sorted(r.file_date for r in self.facts(dataset, drops).select("file_date").distinct().collect())
+
     def has_drop(self, file_date: str) -> bool:
         """True when any fact dataset has a row stamped ``file_date`` (exact text).
 

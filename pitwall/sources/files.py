@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pitwall.operators.tables import path_exists
 from pitwall.sources.schemas import (
     CONSTRUCTORS_DDL, FACTS, RAW_SCHEMAS, archive_schema,
 )
@@ -88,8 +89,18 @@ class DropFolders:
     def path(self, dataset: str, file_date: str) -> str:
         return f"{self.root}/{file_date}/{LAYOUTS[dataset].relpath}"
 
+    def delivers(self, dataset: str, file_date: str) -> bool:
+        """Whether the drop's folder holds the dataset; no file is read."""
+        return path_exists(self.spark, self.path(dataset, file_date))
+
+    def delivered(self, dataset: str, drops) -> list[str]:
+        """Those of ``drops`` that hold the dataset."""
+        return [d for d in sorted(drops) if self.delivers(dataset, d)]
+
     def drop(self, dataset: str, file_date: str) -> DataFrame:
-        """One dataset of one drop, in the archive schema (facts gain ``file_date``)."""
+        """One dataset of one drop, in the archive schema (facts gain ``file_date``). A dataset that the drop lacks has no rows."""
+        if not self.delivers(dataset, file_date):
+            return self.spark.createDataFrame([], archive_schema(dataset))
         df = read_layout(self.spark, LAYOUTS[dataset], self.path(dataset, file_date))
         if dataset in FACTS:
             df = df.withColumn("file_date", F.lit(file_date))
