@@ -51,10 +51,20 @@ def save(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Steps of a plan that leave at most one row of each row that they read.
+ROW_BY_ROW = ("Project", "Filter", "SubqueryAlias", "Relation", "LogicalRelation")
+
+
 def as_files(docs: DataFrame) -> DataFrame:
-    """``docs`` if it is a plain read of files, else the same rows written to the shared folder and read again."""
+    """``docs`` if it is a read of files that number their rows, at most with columns and filters on top, else the same rows written
+    to the shared folder and read again. After a join or an explode, several rows would share one place in a file."""
+    steps = docs._jdf.queryExecution().analyzed()
+    while steps.nodeName().startswith(ROW_BY_ROW) and steps.children().size() == 1:
+        steps = steps.children().head()
+    if not steps.nodeName().startswith(ROW_BY_ROW):
+        return save(docs, "rows")
     try:
-        docs.select("_metadata.file_path")
+        docs.select("_metadata.file_path", "_metadata.row_index")
         return docs
     except AnalysisException:
         return save(docs, "rows")

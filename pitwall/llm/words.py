@@ -27,13 +27,15 @@ CACHED_WORDS = 800_000
 
 
 def has_separate_words(path: str) -> bool:
-    """Whether the tokenizer file encodes a text as the sequence of its words."""
+    """Whether the tokenizer file encodes a text as the sequence of its words, whatever their case."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
     first = steps[0]
     special = [t["content"] for t in spec["added_tokens"] if t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"])]
-    return (first.get("type") == "Split" and first["pattern"].get("Regex") == WORD_PATTERN
+    normalizer = spec["normalizer"] or {}
+    lowers = any(n.get("type") == "Lowercase" for n in [normalizer, *normalizer.get("normalizers", [])])
+    return (lowers and first.get("type") == "Split" and first["pattern"].get("Regex") == WORD_PATTERN
             and first["behavior"] == "Removed" and first["invert"] and not special
             and spec["post_processor"] is None)
 
