@@ -1,7 +1,8 @@
 """Masked pseudo-likelihood of texts under a small bidirectional language model.
 
-The model predicts each word from the classes of the words around it, ``REACH`` on either side. A word's class is a hash of it. A network with one
-hidden layer gives a probability to every class, and a word has its share of that: how often it occurs in the corpus, of all words in its class.
+The model predicts each word from the classes of the words around it, ``REACH`` on either side. A word's class is a hash of it, written as two digits.
+A network with one hidden layer gives a probability to every first digit, and to every second one after the word's first. A word has its share of its
+class's probability: how often it occurs in the corpus, of all words in the class.
 A text's score is the sum of the log-probabilities of all its words, each hidden from the model in its turn.
 
 The table of word counts grows with the corpus. Its ``FREQUENT`` first words go to every task; the others are joined by key.
@@ -24,18 +25,21 @@ from pyspark.sql import functions as F
 from pitwall.llm.frames import save, text_bytes
 from pitwall.llm.shingles import word_hashes
 
-CLASSES = 256  # the last one stands for what is beyond the ends of a text
+DIGITS = 32
+CLASSES = DIGITS ** 2  # and one more for what is beyond the ends of a text
 REACH = 2
 HIDDEN = 32
 ROUNDS = 2
-BATCH = 256
-BLOCK_WORDS = 4096  # texts are put together up to so many words, which are then learned in random order
+BATCHES = 256, 2048  # words in a step: few at first, more as a task has seen more
+SLICE = 128
+BLOCK_WORDS = 1 << 14  # texts are put together up to so many words, which are then learned in random order
 RATE = 0.1
-LIMITS = {"output": 1.5, "prior": 10.0}  # of a weight's size; they keep exp(score) of any class within 32-bit floats
+LIMITS = {"output": 1.5, "first": 10.0, "second": 10.0}  # of a weight's size; they keep exp(score) within 32-bit floats
 FREQUENT = 1 << 16
 FINE = 1 << 30  # logarithms are added up as whole numbers of this fraction, so that their order doesn't matter
-OFFSETS = [i for i in range(-REACH, REACH + 1) if i]
-SHAPES = {"context": (len(OFFSETS), CLASSES, HIDDEN), "inner": (HIDDEN,), "output": (HIDDEN, CLASSES), "prior": (CLASSES,)}
+OFFSETS = np.array([[i] for i in range(-REACH, REACH + 1) if i])
+ROWS = np.arange(len(OFFSETS))[:, None] * (CLASSES + 1)  # each offset has rows of its own in "context"
+SHAPES = {"context": (len(OFFSETS) * (CLASSES + 1), HIDDEN), "inner": (HIDDEN,), "output": (HIDDEN, 2 * DIGITS), "first": (DIGITS,), "second": (DIGITS, DIGITS)}
 
 
 class Model(NamedTuple):
@@ -50,19 +54,33 @@ def words_of(text: bytes) -> np.ndarray:
 
 def classes(words: np.ndarray) -> np.ndarray:
     """Classes of a text's words, with the ends marked."""
-    ends = np.full(REACH, CLASSES - 1, np.uint8)
-    return np.concatenate([ends, (words % (CLASSES - 1)).astype(np.uint8), ends])
+    ends = np.full(REACH, CLASSES, np.int16)
+    return np.concatenate([ends, (words % CLASSES).astype(np.int16), ends])
 
 
-def count_words(docs: DataFrame) -> DataFrame:
+def hash_texts(docs: DataFrame) -> DataFrame:
+    """``words``, the 64-bit hashes of each text's words, for every row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([words_of(t).tobytes() for t in text_bytes(batch.column(0))], pa.binary())], names=["words"])
+
+    return docs.select("text").mapInArrow(run, "words binary")
+
+
+def hashes_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (np.frombuffer(words, np.int64) for words in text_bytes(batch.column(0)))
+
+
+def count_words(hashed: DataFrame) -> DataFrame:
     """word and n for every distinct word of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if found := [words_of(t) for t in text_bytes(batch.column(0))]:
+            if found := list(hashes_in(batch)):
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(found), return_counts=True)], names=["word", "n"])
 
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return hashed.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def first_weights(seed: int = 5) -> dict[str, np.ndarray]:
@@ -70,88 +88,118 @@ def first_weights(seed: int = 5) -> dict[str, np.ndarray]:
     return {k: (rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for k, s in SHAPES.items()}
 
 
-def predict(weights: dict[str, np.ndarray], words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and scores of all classes, for words that the model doesn't see. A class's probability is its share of the
-    exponentials of all scores."""
-    hidden = weights["context"][0].take(words[places + OFFSETS[0]], axis=0)
-    for i, o in enumerate(OFFSETS[1:], 1):
-        hidden += weights["context"][i].take(words[places + o], axis=0)
+def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b``, ``SLICE`` rows at a time. Larger products start threads, which cost a task on one core several times the work itself."""
+    result = np.empty((len(a), b.shape[1]), np.float32)
+    for i in range(0, len(a), SLICE):
+        np.matmul(a[i:i + SLICE], b, out=result[i:i + SLICE])
+    return result
+
+
+def transposed_times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b``, likewise."""
+    result = np.zeros((a.shape[1], b.shape[1]), np.float32)
+    for i in range(0, len(a), SLICE):
+        result += a[i:i + SLICE].T @ b[i:i + SLICE]
+    return result
+
+
+def add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to the row of ``total`` that ``rows`` names. As complex numbers, two weights go at once."""
+    width = total.shape[1] // 2
+    places = (rows * width)[:, None] + np.arange(width)
+    np.add.at(total.view(np.complex64).reshape(-1), places.reshape(-1), values.view(np.complex64).reshape(-1))
+
+
+def predict(weights: dict[str, np.ndarray], near: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden layer and scores for words that the model doesn't see, from the rows of what is near them: the scores of all first digits, then of all
+    second digits after the word's own first. A digit's probability is its share of the exponentials of all scores."""
+    hidden = weights["context"].take(near[0], axis=0)
+    for rows in near[1:]:
+        hidden += weights["context"].take(rows, axis=0)
     hidden += weights["inner"]
     np.tanh(hidden, out=hidden)
-    scores = hidden @ weights["output"]
-    scores += weights["prior"]
+    scores = times(hidden, weights["output"])
+    scores[:, :DIGITS] += weights["first"]
+    scores[:, DIGITS:] += weights["second"].take(first, axis=0)
     return hidden, scores
 
 
 def log_probability(weights: dict[str, np.ndarray], words: np.ndarray, places: np.ndarray) -> float:
-    """Sum of the log-probabilities of the words at ``places``."""
-    _, scores = predict(weights, words, places)
-    own = scores[np.arange(len(places)), words[places]].sum(dtype=np.float64)
+    """Sum of the log-probabilities of the classes at ``places``."""
+    first, second = np.divmod(words[places], DIGITS)
+    _, scores = predict(weights, words[places + OFFSETS] + ROWS, first)
+    each = np.arange(len(places))
+    own = scores[each, first].sum(dtype=np.float64) + scores[each, DIGITS + second].sum(dtype=np.float64)
     np.exp(scores, out=scores)
-    return float(own - np.log(scores.sum(axis=1)).sum(dtype=np.float64))
+    return float(own - np.log(scores.reshape(-1, 2, DIGITS).sum(axis=2)).sum(dtype=np.float64))
 
 
 def learn(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], words: np.ndarray, places: np.ndarray) -> None:
     """One step of gradient descent, with rates that shrink as gradients add up."""
-    hidden, scores = predict(weights, words, places)
+    first, second = np.divmod(words[places], DIGITS)
+    near, each = words[places + OFFSETS] + ROWS, np.arange(len(places))
+    hidden, scores = predict(weights, near, first)
     error = np.exp(scores, out=scores)
-    error /= error.sum(axis=1, keepdims=True) * len(places)
-    error[np.arange(len(places)), words[places]] -= 1 / len(places)
-    back = error @ weights["output"].T * (1 - hidden ** 2)
-    for k, g in {"inner": back.sum(0), "output": hidden.T @ error, "prior": error.sum(0)}.items():
+    shares = error.reshape(-1, 2, DIGITS)
+    shares /= shares.sum(axis=2, keepdims=True) * len(places)
+    error[each, first] -= 1 / len(places)
+    error[each, DIGITS + second] -= 1 / len(places)
+    back = times(error, weights["output"].T)
+    back *= 1 - hidden * hidden
+    gradients = {"context": np.zeros(SHAPES["context"], np.float32), "inner": back.sum(0), "output": transposed_times(hidden, error),
+                 "first": error[:, :DIGITS].sum(0), "second": np.zeros(SHAPES["second"], np.float32)}
+    for rows in near:
+        add_rows(gradients["context"], rows, back)
+    add_rows(gradients["second"], first.astype(np.int64), np.ascontiguousarray(error[:, DIGITS:]))
+    for k, g in gradients.items():
         squares[k] += g * g
-        weights[k] -= RATE * g / np.sqrt(squares[k])
-    for i, o in enumerate(OFFSETS):  # only the classes that stand there have a gradient
-        near = words[places + o]
-        order = np.argsort(near, kind="stable")
-        near = near[order]
-        first = np.flatnonzero(np.concatenate([[True], near[1:] != near[:-1]]))
-        g, own = np.add.reduceat(back[order], first, axis=0), near[first]
-        squares["context"][i, own] += g * g
-        weights["context"][i, own] -= RATE * g / np.sqrt(squares["context"][i, own])
+        g /= np.sqrt(squares[k])
+        g *= RATE
+        weights[k] -= g
     for k, limit in LIMITS.items():
         np.clip(weights[k], -limit, limit, out=weights[k])
 
 
-def learn_block(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], texts: list[np.ndarray], seed: list[int]) -> None:
-    """Learn from every word of ``texts`` once, in random order and batches of nearly equal size."""
+def learn_block(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], texts: list[np.ndarray], number: int, seen: int) -> None:
+    """Learn from every word of ``texts`` once, in random order and batches of nearly equal size. ``seen`` words have come in this round so far."""
     words = np.concatenate(texts)
-    places = np.random.default_rng(seed).permutation(np.flatnonzero(words != CLASSES - 1))
-    for batch in np.array_split(places, -(-len(places) // BATCH)):
+    places = np.random.default_rng([number, seen]).permutation(np.flatnonzero(words != CLASSES))
+    for batch in np.array_split(places, -(-len(places) // int(np.clip(seen // 64, *BATCHES)))):
         learn(weights, squares, words, batch)
 
 
 def train(docs: DataFrame, rounds: int = ROUNDS) -> Model:
     """A model of all texts."""
-    return Model(train_weights(docs, rounds), save(count_words(docs), "word-counts"))
+    hashed = save(hash_texts(docs), "words")
+    return Model(train_weights(hashed, rounds), save(count_words(hashed), "word-counts"))
 
 
-def train_weights(docs: DataFrame, rounds: int) -> dict[str, np.ndarray]:
+def train_weights(hashed: DataFrame, rounds: int) -> dict[str, np.ndarray]:
     """Weights learned from all texts. Without any words they stay as they began."""
     weights = first_weights()
     for number in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(weights)
+        shared = hashed.sparkSession.sparkContext.broadcast(weights)
 
         def descend(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
             own = {k: v.copy() for k, v in shared.value.items()}
             squares, seen, waiting, held = {k: np.full(s, 1e-6, np.float32) for k, s in SHAPES.items()}, 0, [], 0
             for batch in batches:
-                for text in text_bytes(batch.column(0)):
-                    words = classes(words_of(text))
+                for words in map(classes, hashes_in(batch)):
                     waiting.append(words)
                     held += len(words) - 2 * REACH
                     seen += len(words) - 2 * REACH
                     if held >= BLOCK_WORDS:
-                        learn_block(own, squares, waiting, [number, seen])
+                        learn_block(own, squares, waiting, number, seen)
                         waiting, held = [], 0
             if held:
-                learn_block(own, squares, waiting, [number, seen])
+                learn_block(own, squares, waiting, number, seen)
             if seen:
                 flat = np.concatenate([own[k].ravel() for k in SHAPES]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))],
                                                  names=["place", "weight", "seen"])
 
-        rows = (docs.select("text").mapInArrow(descend, "place long, weight double, seen double").groupBy("place")
+        rows = (hashed.mapInArrow(descend, "place long, weight double, seen double").groupBy("place")
                 .agg((F.sum("weight") / F.sum("seen")).alias("weight")).toPandas().sort_values("place"))
         if len(rows):
             ends = np.cumsum([np.prod(s) for s in SHAPES.values()])
@@ -165,8 +213,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     Words that the model's corpus lacks count as if it had them once. Null, empty and blank texts have no words, the sum 0 and a null mean.
     Rows that repeat get equal scores. Other columns are ignored."""
     frequent = model.counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
-    totals = np.ones(CLASSES - 1)  # one more than the class's words, for those that the corpus lacks
-    for c, n in model.counts.groupBy(F.pmod("word", F.lit(CLASSES - 1))).agg(F.sum("n")).collect():
+    totals = np.ones(CLASSES)  # one more than the class's words, for those that the corpus lacks
+    for c, n in model.counts.groupBy(F.pmod("word", F.lit(CLASSES))).agg(F.sum("n")).collect():
         totals[c] += n
     known = np.append(frequent["word"].to_numpy(np.int64), np.iinfo(np.int64).max)
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, known, np.log(np.append(frequent["n"].to_numpy(np.float64), 1)), np.log(totals)))

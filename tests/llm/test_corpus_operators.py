@@ -270,3 +270,40 @@ def test_language_model_learns_from_every_word(spark):
     asked = spark.createDataFrame([(0, " ".join(cycle * 60)), (1, " ".join(random.Random(2).choices(cycle, k=300)))], "doc_id long, text string")
     got = {r.doc_id: r.mean_log_probability for r in pseudo_likelihood.score(asked, model).collect()}
     assert got[0] > got[1] + 1 and got[0] > -1
+
+
+def test_class_probabilities_equal_a_direct_calculation():
+    rng = np.random.default_rng(1)
+    weights = {k: rng.normal(0, 0.5, s).astype(np.float32) for k, s in pseudo_likelihood.SHAPES.items()}
+    digits, reach = pseudo_likelihood.DIGITS, pseudo_likelihood.REACH
+    words = pseudo_likelihood.classes(rng.integers(0, 1 << 40, 9))
+    context = weights["context"].reshape(2 * reach, digits ** 2 + 1, -1)
+    total = 0.0
+    for place in range(reach, len(words) - reach):
+        near = [*words[place - reach:place], *words[place + 1:place + reach + 1]]
+        hidden = np.tanh(sum(context[i][w] for i, w in enumerate(near)) + weights["inner"])
+        first = np.exp(hidden @ weights["output"][:, :digits] + weights["first"])
+        every = np.concatenate([first[i] / first.sum() * (e := np.exp(hidden @ weights["output"][:, digits:] + weights["second"][i])) / e.sum()
+                                for i in range(digits)])
+        assert every.sum() == pytest.approx(1, abs=1e-4)
+        total += np.log(every[words[place]])
+    assert pseudo_likelihood.log_probability(weights, words, np.arange(reach, len(words) - reach)) == pytest.approx(total, rel=1e-4)
+
+
+def test_a_step_of_learning_follows_the_slope_of_the_likelihood():
+    rng = np.random.default_rng(2)
+    weights = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in pseudo_likelihood.SHAPES.items()}
+    words = pseudo_likelihood.classes(rng.integers(0, 40, 60))
+    places = np.arange(pseudo_likelihood.REACH, 60 + pseudo_likelihood.REACH)
+    squares = {k: np.full(s, 1e6, np.float32) for k, s in pseudo_likelihood.SHAPES.items()}  # so large that each step is RATE / 1000 of the slope
+    after = {k: v.copy() for k, v in weights.items()}
+    pseudo_likelihood.learn(after, squares, words, places)
+    for name, before in weights.items():
+        slope = (before - after[name]).astype(np.float64) * 1000 / pseudo_likelihood.RATE
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        value, sums = before[at], []
+        for step in (0.01, -0.01):
+            before[at] = value + step
+            sums.append(-pseudo_likelihood.log_probability(weights, words, places) / 60)
+        before[at] = value
+        assert slope[at] == pytest.approx((sums[0] - sums[1]) / 0.02, rel=0.02)
