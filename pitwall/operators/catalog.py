@@ -71,13 +71,18 @@ def temp_view(df: DataFrame, name: str) -> DataFrame:
 def register_table(spark: SparkSession, database: str, wh: Warehouse, spec: TableSpec) -> str:
     """Register one stored table by name, with its partitions, and refresh it.
 
-    Call again after a path write so the catalog sees new partitions."""
-    name = f"{database}.{spec.name}"
-    create_typed_table(spark, name, spec.storage_schema(), wh.path(spec.zone, spec.name),
-                       spec.partition_by)
+    Call again after a path write so the catalog sees new partitions. Where the files are laid out by a
+    derived column, the files' table is called ``<name>_files``, and ``<name>`` is a view without that column."""
+    name, stored = f"{database}.{spec.name}", spec.storage_schema()
+    derived = stored.names != spec.columns
+    files = f"{name}_files" if derived else name
+    create_typed_table(spark, files, stored, wh.path(spec.zone, spec.name), spec.partition_by)
     if spec.partition_by:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+        spark.catalog.recoverPartitions(files)
+    spark.catalog.refreshTable(files)
+    if derived:
+        declared = ", ".join(f"`{c}`" for c in spec.columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {declared} FROM {_quote(files)}")
     return name
 
 
