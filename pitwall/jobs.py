@@ -179,6 +179,19 @@ def process_batch(spark: SparkSession, archive_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
 
 
+def register_warehouse_tables(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """What every processed and presentation table exposes to SQL users, read by name after the latest drop.
+
+    Earlier drops are applied in one pass; the latest registers the tables as part of its load, in one database per zone."""
+    arch, wh = _setup(spark, archive_dir, "by-name")
+    earlier, last = _upto_last(arch)
+    batch.catch_up(arch, wh, DATA_SOURCE, earlier)
+    prefix = wh.root.rsplit("/", 1)[-1].replace("-", "_")
+    batch.register_all(wh, prefix)
+    batch.process_batch(arch, wh, DATA_SOURCE, last, catalog_prefix=prefix)
+    return batch.named_tables(wh, prefix)
+
+
 def replay_all_drops(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Table counts after rebuilding every table drop by drop from empty zones."""
     arch, wh = _setup(spark, archive_dir, "replay")

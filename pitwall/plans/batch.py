@@ -76,6 +76,16 @@ def register_all(wh: Warehouse, prefix: str) -> list[str]:
     return register_warehouse(wh, [specs[n] for n in TABLE_ORDER], prefix)
 
 
+def named_tables(wh: Warehouse, prefix: str) -> DataFrame:
+    """zone, table_name, columns and rows of every registered table, as its name gives them."""
+    specs = {**processed_specs(wh.race_bucket_width), **PRESENTATION}
+    tables = [(specs[n], wh.spark.table(f"{prefix}_{specs[n].zone}.{n}")) for n in TABLE_ORDER if wh.exists(specs[n])]
+    return reduce(DataFrame.unionByName, [
+        table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(spec.zone).alias("zone"), F.lit(spec.name).alias("table_name"),
+                                                          F.lit(len(table.columns)).alias("columns"), "rows")
+        for spec, table in tables])
+
+
 def replay_all_drops(source, wh: Warehouse, data_source: str, upto: str | None = None,
                      clock=None, one_pass: bool = True) -> list[tuple[str, int]]:
     """Rebuild every table from the drops in ascending date order.

@@ -3,7 +3,9 @@
 import os
 
 from pitwall.operators import catalog
-from pitwall.operators.tables import TableSpec, Warehouse
+from pitwall.operators.tables import TableSpec, Warehouse, race_bucket
+from pitwall.plans import batch
+from pitwall.plans.layout import PRESENTATION
 from pitwall.sources.schemas import columns
 
 
@@ -36,3 +38,24 @@ def test_reset_keeps_every_file(spark, scratch):
     catalog.reset_zone(spark, database, f"{scratch}/elsewhere")
     assert not catalog.table_exists(spark, names[0])
     assert wh.read(spec).count() == 1
+
+
+def test_tables_by_name_hide_the_layout_and_see_new_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    spec = TableSpec("laps", "processed", columns("race_id BIGINT, lap INT"), keys=("race_id", "lap"),
+                     partition_by="race_bucket", partition_expr=race_bucket(100))
+    prefix = "layout" + os.path.basename(scratch).replace("-", "_")
+    for race in (1, 250):
+        wh.upsert(spec, spark.createDataFrame([(race, 1)], spec.schema))
+        [name] = catalog.register_warehouse(wh, [spec], prefix=prefix)
+        assert spark.table(name).columns == ["race_id", "lap"]
+        assert sorted(spark.table(name).collect()) == sorted(wh.read(spec).collect())
+
+
+def test_report_of_tables_read_by_name(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    spec = PRESENTATION["driver_standings"]
+    wh.overwrite(spec, spark.createDataFrame([(2000, "a", "b", 1.0, 1, 1)], spec.schema))
+    prefix = "named" + os.path.basename(scratch).replace("-", "_")
+    batch.register_all(wh, prefix)
+    assert [tuple(r) for r in batch.named_tables(wh, prefix).collect()] == [("presentation", "driver_standings", 6, 1)]
