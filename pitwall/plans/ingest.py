@@ -266,20 +266,23 @@ def stage_raw_batch(source, stage_root: str, file_date: str) -> list[tuple[str,
     return out
 
 
-def lap_partition_spec() -> TableSpec:
-    """Lap times laid out one directory per race, for whole-race replacement."""
-    spec = processed_specs()["lap_times"]
+def lap_partition_spec(race_bucket_width: int = 100) -> TableSpec:
+    """Lap times for whole-race replacement, laid out by ranges of race ids: the
+    number of folders and files stays small however many races there are."""
+    spec = processed_specs(race_bucket_width)["lap_times"]
     return TableSpec("lap_times_by_race", "processed", spec.schema, keys=(),
-                     partition_by="race_id")
+                     partition_by=spec.partition_by, partition_expr=spec.partition_expr,
+                     cluster_by=("race_id",))
 
 
 def replace_lap_partitions(source, wh: Warehouse, data_source: str, drops: Sequence[str],
                            clock=None) -> None:
-    """Apply lap-time drops by replacing, for each race present, that race's
-    whole partition with the drop's rows as they are (copies kept, no key
+    """Apply lap-time drops by replacing, for each race present, all of that
+    race's rows with the drop's rows as they are (copies kept, no key
     check).  Several drops in one call leave each race with the rows of the
-    latest drop that contained it; other races keep their files."""
-    spec = lap_partition_spec()
+    latest drop that contained it.  Other races keep their rows, and ranges
+    of races that no drop touches keep their files."""
+    spec = lap_partition_spec(wh.race_bucket_width)
     drops = sorted(drops)
     raw = source.facts("lap_times", drops)
     rows = shape("lap_times", raw, data_source, None, spec, clock)
@@ -287,4 +290,9 @@ def replace_lap_partitions(source, wh: Warehouse, data_source: str, drops: Seque
         latest = rows.groupBy("race_id").agg(F.max("file_date").alias("_latest"))
         rows = (rows.join(latest, "race_id")
                 .where(F.col("file_date") == F.col("_latest")).drop("_latest"))
-    wh.replace_partitions(spec, rows.select(*spec.columns))
+    rows = rows.select(*spec.columns)
+    if wh.exists(spec):
+        held = wh.read_partitions(spec, wh.touched_partitions(spec, rows))
+        replaced = rows.select(F.col("race_id").alias("_race")).distinct()
+        rows = held.join(replaced, F.col("race_id").eqNullSafe(F.col("_race")), "left_anti").unionByName(rows)
+    wh.replace_partitions(spec, rows)
