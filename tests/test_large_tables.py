@@ -6,6 +6,7 @@ from pitwall.operators.tables import Warehouse
 from pitwall.plans import ingest
 from pitwall.sources.archive import FrameArchive
 from pitwall.sources.schemas import archive_schema
+from pitwall.streaming import jobs as streams
 
 
 def frame(spark, dataset, rows):
@@ -27,3 +28,19 @@ def test_replacing_races_needs_few_folders_and_keeps_their_neighbours(spark, scr
     assert stored.where("race_id <> 7").count() == 398
     folders = stored.select(F.regexp_extract(F.input_file_name(), "(.*)/", 1).alias("folder")).distinct()
     assert folders.count() == 2
+
+
+def test_a_backlog_gives_the_same_live_positions_as_single_drops(spark, scratch):
+    lap = lambda race, n, position, drop: {"raceId": race, "driverId": 1, "lap": n, "position": position, "file_date": drop}
+    drops = ["2024-01-07", "2024-01-14", "2024-01-21"]
+    rows = [lap(1, 1, 4, drops[0]), lap(1, 2, 4, drops[0]), lap(1, 2, 3, drops[1]), lap(9000, 1, 1, drops[1]), lap(1, 1, 9, drops[2])]
+    archive, found = FrameArchive(spark, {"lap_times": frame(spark, "lap_times", rows)}), []
+    for deliver in (streams.run_feed, streams.run_backlog):
+        root = f"{scratch}/{deliver.__name__}"
+        wh = Warehouse(spark, root)
+        query = streams.start_live_positions(spark, f"{root}/landing", wh, f"{root}/checkpoint")
+        deliver(query, archive, "lap_times", f"{root}/landing", drops)
+        found.append((sorted(tuple(r) for r in wh.read(streams.LIVE_POSITIONS).collect()), query.lastProgress["batchId"] + 1))
+        query.stop()
+    expected = [(1, 1, 2, 3, 2), (9000, 1, 1, 1, 1)]
+    assert found == [(expected, 3), (expected, 2)]
