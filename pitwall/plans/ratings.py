@@ -7,7 +7,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.graph import connected_components
@@ -86,8 +86,6 @@ def driver_elo_ratings(spark: SparkSession, results: DataFrame, races: DataFrame
     folder) partitioned by step, so each step reads only its directory."""
     import uuid
 
-    from pyspark.sql import Window
-
     from pitwall.session import shared_dir
     cur = with_race(current_results(results, ["raceId", "driverId", "positionOrder"]),
                     races, ["year", "date"])
@@ -126,41 +124,35 @@ def driver_elo_ratings(spark: SparkSession, results: DataFrame, races: DataFrame
 
 # -- title clinch -----------------------------------------------------------------------------
 
-CLINCH_OUT = ("year INT, raceId BIGINT, round INT, driverId BIGINT, leader_points DOUBLE, "
-              "runner_up_points DOUBLE, races_remaining INT, max_points_per_race DOUBLE")
-
-
-def _clinch_season(pdf: pd.DataFrame) -> pd.DataFrame:
-    order = (pdf[["raceId", "date", "round"]].drop_duplicates("raceId")
-             .assign(_u=lambda x: x["date"].isna()).sort_values(["_u", "date", "raceId"]))
-    pts = pdf.assign(points=pdf["points"].fillna(0.0).astype("float64"))
-    table = pts.pivot_table(index="raceId", columns="driverId", values="points",
-                            aggfunc="sum", fill_value=0.0).reindex(order["raceId"]).fillna(0.0)
-    totals = table.cumsum()
-    max_per_race = float(pts.groupby("raceId")["points"].max().max() or 0.0)
-    n = len(order)
-    year = None if pd.isna(pdf["year"].iloc[0]) else int(pdf["year"].iloc[0])
-    for i, (race_id, row) in enumerate(totals.iterrows()):
-        ranked = row.sort_values(ascending=False)
-        leader, lead_pts = ranked.index[0], float(ranked.iloc[0])
-        second = float(ranked.iloc[1]) if len(ranked) > 1 else 0.0
-        remaining = n - i - 1
-        if lead_pts - second > remaining * max_per_race:
-            rnd = order.loc[order["raceId"] == race_id, "round"].iloc[0]
-            return pd.DataFrame([{
-                "year": year, "raceId": int(race_id),
-                "round": None if pd.isna(rnd) else int(rnd), "driverId": int(leader),
-                "leader_points": lead_pts, "runner_up_points": second,
-                "races_remaining": remaining, "max_points_per_race": max_per_race}])
-    return pd.DataFrame(columns=["year", "raceId", "round", "driverId", "leader_points",
-                                 "runner_up_points", "races_remaining", "max_points_per_race"])
-
-
 def title_clinch_round(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season, the first race after which the leader's margin exceeds what
     the remaining races could give anyone (the season's largest single-race
-    haul per remaining race).  Seasons ending in a tie have no row.  Each
-    season is replayed in one task; seasons run in parallel."""
-    cur = current_results(results, ["raceId", "driverId", "points"])
-    cur = with_race(cur, races, ["year", "date", "round"])
-    return cur.groupBy("year").applyInPandas(_clinch_season, CLINCH_OUT)
+    haul per remaining race).  Seasons ending in a tie have no row.
+
+    Whoever can't be caught any more ends the season as champion, so only the
+    champion's running total is held against the best of all others."""
+    cur = with_race(current_results(results, ["raceId", "driverId", "points"]), races, ["year", "date", "round"])
+    cur = cur.withColumn("points", F.coalesce(F.col("points").cast("double"), F.lit(0.0)))
+    in_order = [F.col("date").asc_nulls_last(), F.col("raceId")]
+    so_far = Window.partitionBy("year", "driverId").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = cur.withColumn("total", F.sum("points").over(so_far))
+    # One row per season.
+    champions = (cur.groupBy("year", "driverId").agg(F.sum("points").alias("total"), F.max("points").alias("most"))
+                 .groupBy(F.col("year").alias("_year")).agg(F.max_by("driverId", "total").alias("champion"), F.max("most").alias("max_points_per_race")))
+    own = F.col("driverId") == F.col("champion")
+    by_race = (totals.join(F.broadcast(champions), F.col("year").eqNullSafe(F.col("_year")))
+               .groupBy("year", "raceId", "date", "round", "champion", "max_points_per_race")
+               .agg(F.max(F.when(own, F.col("total"))).alias("own"), F.max(F.when(~own, F.col("total"))).alias("others")))
+    # The calendar of a season: one row per race.
+    season = Window.partitionBy("year").orderBy(*in_order)
+    until = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    table = by_race.select(
+        "year", "raceId", "round", F.col("champion").alias("driverId"),
+        F.coalesce(F.max("own").over(until), F.lit(0.0)).alias("leader_points"),
+        F.coalesce(F.max("others").over(until), F.lit(0.0)).alias("runner_up_points"),
+        (F.count(F.lit(1)).over(Window.partitionBy("year")) - F.row_number().over(season)).cast("int").alias("races_remaining"),
+        "max_points_per_race")
+    decided = table.where(F.col("leader_points") - F.col("runner_up_points") > F.col("races_remaining") * F.col("max_points_per_race"))
+    columns = [c for c in table.columns if c != "year"]
+    first = decided.groupBy("year").agg(F.max_by(F.struct(*columns), "races_remaining").alias("_r"))
+    return first.select("year", "_r.*")
