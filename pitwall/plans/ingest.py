@@ -117,29 +117,25 @@ def ingest_fact(source, wh: Warehouse, dataset: str, data_source: str, file_date
 def latest_versions(dataset: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the version of the latest drop carrying it.
 
-    The first aggregation (per drop and key) collapses identical copies on
-    the map side before anything is shuffled, so a key repeated millions of
-    times moves as one row per task; it also keeps the smallest and largest
-    version, which differ only when two different rows share the key.  The
-    second aggregation picks the latest drop's version.  A conflict, or a
-    NULL race id, raises an error from inside the job, so the write that
-    consumes these rows aborts and commits nothing."""
+    One aggregation keeps the distinct versions of each key, so rows are
+    shuffled once.  Identical copies are collapsed on the map side before
+    that: a key repeated millions of times moves as one row per task.  Two
+    versions in one drop are a conflict.  A conflict, or a NULL race id,
+    raises an error from inside the job, so the write that consumes these
+    rows aborts and commits nothing."""
     keys = list(keys)
     payload = [c for c in rows.columns if c not in keys and c != "file_date"]
-    per_drop = (rows.groupBy(*keys, "file_date")
-                .agg(F.min(F.struct(*payload)).alias("_lo"), F.max(F.struct(*payload)).alias("_hi")))
-    latest = per_drop.groupBy(*keys).agg(
-        F.max_by(F.struct("file_date", "_lo"), "file_date").alias("_v"),
-        F.max((~F.col("_lo").eqNullSafe(F.col("_hi"))).cast("int")).alias("_conflict"))
+    versions = rows.groupBy(*keys).agg(F.collect_set(F.struct("file_date", *payload)).alias("_all"))
+    conflict = F.size(F.array_distinct("_all")) > F.size(F.array_distinct("_all.file_date"))
     problem = (F.when(F.col("race_id").isNull(),
                       F.raise_error(F.lit(f"{dataset}: NULL race_id in a drop")))
-               .when(F.col("_conflict") == 1,
+               .when((F.size("_all") > 1) & conflict,
                      F.raise_error(F.concat(F.lit(f"{dataset}: different rows share key "),
                                             F.to_json(F.struct(*keys))))))
-    out = latest.select(*keys, F.col("_v.file_date").alias("file_date"),
-                        *[F.col("_v._lo")[c].alias(c) for c in payload], problem.alias("_check"))
+    latest = versions.select(*keys, F.array_max("_all").alias("_v"), problem.alias("_check"))
     # Referencing the check keeps it in the plan; it is NULL on every valid row.
-    return out.where(F.col("_check").isNull()).drop("_check").select(*rows.columns)
+    return (latest.where(F.col("_check").isNull())
+            .select(*[F.col(c) if c in keys else F.col("_v")[c].alias(c) for c in rows.columns]))
 
 
 def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
@@ -166,7 +162,9 @@ def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
     if dataset == "results":
         quarantine_raceless(source, wh, drops)
     rows = prepare_fact_drops(source, dataset, data_source, drops, spec, clock)
-    pending = latest_versions(dataset, rows, spec.keys)
+    # Lineage and audit time are the same for every row: they are added again behind the shuffle.
+    pending = latest_versions(dataset, rows.drop("data_source", "ingestion_date"), spec.keys)
+    pending = add_audit_time(pending.withColumn("data_source", F.lit(data_source)), "ingestion_date", clock)
     # NULL non-race key parts match each other, so replaying a drop is idempotent.
     wh.upsert(spec, pending.select(*spec.columns), null_safe=True, duplicates="checked",
               drop_date=drops[0] if len(drops) == 1 else None)
