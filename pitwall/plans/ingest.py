@@ -117,25 +117,22 @@ def ingest_fact(source, wh: Warehouse, dataset: str, data_source: str, file_date
 def latest_versions(dataset: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the version of the latest drop carrying it.
 
-    One aggregation keeps the distinct versions of each key, so rows are
-    shuffled once.  Identical copies are collapsed on the map side before
-    that: a key repeated millions of times moves as one row per task.  Two
-    versions in one drop are a conflict.  A conflict, or a NULL race id,
-    raises an error from inside the job, so the write that consumes these
-    rows aborts and commits nothing."""
+    Each key's rows are compared in drop order, so every row is shuffled at
+    most once, and not at all if ``rows`` are dealt out by one of the keys.
+    Identical copies count once; two versions in one drop are a conflict.  A
+    conflict, or a NULL race id, raises an error from inside the job, so the
+    write that consumes these rows aborts and commits nothing."""
     keys = list(keys)
     payload = [c for c in rows.columns if c not in keys and c != "file_date"]
-    versions = rows.groupBy(*keys).agg(F.collect_set(F.struct("file_date", *payload)).alias("_all"))
-    conflict = F.size(F.array_distinct("_all")) > F.size(F.array_distinct("_all.file_date"))
-    problem = (F.when(F.col("race_id").isNull(),
-                      F.raise_error(F.lit(f"{dataset}: NULL race_id in a drop")))
-               .when((F.size("_all") > 1) & conflict,
-                     F.raise_error(F.concat(F.lit(f"{dataset}: different rows share key "),
-                                            F.to_json(F.struct(*keys))))))
-    latest = versions.select(*keys, F.array_max("_all").alias("_v"), problem.alias("_check"))
-    # Referencing the check keeps it in the plan; it is NULL on every valid row.
-    return (latest.where(F.col("_check").isNull())
-            .select(*[F.col(c) if c in keys else F.col("_v")[c].alias(c) for c in rows.columns]))
+    own = Window.partitionBy(*keys).orderBy("file_date")
+    version = F.struct(*payload) if payload else F.lit(0)
+    # Versions of one drop are neighbours: if any two differ, so do two next to each other.
+    conflict = (F.lag("file_date").over(own) == F.col("file_date")) & ~F.lag(version).over(own).eqNullSafe(version)
+    compared = rows.select("*", conflict.alias("_conflict"), F.lead("file_date").over(own).isNull().alias("_last"))
+    checked = (F.when(F.col("race_id").isNull(), F.raise_error(F.lit(f"{dataset}: NULL race_id in a drop")))
+               .when(F.col("_conflict"), F.raise_error(F.concat(F.lit(f"{dataset}: different rows share key "), F.to_json(F.struct(*keys)))))
+               .otherwise(F.col("_last")))
+    return compared.where(checked).select(*rows.columns)
 
 
 def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
@@ -162,12 +159,15 @@ def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
     if dataset == "results":
         quarantine_raceless(source, wh, drops)
     rows = prepare_fact_drops(source, dataset, data_source, drops, spec, clock)
-    # Lineage and audit time are the same for every row: they are added again behind the shuffle.
-    pending = latest_versions(dataset, rows.drop("data_source", "ingestion_date"), spec.keys)
+    # Lineage and audit time are the same for every row: they are added again behind the shuffle, the only one of a first load.
+    rows = rows.drop("data_source", "ingestion_date").withColumn(spec.partition_by, spec.partition_expr)
+    races = (raw.where(F.col("raceId").isNotNull()) if dataset == "results" else raw).select(F.col("raceId").alias("race_id"))
+    parts = wh.touched_partitions(spec, races) if len(drops) == 1 or wh.exists(spec) else None
+    pending = latest_versions(dataset, rows.repartition(spec.partition_by), [spec.partition_by, *spec.keys])
     pending = add_audit_time(pending.withColumn("data_source", F.lit(data_source)), "ingestion_date", clock)
     # NULL non-race key parts match each other, so replaying a drop is idempotent.
-    wh.upsert(spec, pending.select(*spec.columns), null_safe=True, duplicates="checked",
-              drop_date=drops[0] if len(drops) == 1 else None)
+    wh.upsert(spec, pending.select(*spec.columns), null_safe=True, duplicates="checked", parts=parts,
+              drop_date=drops[0] if len(drops) == 1 else None, placed=True)
     return read, (wh.count(spec) if report else -1)
 
 

@@ -1,5 +1,8 @@
 """What keeps loads and reports small on tables of many races: few folders, and no task that holds a whole season."""
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from pitwall.operators.tables import Warehouse
@@ -44,3 +47,31 @@ def test_a_backlog_gives_the_same_live_positions_as_single_drops(spark, scratch)
         query.stop()
     expected = [(1, 1, 2, 3, 2), (9000, 1, 1, 1, 1)]
     assert found == [(expected, 3), (expected, 2)]
+
+
+class PlannedWrites(Warehouse):
+    """A warehouse that keeps the plan of every write of one table."""
+
+    def __init__(self, spark, root, table):
+        super().__init__(spark, root)
+        self.table, self.plans = table, []
+
+    def _prepare(self, spec, *given):
+        out = super()._prepare(spec, *given)
+        if spec.name == self.table:
+            with contextlib.redirect_stdout(io.StringIO()) as text:
+                out.explain()
+            self.plans.append(text.getvalue())
+        return out
+
+
+def test_a_first_load_shuffles_each_lap_once(spark, scratch):
+    lap = lambda race, n, position, drop: {"raceId": race, "driverId": 1, "lap": n, "position": position, "file_date": drop}
+    rows = [lap(1, 1, 4, "2024-01-07"), lap(1, 1, 4, "2024-01-07"), lap(1, 1, 3, "2024-01-14"), lap(500, 1, 1, "2024-01-07")]
+    root = f"{scratch}/raw/lap_times.parquet"
+    frame(spark, "lap_times", rows).write.parquet(root)
+    archive, wh = FrameArchive(spark, {"lap_times": spark.read.parquet(root)}), PlannedWrites(spark, f"{scratch}/wh", "lap_times")
+    assert ingest.catch_up_facts(archive, wh, "lap_times", "feed", ["2024-01-07", "2024-01-14"]) == (4, 2)
+    assert [plan.count("Exchange") for plan in wh.plans] == [1]
+    stored = wh.read(ingest.processed_specs()["lap_times"]).select("race_id", "position", "file_date").collect()
+    assert sorted(map(tuple, stored)) == [(1, 3, "2024-01-14"), (500, 1, "2024-01-07")]
