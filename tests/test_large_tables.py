@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.tables import Warehouse
 from pitwall.plans import ingest
+from pitwall.session import apply_job_conf
 from pitwall.sources.archive import FrameArchive
 from pitwall.sources.schemas import archive_schema
 from pitwall.streaming import jobs as streams
@@ -75,3 +76,17 @@ def test_a_first_load_shuffles_each_lap_once(spark, scratch):
     assert [plan.count("Exchange") for plan in wh.plans] == [1]
     stored = wh.read(ingest.processed_specs()["lap_times"]).select("race_id", "position", "file_date").collect()
     assert sorted(map(tuple, stored)) == [(1, 3, "2024-01-14"), (500, 1, "2024-01-07")]
+
+
+def test_listing_a_table_takes_a_bounded_number_of_tasks(spark):
+    apply_job_conf(spark)
+    assert int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) <= 32
+
+
+def test_few_partitions_are_read_without_listing_the_others(spark, scratch):
+    wh, spec = Warehouse(spark, scratch), ingest.lap_partition_spec()
+    wh.overwrite(spec, spark.range(500).selectExpr("id AS race_id").select(
+        *[F.col(f.name) if f.name == "race_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]))
+    few = wh.read_partitions(spec, [1, 3, 77, None])
+    assert {r.race_id // 100 for r in few.collect()} == {1, 3} and few.count() == 200 and len(few.inputFiles()) == 2
+    assert wh.read_partitions(spec, [77]).count() == 0
