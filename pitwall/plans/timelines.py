@@ -92,15 +92,15 @@ def standings_changes(source: DataFrame) -> DataFrame:
               .agg(F.sum(F.coalesce("points", F.lit(0.0)) * F.col("_c.rows")).alias("points"),
                    F.sum(F.when(F.col("points").isNotNull(), F.col("_c.rows")).otherwise(0)).alias("scored"),
                    F.sum(F.col("win") * F.col("_c.rows")).alias("wins"), F.sum("_c.rows").alias("rows")))
-    touched = deltas.select(F.col("race_year").alias("_year"), F.col("file_date").alias("_drop")).distinct()
-    since = deltas.groupBy(*group).agg(F.min("file_date").alias("_since"))
-    grid = (since.join(touched, F.col("race_year").eqNullSafe(F.col("_year")) & (F.col("_drop") >= F.col("_since")))
-            .select(*group, F.col("_drop").alias("file_date"), *[F.lit(0).alias(c) for c in ("points", "scored", "wins", "rows")]))
-    each = deltas.unionByName(grid).groupBy(*group, "file_date").agg(*[F.sum(c).alias(c) for c in ("points", "scored", "wins", "rows")])
     own = Window.partitionBy(*group).orderBy("file_date")
     so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = each.select(*group, "file_date", *[F.sum(c).over(so_far).alias(c) for c in ("points", "scored", "wins", "rows")]).where("rows > 0")
-    versions = totals.select(*group, "file_date", F.when(F.col("scored") > 0, F.col("points")).alias("points"), "wins")
+    totals = deltas.select(*group, "file_date", F.lead("file_date").over(own).alias("_next"),
+                           *[F.sum(c).over(so_far).alias(c) for c in ("points", "scored", "wins", "rows")]).where("rows > 0")
+    # One row per season: small enough for every task, so totals are repeated for the drops that leave them as they are only where they get ranks.
+    touched = named.groupBy(F.col("race_year").alias("_year")).agg(F.collect_set("file_date").alias("_drops"))
+    lasting = F.filter("_drops", lambda d: (d >= F.col("file_date")) & (F.col("_next").isNull() | (d < F.col("_next"))))
+    versions = (totals.join(F.broadcast(touched), F.col("race_year").eqNullSafe(F.col("_year")))
+                .select(*group, F.explode(lasting).alias("file_date"), F.when(F.col("scored") > 0, F.col("points")).alias("points"), "wins"))
     ranked = rank_within(versions, ["race_year", "file_date"], [F.col("points").desc_nulls_last(), F.col("wins").desc()], "rank")
     measures = ["points", "wins", "rank"]
     pairs = ranked.select("*", F.lag(F.struct(*measures)).over(own).alias("_before"))

@@ -6,7 +6,7 @@ import io
 from pyspark.sql import functions as F
 
 from pitwall.operators.tables import Warehouse
-from pitwall.plans import ingest
+from pitwall.plans import ingest, timelines
 from pitwall.session import apply_job_conf
 from pitwall.sources.archive import FrameArchive
 from pitwall.sources.schemas import archive_schema
@@ -90,3 +90,24 @@ def test_few_partitions_are_read_without_listing_the_others(spark, scratch):
     few = wh.read_partitions(spec, [1, 3, 77, None])
     assert {r.race_id // 100 for r in few.collect()} == {1, 3} and few.count() == 200 and len(few.inputFiles()) == 2
     assert wh.read_partitions(spec, [77]).count() == 0
+
+
+def test_standings_repeat_totals_only_where_ranks_are_dealt(spark, monkeypatch):
+    result = lambda race, driver, points, drop: (race, 2020 + race, f"Driver {driver}", "Any", points, 1, drop)
+    source = spark.createDataFrame([result(1, 1, 5.0, "2024-01-07"), result(1, 2, 9.0, "2024-01-14"), result(1, 3, 7.0, "2024-01-21"), result(2, 1, 1.0, "2024-01-28")],
+                                   "race_id long, race_year int, driver_name string, driver_nationality string, points float, position int, file_date string")
+    plans, rank = [], timelines.rank_within
+
+    def kept(versions, *given):
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            versions.explain()
+        plans.append(text.getvalue())
+        return rank(versions, *given)
+
+    monkeypatch.setattr(timelines, "rank_within", kept)
+    found = timelines.standings_changes(source).select("file_date", "race_year", "driver_name", "rank_before", "rank_after").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("2024-01-07", 2021, "Driver 1", None, 1), ("2024-01-14", 2021, "Driver 1", 1, 2), ("2024-01-14", 2021, "Driver 2", None, 1),
+        ("2024-01-21", 2021, "Driver 1", 2, 3), ("2024-01-21", 2021, "Driver 3", None, 2), ("2024-01-28", 2022, "Driver 1", None, 1)]
+    # A plan is printed from its end: the rows are repeated behind the last shuffle.
+    assert 0 < plans[0].find("Generate explode") < plans[0].index("Exchange hashpartitioning")
