@@ -135,6 +135,16 @@ def latest_versions(dataset: str, rows: DataFrame, keys: Sequence[str]) -> DataF
     return compared.where(checked).select(*rows.columns)
 
 
+ROWS_PER_TASK = 500_000
+
+
+def by_partition(rows: DataFrame, partition: str, count: int) -> DataFrame:
+    """``rows`` dealt out by a partition column. Many rows get as many tasks as keep each small enough to sort in memory,
+    whatever number of shuffle partitions the session has; fewer rows leave the number to adaptive execution."""
+    tasks = count // ROWS_PER_TASK + 1
+    return rows.repartition(tasks, partition) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows.repartition(partition)
+
+
 def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
                    drops: Sequence[str], clock=None, report: bool = True) -> tuple[int, int]:
     """Apply the given drops of a fact dataset, in date order, in one pass.
@@ -148,14 +158,9 @@ def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
     if not drops:
         return 0, (wh.count(spec) if report else -1)
     raw = source.facts(dataset, drops)
-    if report:
-        read = raw.count()
-        if read == 0:
-            return 0, wh.count(spec)
-    elif not raw.limit(1).collect():
-        return 0, -1
-    else:
-        read = -1
+    read = raw.count()
+    if read == 0:
+        return 0, (wh.count(spec) if report else -1)
     if dataset == "results":
         quarantine_raceless(source, wh, drops)
     rows = prepare_fact_drops(source, dataset, data_source, drops, spec, clock)
@@ -163,12 +168,12 @@ def catch_up_facts(source, wh: Warehouse, dataset: str, data_source: str,
     rows = rows.drop("data_source", "ingestion_date").withColumn(spec.partition_by, spec.partition_expr)
     races = (raw.where(F.col("raceId").isNotNull()) if dataset == "results" else raw).select(F.col("raceId").alias("race_id"))
     parts = wh.touched_partitions(spec, races) if len(drops) == 1 or wh.exists(spec) else None
-    pending = latest_versions(dataset, rows.repartition(spec.partition_by), [spec.partition_by, *spec.keys])
+    pending = latest_versions(dataset, by_partition(rows, spec.partition_by, read), [spec.partition_by, *spec.keys])
     pending = add_audit_time(pending.withColumn("data_source", F.lit(data_source)), "ingestion_date", clock)
     # NULL non-race key parts match each other, so replaying a drop is idempotent.
     wh.upsert(spec, pending.select(*spec.columns), null_safe=True, duplicates="checked", parts=parts,
               drop_date=drops[0] if len(drops) == 1 else None, placed=True)
-    return read, (wh.count(spec) if report else -1)
+    return (read, wh.count(spec)) if report else (-1, -1)
 
 
 def ingest_dataset(source, wh: Warehouse, dataset: str, data_source: str, file_date: str,

@@ -111,3 +111,10 @@ def test_standings_repeat_totals_only_where_ranks_are_dealt(spark, monkeypatch):
         ("2024-01-21", 2021, "Driver 1", 2, 3), ("2024-01-21", 2021, "Driver 3", None, 2), ("2024-01-28", 2022, "Driver 1", None, 1)]
     # A plan is printed from its end: the rows are repeated behind the last shuffle.
     assert 0 < plans[0].find("Generate explode") < plans[0].index("Exchange hashpartitioning")
+
+
+def test_tasks_of_a_large_load_grow_with_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).selectExpr("id % 300 AS race_bucket")
+    assert ingest.by_partition(rows, "race_bucket", 1000).rdd.getNumPartitions() == 101
+    assert ingest.by_partition(rows, "race_bucket", 1000).groupBy("race_bucket", F.spark_partition_id()).count().count() == 300
