@@ -81,6 +81,22 @@ def piece_bytes(piece: str) -> bytes:
     return bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", piece) else piece.replace("▁", " ").encode()
 
 
+def spells(ids: list[list[int]], tokens: list[bytes], texts: list[bytes]) -> list[bool]:
+    """Whether the tokens of each text join to it. Mostly all do, which one comparison of all bytes and one of the borders show."""
+    joined = [tokens[i] for x in ids for i in x]
+    borders = np.append(0, np.cumsum(list(map(len, joined)), dtype=np.int64))[np.cumsum(list(map(len, ids)), dtype=np.int64)]
+    if b"".join(joined) == b"".join(texts) and np.array_equal(borders, np.cumsum(list(map(len, texts)), dtype=np.int64)):
+        return [True] * len(texts)
+    return [b"".join(map(tokens.__getitem__, x)) == t for x, t in zip(ids, texts, strict=True)]
+
+
+def once(values: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Each distinct value once, in any order. ``marks`` is scratch space with a place for every value."""
+    places = np.arange(len(values))
+    marks[values] = places
+    return values[marks[values] == places]
+
+
 class Aligner:
     """Aligns texts, each with a space before it, under a byte-level tokenizer file (A) and a SentencePiece model (B)."""
 
@@ -116,8 +132,8 @@ class Aligner:
         """Each text's alignment, or None where the tokens don't spell the text."""
         a_ids = [e.ids for e in self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
         b_ids = [ids if t else [self.space] for t, ids in zip(texts, self.b.encode(texts, num_threads=1), strict=True)]
-        spelled = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == b" " + t.encode()
-                   for t, x, y in zip(texts, a_ids, b_ids, strict=True)]
+        spaced = [b" " + t.encode() for t in texts]
+        spelled = [x and y for x, y in zip(spells(a_ids, self.a_bytes, spaced), spells(b_ids, self.b_bytes, spaced), strict=True)]
         a, b = (np.fromiter(chain.from_iterable(compress(ids, spelled)), np.int64) for ids in (a_ids, b_ids))
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         ends, in_a, in_b = merge_path(a_ends, b_ends)
@@ -130,7 +146,7 @@ class Aligner:
             i, j = i1, j1
         out: list[Word | None] = []
         link_at, group_at, last = 0, 0, 0
-        sizes = np.cumsum([len(t.encode()) + 1 for t, ok in zip(texts, spelled, strict=True) if ok], dtype=np.int64)
+        sizes = np.cumsum(list(map(len, compress(spaced, spelled))), dtype=np.int64)
         link_to = iter(np.searchsorted(ends, sizes, "right").tolist())
         group_to = iter(np.searchsorted(ends[closed], sizes, "right").tolist())
         for x, y, ok in zip(a_ids, b_ids, spelled, strict=True):
@@ -167,11 +183,14 @@ STORED = f"block long, {COUNTS}, words binary, links binary, link_counts binary,
 def align_block(aligner: Aligner, texts: list[str | None], describe: Callable[[str], str]) -> tuple[list[dict], dict]:
     """One row per text, and the row of their block."""
     split = [aligner.split(t) if t else [] for t in texts]
-    aligner.look_up([w for words in split for w in words])
+    distinct_words = dict.fromkeys(chain.from_iterable(split))
+    aligner.look_up(list(distinct_words))
     known = aligner.words
-    split = [words if all(known[w] is not None for w in words) else [] for words in split]
-    number: dict[str, int] = {}
-    numbers = [np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)) for words in split]
+    if unspelled := {w for w in distinct_words if known[w] is None}:
+        split = [words if unspelled.isdisjoint(words) else [] for words in split]
+        distinct_words = dict.fromkeys(chain.from_iterable(split))
+    number = {w: i for i, w in enumerate(distinct_words)}
+    numbers = [np.fromiter(map(number.__getitem__, words), np.int32, len(words)) for words in split]
     found = [known[w] for w in number]
     links = np.frombuffer(b"".join(w.links for w in found), np.int64)
     link_counts = np.array([len(w.links) // 8 for w in found], np.int64)
@@ -179,12 +198,13 @@ def align_block(aligner: Aligner, texts: list[str | None], describe: Callable[[s
     sizes = np.array([[w.n_a, w.n_b, w.n_groups] for w in found], np.int64).reshape(-1, 3)
     pairs, place = np.unique(links, return_inverse=True)
     documents = np.zeros(len(pairs), np.int32)
+    word_marks, pair_marks = np.zeros(len(number), np.int64), np.zeros(len(pairs), np.int64)
     rows = []
     for words, own in zip(split, numbers, strict=True):
-        distinct = np.unique(own)
+        distinct = once(own, word_marks)
         counts = link_counts[distinct]
         each = np.repeat(starts[distinct] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        documents[np.unique(place[each])] += 1
+        documents[once(place[each], pair_marks)] += 1
         n_a, n_b, n_groups = sizes[own].sum(axis=0).tolist()
         rows.append({"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": int(link_counts[own].sum()),
                      "groups": describe(";".join([known[w].groups for w in words])) if words else "", "words": own.tobytes()})

@@ -83,3 +83,18 @@ def test_rows_that_repeat_and_empty_tables(spark):
     got = alignment.align_tokens(docs, BYTES, PIECES, describe=lambda groups: "known").collect()
     assert [(r.n_links, r.count_sum, r.groups) for r in got] == [(2, 6, "known")] * 3
     assert alignment.align_tokens(docs.limit(0), BYTES, PIECES).count() == 0
+
+
+def test_each_distinct_value_is_found_once():
+    values, marks = np.array([3, 0, 3, 3, 5, 0]), np.zeros(6, np.int64)
+    assert sorted(alignment.once(values, marks).tolist()) == [0, 3, 5]
+    assert alignment.once(values[:0], marks).tolist() == []
+    assert alignment.once(np.array([3]), marks).tolist() == [3]
+
+
+def test_tokens_that_join_to_the_same_bytes_at_other_borders_spell_neither_text():
+    tokens = [b"a", b"b", b"ab"]
+    assert alignment.spells([[0, 1], [2]], tokens, [b"ab", b"ab"]) == [True, True]
+    assert alignment.spells([[0], [1, 2]], tokens, [b"ab", b"ab"]) == [False, False]
+    assert alignment.spells([[0], [], [2]], tokens, [b"a", b"b", b"ab"]) == [True, False, True]
+    assert alignment.spells([], tokens, []) == []
