@@ -13,11 +13,14 @@ no machine ever holds the links of the whole corpus.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain, compress
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -113,6 +116,9 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [b"" if self.b.is_control(i) or self.b.is_unknown(i) else piece_bytes(p) for i, p in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
+        # How ids are written within a group and at the end of its A and of its B tokens.
+        self.signs = np.array([f"{i}{end}" for size, last in ((len(self.a_bytes), "|"), (len(pieces), ";")) for i in range(size) for end in (",", last)], object)
+        self.sign_sizes = np.array(list(map(len, self.signs)), np.int64)
         self.space = self.b.piece_to_id("▁")
         with open(tokenizer, encoding="utf-8") as f:
             spec = json.load(f)
@@ -139,23 +145,28 @@ class Aligner:
         ends, in_a, in_b = merge_path(a_ends, b_ends)
         links = a[in_a] << 32 | b[in_b]
         closed = np.flatnonzero((a_ends[in_a] == ends) & (b_ends[in_b] == ends))  # links that end a group
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups, i, j = [], 0, 0
-        for i1, j1 in zip((in_a[closed] + 1).tolist(), (in_b[closed] + 1).tolist(), strict=True):
-            groups.append(f"{','.join(a_text[i:i1])}|{','.join(b_text[j:j1])}")
-            i, j = i1, j1
-        out: list[Word | None] = []
-        link_at, group_at, last = 0, 0, 0
+        # Each group is written as its A tokens, then its B tokens: all ids go into one text, from which every word takes its part.
+        a_to, b_to = in_a[closed] + 1, in_b[closed] + 1
+        a_size, b_size = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
+        signs = np.empty(a_size.sum() + b_size.sum(), np.int64)
+        signs[np.arange(a_size.sum()) + np.repeat(b_to - b_size, a_size)] = 2 * a[:a_size.sum()]
+        signs[np.arange(b_size.sum()) + np.repeat(a_to, b_size)] = 2 * (b[:b_size.sum()] + len(self.a_bytes))
+        signs[a_to + b_to - b_size - 1] += 1
+        signs[a_to + b_to - 1] += 1
+        groups = "".join(self.signs[signs].tolist())
+        written = np.append(0, np.cumsum(self.sign_sizes[signs])[a_to + b_to - 1])
         sizes = np.cumsum(list(map(len, compress(spaced, spelled))), dtype=np.int64)
-        link_to = iter(np.searchsorted(ends, sizes, "right").tolist())
-        group_to = iter(np.searchsorted(ends[closed], sizes, "right").tolist())
+        link_to, group_to = np.searchsorted(ends, sizes, "right"), np.searchsorted(ends[closed], sizes, "right")
+        parts = zip((8 * link_to).tolist(), group_to.tolist(), written[group_to].tolist(), strict=True)
+        linked, out = links.tobytes(), []
+        link_at, group_at, at = 0, 0, 0
         for x, y, ok in zip(a_ids, b_ids, spelled, strict=True):
             if not ok:
                 out.append(None)
                 continue
-            last, end = next(link_to), next(group_to)
-            out.append(Word(links[link_at:last].tobytes(), len(x), len(y), end - group_at, ";".join(groups[group_at:end])))
-            link_at, group_at = last, end
+            link_end, group_end, end = next(parts)
+            out.append(Word(linked[link_at:link_end], len(x), len(y), group_end - group_at, groups[at:end - 1]))
+            link_at, group_at, at = link_end, group_end, end
         return out
 
     def look_up(self, words: list[str]) -> None:
@@ -172,6 +183,18 @@ class Aligner:
             self.words.update(zip(part, self.align(part), strict=True))
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for objects that refer to each other: words and ids never do, and it walks through all that are cached."""
+    running = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if running:
+            gc.enable()
+
+
 _aligners: dict[tuple[str, str], Aligner] = {}  # of this worker; they outlive a task
 
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups string"
@@ -180,6 +203,7 @@ COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 STORED = f"block long, {COUNTS}, words binary, links binary, link_counts binary, pairs array<long>, documents array<int>"
 
 
+@no_cycle_search()
 def align_block(aligner: Aligner, texts: list[str | None], describe: Callable[[str], str]) -> tuple[list[dict], dict]:
     """One row per text, and the row of their block."""
     split = [aligner.split(t) if t else [] for t in texts]
@@ -192,10 +216,11 @@ def align_block(aligner: Aligner, texts: list[str | None], describe: Callable[[s
     number = {w: i for i, w in enumerate(distinct_words)}
     numbers = [np.fromiter(map(number.__getitem__, words), np.int32, len(words)) for words in split]
     found = [known[w] for w in number]
-    links = np.frombuffer(b"".join(w.links for w in found), np.int64)
+    groups = [w.groups for w in found]
+    links = np.frombuffer(b"".join([w.links for w in found]), np.int64)
     link_counts = np.array([len(w.links) // 8 for w in found], np.int64)
     starts = np.cumsum(link_counts) - link_counts
-    sizes = np.array([[w.n_a, w.n_b, w.n_groups] for w in found], np.int64).reshape(-1, 3)
+    sizes = np.fromiter(chain.from_iterable(map(attrgetter("n_a", "n_b", "n_groups"), found)), np.int64).reshape(-1, 3)
     pairs, place = np.unique(links, return_inverse=True)
     documents = np.zeros(len(pairs), np.int32)
     word_marks, pair_marks = np.zeros(len(number), np.int64), np.zeros(len(pairs), np.int64)
@@ -207,7 +232,7 @@ def align_block(aligner: Aligner, texts: list[str | None], describe: Callable[[s
         documents[once(place[each], pair_marks)] += 1
         n_a, n_b, n_groups = sizes[own].sum(axis=0).tolist()
         rows.append({"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": int(link_counts[own].sum()),
-                     "groups": describe(";".join([known[w].groups for w in words])) if words else "", "words": own.tobytes()})
+                     "groups": describe(";".join([groups[i] for i in own.tolist()])) if words else "", "words": own.tobytes()})
     return rows, {"links": place.astype(np.int32).tobytes(), "link_counts": link_counts.astype(np.int32).tobytes(),
                   "pairs": pairs, "documents": documents}
 

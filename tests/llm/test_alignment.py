@@ -1,5 +1,6 @@
 """Token alignment against a direct comparison of all byte ranges, on small invented texts."""
 
+import gc
 import os
 import random
 from collections import Counter, defaultdict
@@ -98,3 +99,19 @@ def test_tokens_that_join_to_the_same_bytes_at_other_borders_spell_neither_text(
     assert alignment.spells([[0], [1, 2]], tokens, [b"ab", b"ab"]) == [False, False]
     assert alignment.spells([[0], [], [2]], tokens, [b"a", b"b", b"ab"]) == [True, False, True]
     assert alignment.spells([], tokens, []) == []
+
+
+def test_cycles_are_searched_only_between_blocks():
+    during = []
+    aligner = alignment.Aligner(BYTES, PIECES)
+    rows, _ = alignment.align_block(aligner, ["the end", None], lambda groups: during.append(gc.isenabled()) or groups)
+    assert during == [False] and gc.isenabled()
+    assert [r["groups"].count("|") for r in rows] == [2, 0]
+
+
+def test_words_take_their_own_part_of_the_groups_written_together():
+    aligner = alignment.Aligner(BYTES, PIECES)
+    alone = {w: aligner.align([w])[0] for w in ("the", "x1234", "", "a▁b")}
+    assert alone["a▁b"] is None and aligner.align(["a▁b", "a▁b"]) == [None, None]
+    words = ["a▁b", "the", "", "a▁b", "x1234", "the", "a▁b"]
+    assert aligner.align(words) == [alone[w] for w in words]
